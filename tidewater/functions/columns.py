@@ -163,3 +163,18 @@ def age_band(birth: Column | str, as_of) -> Column:
     years = completed_years(b, as_of)
     return F.when(b <= F.lit(as_of).cast("date"),
                   (F.floor(years / 10) * 10).cast("long"))
+
+
+def one_row_per_key(df, keys: list[str]):
+    """Keep one row per key: the smallest by the other columns in order, NULLs first.
+
+    A deterministic stand-in for "any row of the key", so that rebuilding a
+    table from the same input gives the same contents. It is a min over a
+    struct, a combinable aggregate, so repeated keys shrink map-side.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.dropDuplicates(keys)
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_row"))
+    return picked.select(*[F.col(k) for k in keys],
+                         *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*df.columns)

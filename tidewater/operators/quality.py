@@ -13,7 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import fare_to_int, passenger_type_code, trim_key
+from tidewater.functions.columns import (
+    fare_to_int,
+    one_row_per_key,
+    passenger_type_code,
+    trim_key,
+)
 
 # Raw columns each source declares mandatory (33 in all).
 NOT_NULL_COLUMNS: dict[str, list[str]] = {
@@ -185,7 +190,7 @@ def screen_tickets(details: DataFrame, reservations: DataFrame, schedules: DataF
 def inventory_reconciliation(stg_inventories: DataFrame,
                              stg_reservation_details: DataFrame) -> DataFrame:
     """Berths sold according to stock against tickets held, per sailing and class."""
-    stock = (stg_inventories.dropDuplicates(["schedule_id", "room_class_id"])
+    stock = (one_row_per_key(stg_inventories, ["schedule_id", "room_class_id"])
              .select("schedule_id", "room_class_id",
                      (F.col("num_of_people") - F.col("remaining_num_of_people"))
                      .alias("sold_num_of_people")))

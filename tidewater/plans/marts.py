@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import (
     age_band,
     is_identified,
+    one_row_per_key,
     is_weekend_day,
     trim_key,
 )
@@ -47,7 +48,7 @@ def fct_ticket_sales(combined_with_route: DataFrame, stg_routes: DataFrame) -> D
     table is already partitioned by ``reservation_id``, so this adds no
     shuffle, and the route lookup is a join to a small dimension.
     """
-    tickets = combined_with_route.dropDuplicates(["reservation_id", "detail_id"])
+    tickets = one_row_per_key(combined_with_route, ["reservation_id", "detail_id"])
     with_route = tickets.join(route_names(stg_routes), "route_id", "left")
     return with_route.select(
         "reservation_id", "detail_id", "schedule_id", "ship_id", "route_name",
@@ -62,7 +63,7 @@ def fct_voyage_performance(vessel_with_keys: DataFrame, ticket_sales: DataFrame,
                            stg_ships: DataFrame, stg_routes: DataFrame,
                            holidays: DataFrame) -> DataFrame:
     """One row per sailing: slot, calendar flags, capacity, bookings and load."""
-    sailings = vessel_with_keys.dropDuplicates(["schedule_id"]).select(
+    sailings = one_row_per_key(vessel_with_keys, ["schedule_id"]).select(
         "schedule_id", "ship_id", "ship_name", "route_id", "departure_port_id",
         "departure_date", "departure_time", "departure_day_of_week")
     per_sailing = ticket_sales.groupBy("schedule_id").agg(
