@@ -30,9 +30,31 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_WIDE_SPACES = [ch for ch in UNICODE_SPACES if ch != " "]
+_WIDE_SET = ", ".join(f"'{ch}'" for ch in _WIDE_SPACES)
+_ALL_SPACES = UNICODE_SPACES
+
+
+def _trim_sql(ref: str) -> str:
+    t = f"trim({ref})"
+    return (f"CASE WHEN substring({t}, 1, 1) IN ({_WIDE_SET}) "
+            f"OR substring({t}, -1, 1) IN ({_WIDE_SET}) "
+            f"THEN btrim({t}, '{_ALL_SPACES}') ELSE {t} END")
+
+
 def trim_key(c: Column | str) -> Column:
-    """Strip Unicode spaces from both ends of a string; NULL stays NULL."""
-    return F.btrim(_col(c), F.lit(UNICODE_SPACES))
+    """Strip Unicode spaces from both ends of a string; NULL stays NULL.
+
+    Plain spaces are stripped first with the fast ASCII trim; the full
+    Unicode trim runs only when an end character is still a wider space,
+    which is rare. Both orders give the same result.
+    """
+    if isinstance(c, str):
+        return F.expr(_trim_sql("`" + c.replace("`", "``") + "`"))
+    ascii_trimmed = F.trim(c)
+    wide_end = (F.substring(ascii_trimmed, 1, 1).isin(*_WIDE_SPACES)
+                | F.substring(ascii_trimmed, -1, 1).isin(*_WIDE_SPACES))
+    return F.when(wide_end, F.btrim(ascii_trimmed, F.lit(UNICODE_SPACES))).otherwise(ascii_trimmed)
 
 
 def to_date(c: Column | str) -> Column:

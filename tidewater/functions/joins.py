@@ -1,0 +1,21 @@
+"""Join helpers: broadcasting only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast to every executor (about 64 MB at
+# 64 bytes a row). Beyond it the join shuffles both sides.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stops early on a
+    large input. When the side is larger it is returned unmarked and Spark
+    plans a shuffle join (or re-plans one from measured sizes at run time).
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df

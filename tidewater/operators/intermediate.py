@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.joins import checked_broadcast
 from tidewater.functions.columns import (
     audit_timestamp,
     date_diff,
@@ -84,7 +85,9 @@ def int_reservation_combined(stg_reservations: DataFrame, stg_reservation_detail
 
     Sailing attributes from the staged timetable and from the per-sailing
     table are joined to each other first, at sailing grain, so the ticket
-    table meets them in one join on ``schedule_id``. The booking join comes
+    table meets them in one join on ``schedule_id``; that side is broadcast
+    when a row count proves it small, so the ticket table is never the
+    broadcast side. The booking join comes
     last: it leaves the rows hash-partitioned by ``reservation_id``, which a
     following de-duplication by ticket key reuses without another shuffle.
     """
@@ -105,7 +108,7 @@ def int_reservation_combined(stg_reservations: DataFrame, stg_reservation_detail
         "reservation_day_of_week", "reservation_name")
     t = stg_reservation_details
     joined = (
-        t.join(sailing, t.schedule_id == F.col("sid"))
+        t.join(checked_broadcast(sailing), t.schedule_id == F.col("sid"))
         .join(classes, t.room_class_id == F.col("cid"))
         .join(bookings, t.reservation_id == F.col("bid"))
     )

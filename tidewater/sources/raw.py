@@ -85,10 +85,17 @@ def conform(df: DataFrame, table: str, strict: bool = False) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, root: str, table: str,
-             template: str = DEFAULT_TEMPLATE, strict: bool = False) -> DataFrame:
-    """Read one raw table stored as Parquet under ``root``."""
-    df = spark.read.parquet(template.format(root=root, table=table))
-    return conform(df, table, strict=strict)
+             template: str = DEFAULT_TEMPLATE, validate: bool = False) -> DataFrame:
+    """Read one raw table stored as Parquet under ``root`` with its declared schema.
+
+    The declared schema is handed to the reader, so no job runs to infer it.
+    With ``validate`` the stored schema is checked first: a missing or
+    mistyped column raises instead of reading as NULL.
+    """
+    path = template.format(root=root, table=table)
+    if validate:
+        conform(spark.read.parquet(path), table, strict=True)
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
 
 
 def read_raw_table(spark: SparkSession, env: str, table: str,
@@ -107,16 +114,33 @@ def read_raw_table(spark: SparkSession, env: str, table: str,
     return conform(df, table)
 
 
+# Tables that grow with the business (millions of rows per unit of scale).
+LARGE_TABLES = ("reservations", "reservation_details", "passengers")
+
+
 class RawTables:
-    """The raw extracts under one folder, read lazily with declared types."""
+    """The raw extracts under one folder, read lazily with declared types.
+
+    A large table stored in fewer splits than the cluster has cores (a single
+    big Parquet row group, say) is spread round-robin right after the scan,
+    so the per-row cleaning runs on every core. Tables already stored in many
+    files keep the scan's own partitions and pay no extra shuffle.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, template: str = DEFAULT_TEMPLATE):
+    def __init__(self, spark: SparkSession, root: str, template: str = DEFAULT_TEMPLATE,
+                 spread_large_scans: bool = True):
         self.spark, self.root, self.template = spark, root, template
+        self.spread_large_scans = spread_large_scans
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._cache:
-            self._cache[table] = read_raw(self.spark, self.root, table, self.template)
+            df = read_raw(self.spark, self.root, table, self.template)
+            if self.spread_large_scans and table in LARGE_TABLES:
+                cores = self.spark.sparkContext.defaultParallelism
+                if df.rdd.getNumPartitions() < cores:
+                    df = df.repartition(cores)
+            self._cache[table] = df
         return self._cache[table]
 
     def __getattr__(self, table: str) -> DataFrame:
