@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import month_start
 from tidewater.operators import intermediate, quality, staging
-from tidewater.plans import analyses, kpis, marts
+from tidewater.plans import analyses, kpis, marts, refresh
 from tidewater.plans.warehouse import DEFAULT_BUILD_TIME, FerryWarehouse
 from tidewater.session import scratch_path
 from tidewater.sources.publish import publish_table
-from tidewater.sources.raw import RawTables
+from tidewater.sources.raw import RawTables, ingest_all, read_raw_table
 
 AS_OF_DATE = dt.date(2026, 1, 1)
 SUMMER = (dt.date(2024, 7, 1), dt.date(2024, 8, 31))
@@ -28,9 +28,20 @@ AUTUMN = (dt.date(2024, 9, 1), dt.date(2024, 11, 30))
 FORECAST_CUT = dt.date(2025, 7, 1)
 
 
-def warehouse_root(spark: SparkSession, output_dir: str | None = None) -> str:
-    """Where published tables go: ``output_dir`` or the shared folder."""
-    return output_dir or scratch_path(spark, "tidewater-warehouse")
+def warehouse_root(spark: SparkSession, output_dir: str | None = None,
+                   raw_dir: str | None = None) -> str:
+    """Where published tables go: ``output_dir``, or a folder of the shared
+    folder named after the raw location, so that builds over different raw
+    tables never share (or resume from) each other's tables."""
+    if output_dir:
+        return output_dir
+    if raw_dir is None:
+        return scratch_path(spark, "tidewater-warehouse")
+    import hashlib
+    import re
+    tag = re.sub(r"[^A-Za-z0-9_.-]", "_", raw_dir.rstrip("/").split("/")[-1])
+    digest = hashlib.sha1(raw_dir.encode("utf-8")).hexdigest()[:10]
+    return scratch_path(spark, "tidewater-warehouse", f"{tag}-{digest}")
 
 
 def build_id(as_of: dt.datetime) -> str:
@@ -100,6 +111,66 @@ def _published(spark, df, name, output_dir=None, **kw) -> DataFrame:
                          build_id(DEFAULT_BUILD_TIME), **kw)
 
 
+# Builds.
+def warehouse_refresh(spark: SparkSession, raw_dir: str, output_dir: str | None = None
+                      ) -> DataFrame:
+    """Nightly full build; one status row per model."""
+    return refresh.warehouse_refresh(spark, raw_dir, warehouse_root(spark, output_dir, raw_dir),
+                                     DEFAULT_BUILD_TIME, resume=False)
+
+
+def staging_refresh(spark: SparkSession, raw_dir: str, output_dir: str | None = None
+                    ) -> DataFrame:
+    """Staging layer only; one status row per staging model."""
+    return refresh.staging_refresh(spark, raw_dir, warehouse_root(spark, output_dir, raw_dir),
+                                   DEFAULT_BUILD_TIME)
+
+
+def sales_domain_refresh(spark: SparkSession, raw_dir: str, output_dir: str | None = None
+                         ) -> DataFrame:
+    """Sales domain only, reading the last published per-sailing table."""
+    return refresh.sales_domain_refresh(spark, raw_dir,
+                                        warehouse_root(spark, output_dir, raw_dir),
+                                        DEFAULT_BUILD_TIME)
+
+
+def refresh_restart(spark: SparkSession, raw_dir: str, output_dir: str | None = None
+                    ) -> DataFrame:
+    """Rerun the full build, keeping what an interrupted run of it already committed."""
+    return refresh.warehouse_refresh(spark, raw_dir, warehouse_root(spark, output_dir, raw_dir),
+                                     DEFAULT_BUILD_TIME, resume=True)
+
+
+def raw_ingest(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the twelve extracts under ``raw_dir`` into the raw layer; rows written per table."""
+    target = warehouse_root(spark, output_dir, raw_dir) + "/raw"
+    return ingest_all(spark, raw_dir, target)
+
+
+def raw_table_read(spark: SparkSession, env: str = "dev", table: str = "reservation_details",
+                   root: str | None = None) -> DataFrame:
+    """One raw table of an environment, from that environment's raw namespace."""
+    return read_raw_table(spark, env, table, root)
+
+
+def incremental_ticket_merge(spark: SparkSession, initial: DataFrame, batches,
+                             output_dir: str) -> DataFrame:
+    """Merge ticket batches into the ticket sales fact, one atomic publish per batch.
+
+    ``initial`` is the fact as first built and ``batches`` the incoming fact
+    rows, in arrival order. Each merged version is written and read back, so
+    the lineage stays one batch deep.
+    """
+    keys = ["reservation_id", "detail_id"]
+    current = publish_table(refresh.one_row_per_key(initial, keys), output_dir,
+                            "fct_ticket_sales_incremental", "initial")
+    for i, batch in enumerate(batches):
+        merged = refresh.merge_by_key(current, batch, keys)
+        current = publish_table(merged, output_dir, "fct_ticket_sales_incremental",
+                                f"batch{i:05d}")
+    return current
+
+
 def int_vessel_schedules(spark: SparkSession, raw_dir: str, output_dir: str | None = None
                          ) -> DataFrame:
     return _published(spark, _wh(spark, raw_dir).int_vessel_schedules,
