@@ -14,13 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import month_start
-from tidewater.operators import intermediate, quality, staging
-from tidewater.plans import analyses, kpis, marts, refresh
+from tidewater.functions.columns import is_identified, month_start, trim_key
+from tidewater.operators import graph, intermediate, quality, staging
+from tidewater.plans import analyses, kpis, marts, models, refresh
 from tidewater.plans.warehouse import DEFAULT_BUILD_TIME, FerryWarehouse
 from tidewater.session import scratch_path
 from tidewater.sources.publish import publish_table
 from tidewater.sources.raw import RawTables, ingest_all, read_raw_table
+from tidewater.streaming import tickets as tickets_stream
 
 AS_OF_DATE = dt.date(2026, 1, 1)
 SUMMER = (dt.date(2024, 7, 1), dt.date(2024, 8, 31))
@@ -366,3 +367,87 @@ def approx_distinct_passengers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def approx_fare_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analyses.approx_fare_quantiles(_wh(spark, raw_dir).fct_ticket_sales)
+
+
+# Streams over the ticket table.
+def _stream_args(spark, raw_dir, output_dir):
+    """Stream source, output folder and base path for the ticket table under ``raw_dir``.
+
+    A file stream watches a folder; the ticket table here is one Parquet
+    table named ``reservation_details.parquet`` (a file or a folder), so it
+    is watched through a one-name pattern relative to ``raw_dir``.
+    """
+    root = warehouse_root(spark, output_dir, raw_dir) + "/streams"
+    return f"{raw_dir}/reservation_details.parque[t]", root, raw_dir
+
+
+def stream_ticket_ingest(spark: SparkSession, raw_dir: str, output_dir: str | None = None
+                         ) -> DataFrame:
+    source, root, base = _stream_args(spark, raw_dir, output_dir)
+    return tickets_stream.ingest_ticket_stream(spark, source, root, base_path=base)
+
+
+def stream_sailing_bookings(spark: SparkSession, raw_dir: str, output_dir: str | None = None
+                            ) -> DataFrame:
+    source, root, base = _stream_args(spark, raw_dir, output_dir)
+    return tickets_stream.sailing_bookings_stream(spark, source, root, base_path=base)
+
+
+def stream_daily_revenue(spark: SparkSession, raw_dir: str, output_dir: str | None = None
+                         ) -> DataFrame:
+    source, root, base = _stream_args(spark, raw_dir, output_dir)
+    return tickets_stream.daily_revenue_stream(
+        spark, source, _wh(spark, raw_dir).stg_reservations, root, base_path=base)
+
+
+def stream_sellout_times(spark: SparkSession, raw_dir: str, output_dir: str | None = None
+                         ) -> DataFrame:
+    source, root, base = _stream_args(spark, raw_dir, output_dir)
+    wh = _wh(spark, raw_dir)
+    return tickets_stream.sellout_times_stream(
+        spark, source, wh.stg_reservations, wh.stg_inventories, root, base_path=base)
+
+
+# Identity linking.
+def booker_identity_components(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bookings linked through a shared e-mail address or member number."""
+    wh = _wh(spark, raw_dir)
+    nodes = wh.stg_reservations.select(F.col("reservation_id").alias("node"))
+    email = F.lower(trim_key("reservation_email"))
+    by_email = wh.stg_reservations.select(
+        F.col("reservation_id").alias("node"),
+        F.when(email != "", F.concat(F.lit("e:"), email)).alias("key"))
+    by_member = wh.stg_reservation_details.where(is_identified("passenger_id")).select(
+        F.col("reservation_id").alias("node"), F.concat(F.lit("p:"), "passenger_id").alias("key"))
+    labels = graph.connected_components(nodes, by_email.unionByName(by_member))
+    return graph.with_component_size(labels, "reservation_id", "component_id", "component_size")
+
+
+def co_travel_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Members linked by sharing a booking, closed transitively."""
+    t = _wh(spark, raw_dir).stg_reservation_details.where(is_identified("passenger_id"))
+    nodes = t.select(F.col("passenger_id").alias("node"))
+    edges = t.select(F.col("passenger_id").alias("node"), F.col("reservation_id").alias("key"))
+    labels = graph.connected_components(nodes, edges)
+    return graph.with_component_size(labels, "passenger_id", "group_id", "group_size")
+
+
+# Models.
+def sailing_demand_forecast(spark: SparkSession, raw_dir: str, output_dir: str | None = None
+                            ) -> DataFrame:
+    """Predicted bookings of sailings from the forecast cut on; published as a table."""
+    wh = _wh(spark, raw_dir)
+    pred = models.sailing_demand_forecast(wh.fct_voyage_performance, wh.stg_schedules,
+                                          FORECAST_CUT)
+    return _published(spark, pred, "sailing_demand_forecast",
+                      warehouse_root(spark, output_dir, raw_dir))
+
+
+def repeat_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return models.repeat_propensity(wh.fct_ticket_sales, wh.dim_passengers, FORECAST_CUT)
+
+
+def passenger_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return models.passenger_clusters(wh.fct_ticket_sales, wh.dim_passengers)

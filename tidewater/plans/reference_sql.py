@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
-_FOLDERS = (_HERE / "sql", _HERE.parent / "operators" / "sql")
+_FOLDERS = (_HERE / "sql", _HERE.parent / "operators" / "sql", _HERE.parent / "streaming" / "sql")
 
 # Models each reference statement reads (raw tables are not listed).
 DEPENDS_ON: dict[str, tuple[str, ...]] = {
@@ -50,6 +50,9 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "rfm_segments": ("dim_passengers",),
     "overbooking_report": ("stg_reservation_details", "stg_schedules", "stg_ship_room_classes"),
     "pickup_forecast": ("fct_ticket_sales",),
+    "stream_sailing_bookings": ("stg_reservation_details",),
+    "stream_daily_revenue": ("stg_reservation_details", "stg_reservations"),
+    "stream_sellout_times": ("stg_reservation_details", "stg_reservations", "stg_inventories"),
 }
 
 
