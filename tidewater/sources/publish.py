@@ -76,14 +76,13 @@ def publish_table(df: DataFrame, root: str, name: str, build_id: str,
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
         out = out.repartitionByRange(n, *[F.col(c) for c in range_by])
         out = out.sortWithinPartitions(*range_by)
-    from pyspark.sql import Observation
-    obs = Observation(f"publish_{name}")
-    out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    # Counting a Parquet table reads only its footers.
+    rows = spark.read.parquet(path).count()
     stamp = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-    entry = spark.createDataFrame([(build_id, path, stamp, int(obs.get["rows"]))], COMMIT_SCHEMA)
+    entry = spark.createDataFrame([(build_id, path, stamp, rows)], COMMIT_SCHEMA)
     entry.coalesce(1).write.mode("append").json(_commit_log(root, name))
     return spark.read.parquet(path)

@@ -161,8 +161,7 @@ def ingest_extract(spark: SparkSession, source_path: str, table: str, target_pat
 
     A missing or mistyped column raises before anything is written. Rows are
     copied as they are, repeats and padding included. The write replaces the
-    previous load; the row count comes from the write itself through an
-    observation, so the extract is read once.
+    previous load; the row count is read from the written files' footers.
     """
     schema = RAW_SCHEMAS[table]
     if fmt == "parquet":
@@ -173,10 +172,8 @@ def ingest_extract(spark: SparkSession, source_path: str, table: str, target_pat
     else:
         src = spark.read.format(fmt).load(source_path)
     df = conform(src, table, strict=True)
-    from pyspark.sql import Observation
-    obs = Observation(f"ingest_{table}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target_path)
-    return int(obs.get["rows"])
+    df.write.mode("overwrite").parquet(target_path)
+    return spark.read.parquet(target_path).count()
 
 
 def ingest_jdbc(spark: SparkSession, url: str, table: str, target_path: str,
@@ -196,10 +193,8 @@ def ingest_jdbc(spark: SparkSession, url: str, table: str, target_path: str,
                   .option("lowerBound", lower_bound).option("upperBound", upper_bound)
                   .option("numPartitions", num_partitions))
     df = conform(reader.load(), table, strict=False)
-    from pyspark.sql import Observation
-    obs = Observation(f"ingest_{table}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target_path)
-    return int(obs.get["rows"])
+    df.write.mode("overwrite").parquet(target_path)
+    return spark.read.parquet(target_path).count()
 
 
 def ingest_all(spark: SparkSession, source_root: str, target_root: str,
