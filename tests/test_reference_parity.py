@@ -18,6 +18,10 @@ NAMES = reference_sql.available()
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference(spark, folder, name, scratch):
+    if folder == "odd" and name.startswith("stream_"):
+        # Repeated ticket rows that differ count under the first copy to arrive,
+        # which a statement over a view cannot tell; the stream tests cover these.
+        pytest.skip("arrival order decides between differing copies")
     raw = data_dir(folder)
     fn = getattr(jobs, name)
     kwargs = {"output_dir": scratch} if "output_dir" in fn.__code__.co_varnames else {}
