@@ -200,3 +200,19 @@ def one_row_per_key(df, keys: list[str]):
     picked = df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_row"))
     return picked.select(*[F.col(k) for k in keys],
                          *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*df.columns)
+
+
+def literal_rows(spark, rows, schema):
+    """A small DataFrame of literal ``rows`` built inside the JVM.
+
+    ``createDataFrame`` from Python rows runs through a Python worker; for a
+    handful of report or log rows an inline array of literal structs avoids
+    starting one.
+    """
+    fields = schema.fields
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
+               for row in rows]
+    if not structs:
+        return spark.createDataFrame([], schema)
+    return spark.range(1).select(F.inline(F.array(*structs))).select(
+        *[F.col(f.name).cast(f.dataType) for f in fields])

@@ -250,7 +250,7 @@ def fct_ticket_sales(spark: SparkSession, raw_dir: str, output_dir: str | None =
     fact = _wh(spark, raw_dir).fct_ticket_sales
     table = _published(spark, fact.withColumn("departure_month", month_start("departure_date")),
                        "fct_ticket_sales", output_dir, partition_by=["departure_month"],
-                       range_by=["departure_month", "schedule_id"])
+                       cluster_by=("departure_month", "schedule_id"))
     return table.select(*marts.TICKET_SALES_COLUMNS)
 
 
@@ -260,7 +260,7 @@ def fct_voyage_performance(spark: SparkSession, raw_dir: str, output_dir: str |
     fact = _wh(spark, raw_dir).fct_voyage_performance
     table = _published(spark, fact.withColumn("departure_month", month_start("departure_date")),
                        "fct_voyage_performance", output_dir, partition_by=["departure_month"],
-                       range_by=["departure_month", "schedule_id"])
+                       cluster_by=("departure_month", "schedule_id"))
     return table.select(*marts.VOYAGE_COLUMNS)
 
 

@@ -34,6 +34,15 @@ VOYAGE_COLUMNS = [
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
+# Columns, in order, that decide which of several rows of a ticket key the
+# fact keeps (the smallest, NULLs first). Only columns the fact carries take
+# part, so long texts such as booking names never enter the shuffle.
+TICKET_CHOICE_ORDER = [
+    "schedule_id", "reservation_date", "ship_id", "departure_date", "departure_day_of_week",
+    "lead_time", "passenger_id", "is_member_flg", "passenger_type", "room_class_name",
+    "applied_fare", "route_id",
+]
+
 
 def route_names(stg_routes: DataFrame) -> DataFrame:
     """One name per trimmed route ID (route IDs are declared unique)."""
@@ -48,7 +57,8 @@ def fct_ticket_sales(combined_with_route: DataFrame, stg_routes: DataFrame) -> D
     table is already partitioned by ``reservation_id``, so this adds no
     shuffle, and the route lookup is a join to a small dimension.
     """
-    tickets = one_row_per_key(combined_with_route, ["reservation_id", "detail_id"])
+    keys = ["reservation_id", "detail_id"]
+    tickets = one_row_per_key(combined_with_route.select(*keys, *TICKET_CHOICE_ORDER), keys)
     with_route = tickets.join(route_names(stg_routes), "route_id", "left")
     return with_route.select(
         "reservation_id", "detail_id", "schedule_id", "ship_id", "route_name",

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.columns import one_row_per_key
+from tidewater.functions.columns import literal_rows, one_row_per_key
 from tidewater.functions.joins import checked_broadcast
 from tidewater.operators import quality
 from tidewater.plans.warehouse import (
@@ -78,7 +78,7 @@ def test_sources(raw: RawTables, tables) -> tuple[set[str], dict[str, int]]:
 
 
 def _status_frame(spark: SparkSession, statuses: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(statuses, STATUS_SCHEMA)
+    return literal_rows(spark, statuses, STATUS_SCHEMA)
 
 
 def _publish_joined(wh: FerryWarehouse, name: str, root: str, bid: str, resume: bool) -> int:

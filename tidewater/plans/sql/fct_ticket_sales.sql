@@ -14,7 +14,7 @@ WITH combined AS (
 ), ticket AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY reservation_id, detail_id
-                                 ORDER BY schedule_id NULLS FIRST, reservation_date NULLS FIRST, reservation_day_of_week NULLS FIRST, ship_id NULLS FIRST, ship_name NULLS FIRST, departure_date NULLS FIRST, departure_day_of_week NULLS FIRST, arrival_date NULLS FIRST, arrival_day_of_week NULLS FIRST, dep_port_name NULLS FIRST, arr_port_name NULLS FIRST, lead_time NULLS FIRST, passenger_id NULLS FIRST, is_member_flg NULLS FIRST, reservation_name NULLS FIRST, passenger_type NULLS FIRST, room_class_id NULLS FIRST, room_class_name NULLS FIRST, applied_fare NULLS FIRST, updated_at NULLS FIRST, route_id NULLS FIRST) AS copy_no
+                                 ORDER BY schedule_id NULLS FIRST, reservation_date NULLS FIRST, ship_id NULLS FIRST, departure_date NULLS FIRST, departure_day_of_week NULLS FIRST, lead_time NULLS FIRST, passenger_id NULLS FIRST, is_member_flg NULLS FIRST, passenger_type NULLS FIRST, room_class_name NULLS FIRST, applied_fare NULLS FIRST, route_id NULLS FIRST) AS copy_no
     FROM combined)
   WHERE copy_no = 1
 )

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.columns import literal_rows
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("build_id", T.StringType()),
     T.StructField("path", T.StringType()),
@@ -60,22 +62,29 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def publish_table(df: DataFrame, root: str, name: str, build_id: str,
                   partition_by: list[str] | None = None,
-                  range_by: list[str] | None = None) -> DataFrame:
+                  cluster_by: tuple[str, str] | None = None,
+                  files_per_folder: int | None = None) -> DataFrame:
     """Replace table ``name`` under ``root`` with ``df``, atomically for readers.
 
     ``partition_by`` lays the table out in Hive-style folders (for example by
     departure month) so that readers filtering on them prune whole folders.
-    ``range_by`` range-partitions the rows first, so that each task writes a
-    few large, sorted files instead of one small file per folder.
+    ``cluster_by`` = (folder column, spread column) first hashes the rows on
+    the folder value and a bucket of the spread column, so that each task
+    writes about one sorted file and each folder gets ``files_per_folder``
+    files (by default the shuffle partitions divided by 24, at least one),
+    instead of every task writing a small file into every folder. Hashing
+    needs no sampling pass, so the input is computed once.
     Returns the published table, read back from storage.
     """
     spark = df.sparkSession
     path = f"{root}/{name}/build={build_id}/attempt={uuid.uuid4().hex}"
     out = df
-    if range_by:
+    if cluster_by:
+        folder, spread = cluster_by
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, *[F.col(c) for c in range_by])
-        out = out.sortWithinPartitions(*range_by)
+        per = files_per_folder or max(1, n // 24)
+        bucket = F.pmod(F.xxhash64(F.col(spread)), F.lit(per))
+        out = out.repartition(n, F.col(folder), bucket).sortWithinPartitions(folder, spread)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -83,6 +92,6 @@ def publish_table(df: DataFrame, root: str, name: str, build_id: str,
     # Counting a Parquet table reads only its footers.
     rows = spark.read.parquet(path).count()
     stamp = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-    entry = spark.createDataFrame([(build_id, path, stamp, rows)], COMMIT_SCHEMA)
+    entry = literal_rows(spark, [(build_id, path, stamp, rows)], COMMIT_SCHEMA)
     entry.coalesce(1).write.mode("append").json(_commit_log(root, name))
     return spark.read.parquet(path)

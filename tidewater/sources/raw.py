@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.columns import literal_rows
 from tidewater.schemas import FARE_TYPE_SCHEMA, RAW_SCHEMAS
 
 DEFAULT_TEMPLATE = "{root}/{table}.parquet"
@@ -122,9 +123,11 @@ class RawTables:
     """The raw extracts under one folder, read lazily with declared types.
 
     A large table stored in fewer splits than the cluster has cores (a single
-    big Parquet row group, say) is spread round-robin right after the scan,
-    so the per-row cleaning runs on every core. Tables already stored in many
-    files keep the scan's own partitions and pay no extra shuffle.
+    big Parquet row group, say) is spread by a hash of its ID right after the
+    scan, so the per-row cleaning runs on every core; hashing keeps the
+    spread deterministic when a task is retried, without the sort a
+    round-robin spread needs. Tables already stored in many files keep the
+    scan's own partitions and pay no extra shuffle.
     """
 
     def __init__(self, spark: SparkSession, root: str, template: str = DEFAULT_TEMPLATE,
@@ -139,7 +142,7 @@ class RawTables:
             if self.spread_large_scans and table in LARGE_TABLES:
                 cores = self.spark.sparkContext.defaultParallelism
                 if df.rdd.getNumPartitions() < cores:
-                    df = df.repartition(cores)
+                    df = df.repartition(cores, F.col(df.columns[0]))
             self._cache[table] = df
         return self._cache[table]
 
@@ -208,4 +211,4 @@ def ingest_all(spark: SparkSession, source_root: str, target_root: str,
         counts.append((table, n))
     schema = T.StructType([T.StructField("table_name", T.StringType()),
                            T.StructField("row_count", T.LongType())])
-    return spark.createDataFrame(counts, schema)
+    return literal_rows(spark, counts, schema)
