@@ -74,7 +74,7 @@ def test_ingest_rejects_missing_column(spark, scratch):
         raise AssertionError("expected a schema error")
     except SchemaMismatch as e:
         assert "port_name" in str(e)
-    assert not os.path.exists(os.path.join(scratch, "out"))
+    assert not os.path.exists(os.path.join(scratch, "out", "ports"))
 
 
 def test_merge_by_key_is_idempotent(spark):

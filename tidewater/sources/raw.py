@@ -158,14 +158,18 @@ def read_fare_type(spark: SparkSession, path: str) -> DataFrame:
                           encoding="UTF-8", mode="FAILFAST")
 
 
-def ingest_extract(spark: SparkSession, source_path: str, table: str, target_path: str,
-                   fmt: str = "parquet") -> int:
+def ingest_extract(spark: SparkSession, source_path: str, table: str, target_root: str,
+                   fmt: str = "parquet", load_id: str | None = None) -> int:
     """Copy one operational extract into the raw layer with declared types.
 
     A missing or mistyped column raises before anything is written. Rows are
-    copied as they are, repeats and padding included. The write replaces the
-    previous load; the row count is read from the written files' footers.
+    copied as they are, repeats and padding included. The load is published
+    as table ``table`` under ``target_root``, atomically replacing the previous
+    load for readers (see :mod:`tidewater.sources.publish`); nothing is
+    deleted. Returns the number of rows written.
     """
+    from tidewater.sources.publish import latest_commit, publish_table
+
     schema = RAW_SCHEMAS[table]
     if fmt == "parquet":
         src = spark.read.parquet(source_path)
@@ -175,11 +179,11 @@ def ingest_extract(spark: SparkSession, source_path: str, table: str, target_pat
     else:
         src = spark.read.format(fmt).load(source_path)
     df = conform(src, table, strict=True)
-    df.write.mode("overwrite").parquet(target_path)
-    return spark.read.parquet(target_path).count()
+    publish_table(df, target_root, table, load_id or "load")
+    return int(latest_commit(spark, target_root, table)["rows"])
 
 
-def ingest_jdbc(spark: SparkSession, url: str, table: str, target_path: str,
+def ingest_jdbc(spark: SparkSession, url: str, table: str, target_root: str,
                 properties: dict | None = None, partition_column: str | None = None,
                 lower_bound: int | None = None, upper_bound: int | None = None,
                 num_partitions: int | None = None) -> int:
@@ -196,18 +200,19 @@ def ingest_jdbc(spark: SparkSession, url: str, table: str, target_path: str,
                   .option("lowerBound", lower_bound).option("upperBound", upper_bound)
                   .option("numPartitions", num_partitions))
     df = conform(reader.load(), table, strict=False)
-    df.write.mode("overwrite").parquet(target_path)
-    return spark.read.parquet(target_path).count()
+    from tidewater.sources.publish import latest_commit, publish_table
+    publish_table(df, target_root, table, "load")
+    return int(latest_commit(spark, target_root, table)["rows"])
 
 
 def ingest_all(spark: SparkSession, source_root: str, target_root: str,
                tables=None, template: str = DEFAULT_TEMPLATE) -> DataFrame:
-    """Load every extract into ``<target_root>/<table>``; one row per table written."""
+    """Load every extract as a published table under ``target_root``; one row per table."""
     tables = list(tables or RAW_SCHEMAS)
     counts = []
     for table in tables:
         n = ingest_extract(spark, template.format(root=source_root, table=table), table,
-                           f"{target_root}/{table}")
+                           target_root)
         counts.append((table, n))
     schema = T.StructType([T.StructField("table_name", T.StringType()),
                            T.StructField("row_count", T.LongType())])
