@@ -58,30 +58,28 @@ def as_string(hashes: Column) -> Column:
 
 
 def with_next(docs: DataFrame, columns: dict[str, Column], block: int = 4096) -> DataFrame:
-    """Append the values that the next document holds, by ``doc_id``; after the last comes the first.
+    """Values of each document, ``own``, and of the next by ``doc_id``; after the last comes the first.
 
-    ``columns`` maps each new name to an expression over ``doc_id`` and ``text``. IDs are
+    ``columns`` maps names, ``text`` among them, to expressions over ``docs``. IDs are
     integers. They are cut into blocks of ``block`` consecutive values: a window finds the
     next row inside a block, and one row for each block leads to the start of the next
     block. Rows with equal IDs follow each other by text, a NULL ID comes first, and a
     single row is its own next.
     """
-    rows = docs.withColumns({
-        "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LOWEST)),
-        "_block": F.coalesce(F.floor(F.col("doc_id") / block), F.lit(_LOWEST))})
-    firsts = rows.groupBy("_block").agg(F.min("_id").alias("_id"))
-    by_block = Window.orderBy("_block")
-    links = firsts.select(
-        F.col("_block").alias("_before"),
-        F.coalesce(F.lead("_id").over(by_block),
-                   F.first("_id").over(by_block)).alias("_id"))
-    heads = (rows.join(links, "_id").groupBy("_before").agg(F.min("text").alias("text"))
-             .select(F.col("_before").alias("_block"),
-                     F.struct(*[c.alias(n) for n, c in columns.items()]).alias("_head")))
-    inside = Window.partitionBy("_block").orderBy("_id", "text")
-    own = rows.withColumn("_own", F.struct(*[c.alias(n) for n, c in columns.items()]))
-    return (own.withColumn("_next", F.lead("_own").over(inside)).join(heads, "_block")
-            .select(*docs.columns, "_own", F.coalesce("_next", "_head").alias("_next")))
+    rows = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LOWEST)).alias("id"),
+        F.coalesce(F.floor(F.col("doc_id") / block), F.lit(_LOWEST)).alias("block"),
+        F.struct("doc_id", *[c.alias(n) for n, c in columns.items()]).alias("own"))
+    inside = Window.partitionBy("block").orderBy("id", "own.text")
+    # Both the rows and the first ones of the blocks come from one shuffle of the texts.
+    placed = rows.withColumns({"next": F.lead("own").over(inside), "place": F.row_number().over(inside)})
+    heads = placed.where(F.col("place") == 1).select("block", F.col("own").alias("head"))
+    by_block = Window.orderBy("block")
+    blocks = rows.select("block").distinct()
+    links = blocks.select("block", F.coalesce(
+        F.lead("block").over(by_block), F.first("block").over(by_block)).alias("following"))
+    heads = links.join(heads.withColumnRenamed("block", "following"), "following").select("block", "head")
+    return placed.join(heads, "block").select("own", F.coalesce("next", "head").alias("next"))
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
@@ -94,11 +92,11 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = with_next(texts, {"text": F.col("text"), "hashes": sketch(F.col("text"))})
-    n, m = F.length("text"), F.floor(F.length("text") / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - m),
-                      F.substring("_next.text", F.lit(1), m))
-    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"),
-                       F.col("_own.hashes").alias("own"), F.col("_next.hashes").alias("following"))
+    n, m = F.length("own.text"), F.floor(F.length("own.text") / 4).cast("int")
+    edited = F.concat(F.substring("own.text", F.lit(1), n - m),
+                      F.substring("next.text", F.lit(1), m))
+    rows = rows.select("own.doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"),
+                       F.col("own.hashes").alias("own"), F.col("next.hashes").alias("following"))
     rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                        "own", "following", sketch(F.col("edited")).alias("changed"))
     return rows.select(

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _RUN_BYTES = 2 << 20
+STEM_BYTES = 5
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -32,6 +33,10 @@ _BYTE_CODE = _mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _STEP)
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+# Everything but ASCII punctuation, so that its runs are the words.
+NOT_PUNCTUATION = np.ones(256, dtype=bool)
+NOT_PUNCTUATION[33:48] = NOT_PUNCTUATION[58:65] = NOT_PUNCTUATION[91:97] = NOT_PUNCTUATION[123:127] = False
+
 PUNCTUATION = np.zeros(256, dtype=bool)
 PUNCTUATION[:128] = True
 PUNCTUATION[48:58] = PUNCTUATION[65:91] = PUNCTUATION[97:123] = False
@@ -45,6 +50,7 @@ class Words(NamedTuple):
     bounds: np.ndarray  # words of document i: hashes[bounds[i]:bounds[i + 1]]
     starts: np.ndarray  # byte where each word starts in its document
     ends: np.ndarray  # byte after its last
+    stems: np.ndarray  # hash of its first STEM_BYTES bytes, which inflected forms share
 
 
 def word_runs(texts: pa.Array, separators: np.ndarray = SPACE) -> Iterator[Words]:
@@ -66,7 +72,8 @@ def word_runs(texts: pa.Array, separators: np.ndarray = SPACE) -> Iterator[Words
 def _hash_run(first: int, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> Words:
     if not len(data):
         none = np.zeros(0, np.int64)
-        return Words(first, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none)
+        return Words(first, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none,
+                     np.zeros(0, np.uint64))
     data = _LOWER[data]
     inside = ~separators[data]
     opens = inside.copy()
@@ -80,15 +87,18 @@ def _hash_run(first: int, data: np.ndarray, offsets: np.ndarray, separators: np.
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
-        return Words(first, np.zeros(0, np.uint64), bounds, starts, ends)
+        return Words(first, np.zeros(0, np.uint64), bounds, starts, ends, np.zeros(0, np.uint64))
     lengths = ends - starts
     chars = data[inside]
     word_at = np.cumsum(lengths) - lengths
     place = np.arange(len(chars)) - np.repeat(word_at, lengths)
     powers = np.cumprod(np.full(int(lengths.max()), _STEP, dtype=np.uint64))
-    hashes = _mix(np.add.reduceat(_BYTE_CODE[chars] * powers[place], word_at))
+    codes = _BYTE_CODE[chars] * powers[place]
+    hashes = _mix(np.add.reduceat(codes, word_at))
+    codes[place >= STEM_BYTES] = 0
+    stems = _mix(np.add.reduceat(codes, word_at) ^ _STEP)
     base = np.repeat(offsets[:-1], np.diff(bounds))
-    return Words(first, hashes, bounds, starts - base, ends - base)
+    return Words(first, hashes, bounds, starts - base, ends - base, stems)
 
 
 def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
