@@ -9,9 +9,10 @@ A document whose prefix is made of common shingles would meet very many others.
 is lengthened as long as that lowers the estimated number of documents to compare it with,
 and a pair then has to share correspondingly more.
 
-Large groups of copies would still give a pair for every two members. Therefore every prefix
-shingle first links its documents to one of them. Documents that this brings into one group
-need no further comparison; only pairs between different groups are left for the full join.
+Large groups of copies would still give a pair for every two members. Therefore each document
+is first compared with the two that its prefix shingles point to most. Documents that this
+brings into one group need no further comparison; only pairs between different groups are
+left for the full join.
 """
 
 from __future__ import annotations
@@ -98,12 +99,13 @@ def adaptive_prefixes(described: DataFrame, percent: int = SIMILAR_PERCENT) -> D
         F.max("n_shingles").alias("n"),
         F.max(F.size(F.filter("tokens", lambda t: t < limit))).alias("early"))
     # Shingles that no other set has come first in the order.
-    alone = F.col("early") - F.size(F.filter("tokens", lambda t: ~t["late"]))
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    placed = shared.join(sizes, "key").withColumn("tokens", F.transform("tokens", lambda t, i: F.struct(
-        F.greatest(alone + i - first + 2, F.lit(1)).cast("int").alias("level"), t["token"].alias("token"),
-        t["df"].alias("df"))))
-    placed = placed.withColumn("tokens", F.filter("tokens", lambda t: t["level"] <= LONGEST))
+    placed = shared.join(sizes, "key").withColumn(
+        "alone", F.col("early") - F.size(F.filter("tokens", lambda t: ~t["late"]))).withColumn(
+        "ahead", (F.col("alone") - first + 2).cast("int"))
+    placed = placed.withColumn("tokens", F.filter(F.transform("tokens", lambda t, i: F.struct(
+        F.greatest(F.col("ahead") + i, F.lit(1)).alias("level"), t["token"].alias("token"), t["df"].alias("df"))),
+        lambda t: t["level"] <= LONGEST))
 
     def cost(level: int) -> Column:
         """At most so many sets share ``level`` shingles of the prefix with this one."""
@@ -113,8 +115,29 @@ def adaptive_prefixes(described: DataFrame, percent: int = SIMILAR_PERCENT) -> D
 
     choice = F.least(*[F.struct(cost(k).alias("cost"), F.lit(k).alias("level")) for k in range(1, LONGEST + 1)])
     return placed.withColumn("wanted", choice["level"]).select(
-        F.col("key").alias("set_key"), "n", "wanted", F.explode("tokens").alias("t")).select(
-        "set_key", "n", "wanted", "t.token", "t.level").where("level <= wanted")
+        F.col("key").alias("set_key"), "n", "wanted", (F.col("alone") / F.col("n")).alias("apart"),
+        F.explode("tokens").alias("t")).select(
+        "set_key", "n", "wanted", "apart", "t.token", "t.level").where("level <= wanted")
+
+
+def hub_pairs(prefixes: DataFrame) -> DataFrame:
+    """For each set two others, (a, b), that it is likely to be similar to.
+
+    Each prefix shingle names two of the sets that have it: the one with the fewest
+    shingles of its own, which is probably what the others were copied from, and a random
+    one. A set is paired with those that most of its shingles name.
+    """
+    hubs = prefixes.groupBy("token").agg(
+        F.min(F.struct("apart", "set_key"))["set_key"].alias("origin"),
+        F.min(F.struct(F.xxhash64("set_key"), "set_key"))["set_key"].alias("other"))
+    named = prefixes.join(hubs, "token")
+    pairs = None
+    for hub in ("origin", "other"):
+        votes = named.where(F.col("set_key") != F.col(hub)).groupBy("set_key", hub).count()
+        best = votes.groupBy("set_key").agg(F.max(F.struct("count", hub))[hub].alias("hub"))
+        best = best.select(F.least("set_key", "hub").alias("a"), F.greatest("set_key", "hub").alias("b"))
+        pairs = best if pairs is None else pairs.unionByName(best)
+    return pairs.distinct()
 
 
 def shingles_of(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -163,9 +186,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         meeting, "set_key", "left_semi").dropDuplicates(["set_key"]).write.parquet(path)
     sets = spark.read.parquet(path)
 
-    hubs = prefixes.groupBy("token").agg(F.min("set_key").alias("a"))
-    stars = prefixes.join(hubs, "token").select("a", F.col("set_key").alias("b")).where("a <> b").distinct()
-    links = similar(stars, sets, percent).checkpoint()
+    tried = hub_pairs(prefixes).checkpoint()
+    links = similar(tried, sets, percent).checkpoint()
     groups = components(links)
 
     # Pairs between groups, for shingles that still lie in more than one.
@@ -182,7 +204,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
                  & (F.greatest("x.level", "y.level") <= needed))
     more = met.groupBy(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).agg(
         F.count_distinct("x.token").alias("shared"), F.min(needed).alias("needed")).where("shared >= needed")
-    more = more.select("a", "b").join(stars, ["a", "b"], "left_anti")
+    more = more.select("a", "b").join(tried, ["a", "b"], "left_anti")
     links = links.unionByName(similar(more, sets, percent)).checkpoint()
     groups = components(links)
 

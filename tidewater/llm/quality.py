@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.hashing import NOT_PUNCTUATION, PUNCTUATION, Words, _mix, word_runs
 from tidewater.llm.text import scratch_table, table
 
-# Few enough that a document's own words hardly change a bucket's counts; with many more,
-# documents that happen to have a label would look better than others like them.
 BUCKETS = 1 << 13
+LEAST_COUNT = 500
 TARGET_ROWS = 20_000
 
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
@@ -68,8 +67,17 @@ def ngram_counts(docs: DataFrame) -> np.ndarray:
 
 
 def log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
-    """Log of each bucket's probability in the target over that in the raw text."""
-    return np.log((target + 0.5) / (target + 0.5).sum()) - np.log((raw + 0.5) / (raw + 0.5).sum())
+    """Log of each bucket's probability in the target over that in the raw text.
+
+    Buckets are merged until the target has ``LEAST_COUNT`` n-grams for each on average.
+    With thinner ones, documents that happen to have a label would look better than others
+    like them, because their own words make up much of the target's counts.
+    """
+    size = BUCKETS
+    while size > 1 and target.sum() < LEAST_COUNT * size:
+        size //= 2
+    target, raw = (c.reshape(-1, size).sum(axis=0) + 0.5 for c in (target, raw))
+    return np.tile(np.log(target / target.sum()) - np.log(raw / raw.sum()), BUCKETS // size)
 
 
 def importance(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
