@@ -10,7 +10,7 @@ is lengthened as long as that lowers the estimated number of documents to compar
 and a pair then has to share correspondingly more.
 
 Large groups of copies would still give a pair for every two members. Therefore each document
-is first compared with the two that its prefix shingles point to most. Documents that this
+is first compared with a few others that its prefix shingles point to. Documents that this
 brings into one group need no further comparison; only pairs between different groups are
 left for the full join.
 """
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.hashing import SPACE, _mix, shingle_sets, word_runs
@@ -32,6 +32,9 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 LONGEST = 4  # most shingles that a pair may have to share
 
+WIDESPREAD_SHARE = 0.01
+MOST_WIDESPREAD = 100_000
+
 _TOKEN_BITS = 40  # enough to find candidates, which are compared by whole hashes
 # Shingles whose frequency is counted: those in the lowest share of the hash range. It is
 # wide enough to hold the prefix of nearly every document; the others add their next ones.
@@ -47,12 +50,34 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(_mix(np.array([_mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0].astype(np.int64))
 
 
+def widespread(docs: DataFrame, words: int = SHINGLE_WORDS) -> np.ndarray:
+    """Shingles that a good part of all documents has, as sorted tokens.
+
+    They go last in the order of all shingles, so a passage that very many documents share
+    stays out of their prefixes. Which shingles these are changes the number of documents
+    compared, not the result, so counting them run by run is exact enough. At most
+    ``MOST_WIDESPREAD`` come back.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in word_runs(batch.column("text"), SPACE):
+                sets = [s for _, s in shingle_sets(run, words)]
+                tokens, n = np.unique(np.concatenate(sets) >> np.uint64(64 - _TOKEN_BITS), return_counts=True)
+                often = n > max(3, len(sets) * WIDESPREAD_SHARE)
+                yield pa.record_batch({"token": tokens[often].astype(np.int64), "n": n[often]})
+
+    found = docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    rows = found.orderBy(F.desc("n"), "token").limit(MOST_WIDESPREAD).toPandas()
+    return np.sort(rows["token"].to_numpy(np.int64))
+
+
 def prefix_candidates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """doc_id, set_key, n_shingles and the lowest shingles of every row.
+    """doc_id, set_key, n_shingles and the first shingles, as tokens, of every row.
 
     Equal sets have equal keys. Only the first of them in each task carries its shingles;
     an empty set has no key.
     """
+    last = widespread(docs, words)
     limit = int(_COUNTED * (1 << _TOKEN_BITS))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,6 +93,9 @@ def prefix_candidates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
                     if n and key not in seen:
                         seen.add(key)
                         low = (shingles >> np.uint64(64 - _TOKEN_BITS)).astype(np.int64)
+                        if len(last):
+                            common = last[np.minimum(np.searchsorted(last, low), len(last) - 1)] == low
+                            low = np.concatenate([low[~common], low[common] + (1 << _TOKEN_BITS)])
                         tokens.append(low[:max(np.searchsorted(low, limit), _prefix(n, percent, LONGEST))])
                     else:
                         tokens.append(None)
@@ -88,13 +116,16 @@ def adaptive_prefixes(described: DataFrame, percent: int = SIMILAR_PERCENT) -> D
     """
     limit = int(_COUNTED * (1 << _TOKEN_BITS))
     held = described.where("tokens IS NOT NULL")
-    spread = held.select(F.explode("tokens").alias("token"), F.col("set_key").alias("key")).repartition("token")
+    spread = held.select(F.posexplode("tokens").alias("place", "token"), F.col("set_key").alias("key"))
+    # The place in the order is known for those whose frequency isn't counted.
+    spread = spread.select("token", "key", F.when(F.col("token") >= limit, F.col("place")).alias("place"))
+    spread = spread.repartition("token")
     common = spread.groupBy("token").agg(
         F.count(F.lit(1)).alias("df"), F.min("key").alias("_a"), F.max("key").alias("_b")).where("_a <> _b")
     shared = spread.join(common.select("token", "df"), "token").groupBy("key").agg(
         F.array_sort(F.collect_set(F.struct(
             (F.col("token") >= limit).alias("late"),
-            F.when(F.col("token") < limit, F.col("df")).otherwise(0).alias("rank"), "token", "df"))).alias("tokens"))
+            F.when(F.col("token") < limit, F.col("df")).otherwise(0).alias("rank"), "token", "df", "place"))).alias("tokens"))
     sizes = held.groupBy(F.col("set_key").alias("key")).agg(
         F.max("n_shingles").alias("n"),
         F.max(F.size(F.filter("tokens", lambda t: t < limit))).alias("early"))
@@ -102,9 +133,9 @@ def adaptive_prefixes(described: DataFrame, percent: int = SIMILAR_PERCENT) -> D
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     placed = shared.join(sizes, "key").withColumn(
         "alone", F.col("early") - F.size(F.filter("tokens", lambda t: ~t["late"]))).withColumn(
-        "ahead", (F.col("alone") - first + 2).cast("int"))
+        "beyond", (2 - first).cast("int"))
     placed = placed.withColumn("tokens", F.filter(F.transform("tokens", lambda t, i: F.struct(
-        F.greatest(F.col("ahead") + i, F.lit(1)).alias("level"), t["token"].alias("token"), t["df"].alias("df"))),
+        F.greatest(F.coalesce(t["place"], F.col("alone") + i) + F.col("beyond"), F.lit(1)).alias("level"), t["token"].alias("token"), t["df"].alias("df"))),
         lambda t: t["level"] <= LONGEST))
 
     def cost(level: int) -> Column:
@@ -120,24 +151,31 @@ def adaptive_prefixes(described: DataFrame, percent: int = SIMILAR_PERCENT) -> D
         "set_key", "n", "wanted", "apart", "t.token", "t.level").where("level <= wanted")
 
 
-def hub_pairs(prefixes: DataFrame) -> DataFrame:
-    """For each set two others, (a, b), that it is likely to be similar to.
+def likely_pairs(prefixes: DataFrame, neighbours: int = 16, group: int = 64) -> DataFrame:
+    """Pairs (a, b) that are likely to be similar, a few for each set.
 
-    Each prefix shingle names two of the sets that have it: the one with the fewest
-    shingles of its own, which is probably what the others were copied from, and a random
-    one. A set is paired with those that most of its shingles name.
+    Each prefix shingle names, of the sets that have it, the one with the fewest shingles of
+    its own, which is probably what the others were copied from. A set is paired with the
+    one that most of its shingles name. Copies that have grown apart from their origin are
+    linked through others: every shingle also deals its sets into random groups of about
+    ``group`` and names the next one in the group; ``neighbours`` of those are paired too.
     """
-    hubs = prefixes.groupBy("token").agg(
-        F.min(F.struct("apart", "set_key"))["set_key"].alias("origin"),
-        F.min(F.struct(F.xxhash64("set_key"), "set_key"))["set_key"].alias("other"))
-    named = prefixes.join(hubs, "token")
-    pairs = None
-    for hub in ("origin", "other"):
-        votes = named.where(F.col("set_key") != F.col(hub)).groupBy("set_key", hub).count()
-        best = votes.groupBy("set_key").agg(F.max(F.struct("count", hub))[hub].alias("hub"))
-        best = best.select(F.least("set_key", "hub").alias("a"), F.greatest("set_key", "hub").alias("b"))
-        pairs = best if pairs is None else pairs.unionByName(best)
-    return pairs.distinct()
+    by_token = prefixes.groupBy("token").agg(
+        F.count(F.lit(1)).alias("sets"), F.min(F.struct("apart", "set_key"))["set_key"].alias("hub"))
+    named = prefixes.select("token", "set_key").join(by_token, "token")
+    votes = named.where("set_key <> hub").groupBy("set_key", "hub").count()
+    best = votes.groupBy("set_key").agg(F.max(F.struct("count", "hub"))["hub"].alias("other"))
+
+    mixed = F.xxhash64("token", "set_key")
+    dealt = named.select("token", "set_key", mixed.alias("at"), F.pmod(
+        F.xxhash64("set_key", "token"), F.ceil(F.col("sets") / group)).alias("group"))
+    near = dealt.select("set_key", F.lead("set_key").over(
+        Window.partitionBy("token", "group").orderBy("at")).alias("other")).where("other IS NOT NULL")
+    near = near.groupBy("set_key").agg(F.slice(F.array_sort(F.collect_set(
+        F.struct(F.xxhash64("set_key", "other").alias("at"), "other"))), 1, neighbours).alias("others")).select(
+        "set_key", F.explode("others.other").alias("other"))
+    return best.unionByName(near).select(
+        F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b")).where("a <> b").distinct()
 
 
 def shingles_of(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -186,7 +224,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         meeting, "set_key", "left_semi").dropDuplicates(["set_key"]).write.parquet(path)
     sets = spark.read.parquet(path)
 
-    tried = hub_pairs(prefixes).checkpoint()
+    tried = likely_pairs(prefixes).checkpoint()
     links = similar(tried, sets, percent).checkpoint()
     groups = components(links)
 
