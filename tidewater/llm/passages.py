@@ -26,6 +26,9 @@ PASSAGE_WORDS = 50
 SAME_SHARE = 0.8
 
 _GAP_COST = 0.1  # per word that a gap has in either document
+# The outermost seeds of an equal passage lie within NEIGHBOURS words of its ends. Some words
+# less are asked for, as an end seed may have changed.
+_LEAST_SPAN = PASSAGE_WORDS - 2 * NEIGHBOURS - 6
 _REACH = 2 * (SEED + NEIGHBOURS)  # words beyond a chain that its alignment looks at
 
 
@@ -133,7 +136,7 @@ def chains(at: np.ndarray, first_at: np.ndarray) -> list[np.ndarray]:
 
 
 def chained(pairs: DataFrame) -> DataFrame:
-    """A row for each chain: doc_id, first_id, the words it spans in both, and its anchors."""
+    """A row for each chain that may be part of a passage: doc_id, first_id, the words it spans in both, and its anchors."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, anchors = [], []
@@ -144,7 +147,7 @@ def chained(pairs: DataFrame) -> DataFrame:
             for i in range(batch.num_rows):
                 own = slice(bounds[i], bounds[i + 1])
                 for chain in chains(at[own], first_at[own]):
-                    if chain[-1, 0] + chain[-1, 2] - chain[0, 0] + 2 * _REACH >= PASSAGE_WORDS:
+                    if chain[-1, 0] + chain[-1, 2] - chain[0, 0] >= _LEAST_SPAN:
                         rows.append(i)
                         anchors.append(chain)
             spans = np.array([(c[0, 0], c[-1, 0] + c[-1, 2], c[0, 1], c[-1, 1] + c[-1, 2]) for c in anchors],
