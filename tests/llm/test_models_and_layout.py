@@ -57,7 +57,9 @@ def test_plans_place_every_piece_once(seed):
         for x in lengths:
             placed[x] = placed.get(x, 0) + n
     assert placed == counts
-    assert sum(p.count for p in patterns) <= 1.05 * sum(k * v for k, v in counts.items()) / 64 + 40
+    # No packing needs fewer sequences than this.
+    least = max(sum(k * v for k, v in counts.items()) / 64, sum(v for k, v in counts.items() if k > 32))
+    assert sum(p.count for p in patterns) <= 11 / 9 * least + 1
 
 
 def test_two_pieces_replace_the_smallest_where_they_fit_better():
