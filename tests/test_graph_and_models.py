@@ -42,8 +42,7 @@ def test_components_match_union_find_with_a_hot_key(spark):
     edges = [(n, "K0") for n in nodes[:30]] + [(nodes[i], f"C{i // 3}") for i in range(30, 60)]
     got = graph.with_component_size(
         graph.connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"),
-                                   spark.createDataFrame(edges, "node string, key string"),
-                                   hot_threshold=5, salts=4),
+                                   spark.createDataFrame(edges, "node string, key string")),
         "node", "label", "size")
     want = _union_find(nodes, edges)
     assert {r["node"]: (r["label"], r["size"]) for r in got.collect()} == want

@@ -1,21 +1,10 @@
-"""Connected components over a bipartite graph of entities and linking keys.
+"""Connected components of entities that share linking keys.
 
-Entities (bookings, members) are linked through shared keys (e-mail
-addresses, member numbers, bookings). Components are found by alternating
-min-label propagation: each key takes the smallest label of its entities,
-then each entity the smallest label of its keys, until no label changes.
-Labels start as the entities' own IDs, so a component ends labelled by its
-smallest entity ID.
-
-Each round is two joins and two combinable min-aggregations. A key or
-entity with a very large degree (a shared tour-operator account links a
-tenth of all bookings) would put all its edges into one join task, so such
-hot values are salted: their edges are spread over ``salts`` sub-keys by a
-hash of the other endpoint, and their labels are replicated once per salt.
-The set of hot values is small by construction (at most edges / threshold)
-and is broadcast only behind a row-count check. Labels are checkpointed to
-the shared folder after every round, which keeps the lineage one round deep
-and lets a lost executor be replaced without recomputing earlier rounds.
+Entities (bookings, members) are linked through shared keys (e-mail addresses, member
+numbers, bookings). Every key links its entities to the smallest of them, one pair for each
+entity, and the pairs are closed by :func:`tidewater.operators.links.components`. A key that
+a tenth of all entities share, such as a tour operator's account, is only ever reduced to a
+combinable minimum.
 """
 
 from __future__ import annotations
@@ -23,89 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.joins import checked_broadcast
-
-
-class NotConverged(RuntimeError):
-    """Label propagation did not settle within the allowed rounds."""
-
-
-def _hot_values(edges: DataFrame, col: str, threshold: int) -> DataFrame:
-    return (edges.groupBy(col).agg(F.count(F.lit(1)).alias("_deg"))
-            .where(F.col("_deg") > threshold).select(col))
-
-
-def _salt_edges(edges: DataFrame, col: str, other: str, hot: DataFrame, salts: int) -> DataFrame:
-    flagged = edges.join(checked_broadcast(hot.withColumn(f"_hot_{col}", F.lit(True))), col, "left")
-    salt = F.when(F.col(f"_hot_{col}"), F.pmod(F.xxhash64(other), F.lit(salts))).otherwise(F.lit(0))
-    return flagged.withColumn(f"_salt_{col}", salt.cast("int")).drop(f"_hot_{col}")
-
-
-def _spread_labels(labels: DataFrame, col: str, hot: DataFrame, salts: int) -> DataFrame:
-    flagged = labels.join(hot, col, "left")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-        F.array(F.lit(0)))
-    return flagged.select(col, "label", F.explode(copies).alias(f"_salt_{col}"))
-
-
-def _propagate(edges: DataFrame, labels: DataFrame, on: str, to: str, hot: DataFrame,
-               salts: int) -> DataFrame:
-    spread = _spread_labels(labels, on, hot, salts)
-    return (edges.join(spread, [on, f"_salt_{on}"])
-            .groupBy(to).agg(F.min("label").alias("label")))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         key: str = "key", hot_threshold: int = 10_000, salts: int = 64,
-                         max_rounds: int = 200) -> DataFrame:
-    """Label every node with the smallest node ID of its component.
-
-    ``nodes`` holds one column ``node``; ``edges`` links ``node`` to ``key``.
-    Returns (node, label). Raises :class:`NotConverged` rather than return a
-    partial answer if ``max_rounds`` rounds do not settle the labels.
-    """
-    spark = nodes.sparkSession
-    from tidewater.session import shared_dir
-
-    shared_dir(spark)
-    nodes = nodes.select(F.col(node).alias("node")).where(F.col("node").isNotNull()).distinct()
-    edges = (edges.select(F.col(node).alias("node"), F.col(key).alias("key"))
-             .where(F.col("node").isNotNull() & F.col("key").isNotNull())
-             .join(nodes, "node", "left_semi").distinct())
-    hot_nodes = _hot_values(edges, "node", hot_threshold).checkpoint()
-    hot_keys = _hot_values(edges, "key", hot_threshold).checkpoint()
-    salted = _salt_edges(_salt_edges(edges, "node", "key", hot_nodes, salts),
-                         "key", "node", hot_keys, salts).checkpoint()
-    hot_nodes = checked_broadcast(hot_nodes.withColumn("_hot", F.lit(True)))
-    hot_keys = checked_broadcast(hot_keys.withColumn("_hot", F.lit(True)))
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_labels = _propagate(salted, labels, "node", "key", hot_nodes, salts)
-        reached = _propagate(salted, key_labels, "key", "node", hot_keys, salts) \
-            .withColumnRenamed("label", "reached")
-        updated = labels.join(reached, "node", "left").select(
-            "node", "label",
-            F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("new"))
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("new") != F.col("label")).limit(1).count()
-        labels = updated.select("node", F.col("new").alias("label"))
-        if changed == 0:
-            return labels
-    raise NotConverged(f"labels still changing after {max_rounds} rounds")
+from tidewater.operators.links import components
 
 
-def with_component_size(labels: DataFrame, id_col: str, label_col: str, size_col: str,
-                        big: int = 10_000) -> DataFrame:
-    """Rename the label columns and add each component's size.
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
+    """Label every node with the smallest node ID of its component: (node, label).
 
-    Sizes of the few large components are broadcast (behind a row-count
-    check); the many small ones join by label without a hot key.
+    ``nodes`` holds one column ``node``; ``edges`` links ``node`` to ``key``. Edges of other
+    nodes are ignored.
     """
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("_size")).checkpoint()
-    large = checked_broadcast(sizes.where(F.col("_size") > big))
-    small = sizes.where(F.col("_size") <= big)
-    in_large = labels.join(large, "label")
-    in_small = labels.join(large.select("label"), "label", "left_anti").join(small, "label")
-    return in_large.unionByName(in_small).select(
-        F.col("node").alias(id_col), F.col("label").alias(label_col),
-        F.col("_size").cast("long").alias(size_col))
+    nodes = nodes.select(F.col(node).alias("node")).where("node IS NOT NULL").distinct()
+    edges = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).where(
+        "node IS NOT NULL AND key IS NOT NULL").join(nodes, "node", "left_semi")
+    hubs = edges.groupBy("key").agg(F.min("node").alias("hub"))
+    linked = components(edges.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    return nodes.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
+
+
+def with_component_size(labels: DataFrame, id_col: str, label_col: str, size_col: str) -> DataFrame:
+    """Rename the label columns and add each component's size."""
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("_size"))
+    return labels.join(sizes, "label").select(
+        F.col("node").alias(id_col), F.col("label").alias(label_col), F.col("_size").cast("long").alias(size_col))

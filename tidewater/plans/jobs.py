@@ -107,8 +107,8 @@ def stg_timezone_adjust(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # Joined tables, written in full on each build.
-def _published(spark, df, name, output_dir=None, **kw) -> DataFrame:
-    return publish_table(df, warehouse_root(spark, output_dir), name,
+def _published(spark, raw_dir, df, name, output_dir=None, **kw) -> DataFrame:
+    return publish_table(df, warehouse_root(spark, output_dir, raw_dir), name,
                          build_id(DEFAULT_BUILD_TIME), **kw)
 
 
@@ -174,19 +174,19 @@ def incremental_ticket_merge(spark: SparkSession, initial: DataFrame, batches,
 
 def int_vessel_schedules(spark: SparkSession, raw_dir: str, output_dir: str | None = None
                          ) -> DataFrame:
-    return _published(spark, _wh(spark, raw_dir).int_vessel_schedules,
+    return _published(spark, raw_dir, _wh(spark, raw_dir).int_vessel_schedules,
                       "int_vessel_schedules", output_dir)
 
 
 def int_reservation_combined(spark: SparkSession, raw_dir: str, output_dir: str | None = None
                              ) -> DataFrame:
-    return _published(spark, _wh(spark, raw_dir).int_reservation_combined,
+    return _published(spark, raw_dir, _wh(spark, raw_dir).int_reservation_combined,
                       "int_reservation_combined", output_dir)
 
 
 def int_daily_inventory_metrics(spark: SparkSession, raw_dir: str,
                                 output_dir: str | None = None) -> DataFrame:
-    return _published(spark, _wh(spark, raw_dir).int_daily_inventory_metrics,
+    return _published(spark, raw_dir, _wh(spark, raw_dir).int_daily_inventory_metrics,
                       "int_daily_inventory_metrics", output_dir)
 
 
@@ -219,7 +219,7 @@ def quarantine_invalid_tickets(spark: SparkSession, raw_dir: str,
     screened = quality.screen_tickets(raw["reservation_details"], raw["reservations"],
                                       raw["schedules"], raw["room_class_masters"])
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    table = _published(spark, screened.withColumn("outcome", outcome), "ticket_screening",
+    table = _published(spark, raw_dir, screened.withColumn("outcome", outcome), "ticket_screening",
                        output_dir, partition_by=["outcome"])
     return table.where(F.col("outcome") == "quarantine").select(
         "reservation_id", "detail_id", "reason")
@@ -248,7 +248,7 @@ def fct_ticket_sales(spark: SparkSession, raw_dir: str, output_dir: str | None =
                      ) -> DataFrame:
     """Ticket sales fact, published partitioned by departure month."""
     fact = _wh(spark, raw_dir).fct_ticket_sales
-    table = _published(spark, fact.withColumn("departure_month", month_start("departure_date")),
+    table = _published(spark, raw_dir, fact.withColumn("departure_month", month_start("departure_date")),
                        "fct_ticket_sales", output_dir, partition_by=["departure_month"],
                        cluster_by=("departure_month", "schedule_id"))
     return table.select(*marts.TICKET_SALES_COLUMNS)
@@ -258,7 +258,7 @@ def fct_voyage_performance(spark: SparkSession, raw_dir: str, output_dir: str |
                            ) -> DataFrame:
     """Voyage fact, published partitioned by departure month."""
     fact = _wh(spark, raw_dir).fct_voyage_performance
-    table = _published(spark, fact.withColumn("departure_month", month_start("departure_date")),
+    table = _published(spark, raw_dir, fact.withColumn("departure_month", month_start("departure_date")),
                        "fct_voyage_performance", output_dir, partition_by=["departure_month"],
                        cluster_by=("departure_month", "schedule_id"))
     return table.select(*marts.VOYAGE_COLUMNS)
@@ -439,7 +439,7 @@ def sailing_demand_forecast(spark: SparkSession, raw_dir: str, output_dir: str |
     wh = _wh(spark, raw_dir)
     pred = models.sailing_demand_forecast(wh.fct_voyage_performance, wh.stg_schedules,
                                           FORECAST_CUT)
-    return _published(spark, pred, "sailing_demand_forecast",
+    return _published(spark, raw_dir, pred, "sailing_demand_forecast",
                       warehouse_root(spark, output_dir, raw_dir))
 
 

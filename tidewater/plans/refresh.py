@@ -19,12 +19,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.columns import literal_rows, one_row_per_key
-from tidewater.functions.joins import checked_broadcast
 from tidewater.operators import quality
 from tidewater.plans.warehouse import (
     DEFAULT_BUILD_TIME,
@@ -154,10 +153,11 @@ def merge_by_key(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFr
     existing keys replaced by the batch's row (one per key, chosen
     deterministically). Merging the same batch twice changes nothing.
 
-    Only the batch's keys travel: they are broadcast when a row count proves
-    them small, so the target is filtered in place instead of shuffled.
+    NULL keys equal each other. Spark broadcasts the batch's keys if they are small, so the
+    target is then filtered in place instead of shuffled.
     """
     incoming = one_row_per_key(batch, keys)
-    batch_keys = checked_broadcast(incoming.select(*keys))
-    kept = target.join(batch_keys, keys, "left_anti")
+    old, new = target.alias("old"), incoming.select(*keys).alias("new")
+    same = reduce(Column.__and__, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys])
+    kept = old.join(new, same, "left_anti")
     return kept.unionByName(incoming.select(*target.columns))

@@ -37,19 +37,20 @@ def build_session(master: str | None = None, app_name: str = "tidewater",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints, as set in ``spark.checkpoint.dir``.
+    """The cluster's shared folder, as set in ``spark.checkpoint.dir``: the same in every session.
 
-    When the session names none (a local run), a fresh folder is created and
-    registered as the checkpoint folder.
+    When the session names none (a local run), a fresh folder is created and registered as
+    the checkpoint folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="tidewater-")
-    sc.setCheckpointDir(local)
+            sc.setCheckpointDir(named)
+        return named.rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
+    # Spark adds a folder of its own for the session below the one that was set.
     return sc.getCheckpointDir().rstrip("/")
 
 

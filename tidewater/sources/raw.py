@@ -154,8 +154,23 @@ class RawTables:
 
 def read_fare_type(spark: SparkSession, path: str) -> DataFrame:
     """Load the fare list: a UTF-8 CSV with a header line."""
-    return spark.read.csv(path, schema=FARE_TYPE_SCHEMA, header=True,
-                          encoding="UTF-8", mode="FAILFAST")
+    return read_csv(spark, path, FARE_TYPE_SCHEMA)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a UTF-8 CSV by the column names in its header; a missing column raises.
+
+    Columns may stand in any order, and others are left out. A value that doesn't fit its
+    declared type raises when it is read.
+    """
+    text = spark.read.csv(path, header=True, encoding="UTF-8", mode="FAILFAST")
+    missing = [f.name for f in schema.fields if f.name not in text.columns]
+    if missing:
+        raise SchemaMismatch(f"{path}: missing column(s) {', '.join(missing)}")
+    declared = {f.name: f.dataType for f in schema.fields}
+    stored = T.StructType([T.StructField(c, declared.get(c, T.StringType())) for c in text.columns])
+    return spark.read.csv(path, schema=stored, header=True, encoding="UTF-8", mode="FAILFAST",
+                          enforceSchema=False).select(*schema.fieldNames())
 
 
 def ingest_extract(spark: SparkSession, source_path: str, table: str, target_root: str,
@@ -174,8 +189,7 @@ def ingest_extract(spark: SparkSession, source_path: str, table: str, target_roo
     if fmt == "parquet":
         src = spark.read.parquet(source_path)
     elif fmt == "csv":
-        src = spark.read.csv(source_path, header=True, schema=schema, mode="FAILFAST",
-                             encoding="UTF-8")
+        src = read_csv(spark, source_path, schema)
     else:
         src = spark.read.format(fmt).load(source_path)
     df = conform(src, table, strict=True)
