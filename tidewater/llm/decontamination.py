@@ -33,7 +33,8 @@ def winnow(words: Column, window: int) -> Column:
     gram = min(GRAM, window)
 
     def grams(w: Column) -> Column:
-        whole = F.slice(runs_joined(w, gram, hash_pair), F.lit(1),
+        runs = runs_joined(w, gram, hash_pair) if gram > 1 else F.transform(w, lambda x: F.xxhash64(x))
+        whole = F.slice(runs, F.lit(1),
                         F.greatest(F.size(w) - (gram - 1), F.lit(0)))
         return F.transform(whole, lambda x, i: x.bitwiseAND(F.lit(_HASH)).bitwiseOR(i.cast("long")))
 
