@@ -60,8 +60,8 @@ def as_string(hashes: Column) -> Column:
 def with_next(docs: DataFrame, columns: dict[str, Column], block: int = 4096) -> DataFrame:
     """Append the values that the next document holds, by ``doc_id``; after the last comes the first.
 
-    ``columns`` maps each new name to an expression over ``doc_id`` and ``text``. IDs are
-    integers. They are cut into blocks of ``block`` consecutive values: a window finds the
+    ``columns`` maps each new name to an expression over ``doc_id`` and ``text``; a name
+    that ``docs`` has stands for that column. IDs are integers. They are cut into blocks of ``block`` consecutive values: a window finds the
     next row inside a block, and one row for each block leads to the start of the next
     block. Rows with equal IDs follow each other by text, a NULL ID comes first, and a
     single row is its own next.
@@ -78,10 +78,16 @@ def with_next(docs: DataFrame, columns: dict[str, Column], block: int = 4096) ->
     heads = (rows.join(links, "_id").groupBy("_before").agg(F.min("text").alias("text"))
              .select(F.col("_before").alias("_block"),
                      F.struct(*[c.alias(n) for n, c in columns.items()]).alias("_head")))
+    # The columns are shuffled as they are, each once, and only then bundled.
     inside = Window.partitionBy("_block").orderBy("_id", "text")
-    own = rows.withColumn("_own", F.struct(*[c.alias(n) for n, c in columns.items()]))
-    return (own.withColumn("_next", F.lead("_own").over(inside)).join(heads, "_block")
-            .select(*docs.columns, "_own", F.coalesce("_next", "_head").alias("_next")))
+    followed = rows.withColumns({f"_own_{n}": c for n, c in columns.items() if n not in docs.columns})
+    name = {n: n if n in docs.columns else f"_own_{n}" for n in columns}
+    followed = followed.withColumns(
+        {"_followed": F.lead(F.lit(True)).over(inside)} | {f"_next_{n}": F.lead(name[n]).over(inside) for n in columns})
+    return followed.join(heads, "_block").select(
+        *docs.columns, F.struct(*[F.col(name[n]).alias(n) for n in columns]).alias("_own"),
+        F.when(F.col("_followed"), F.struct(*[F.col(f"_next_{n}").alias(n) for n in columns]))
+        .otherwise(F.col("_head")).alias("_next"))
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
