@@ -200,6 +200,20 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT) -
     return both.where(100 * shared >= percent * union).select("a", "b")
 
 
+def with_common(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Append ``common``: how many shingles of the set any other set in ``prefixes`` has too.
+
+    Two sets share no more than the smaller of their counts. Copies of one text that were each
+    edited in their own way meet in most prefixes, and this tells that they are too far apart.
+    """
+    held = sets.join(prefixes.select("set_key").distinct(), "set_key", "left_semi")
+    lone = held.select("set_key", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.min("set_key").alias("set_key"), F.max("set_key").alias("_b")).where("set_key = _b").groupBy("set_key").agg(
+        F.count(F.lit(1)).alias("lone"))
+    return prefixes.join(lone, "set_key", "left").withColumn(
+        "common", F.col("n") - F.coalesce("lone", F.lit(0))).drop("lone")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id of every row.
 
@@ -233,12 +247,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         "component", F.coalesce("component", "set_key"))
     open_tokens = placed.groupBy("token").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where(
         "_a <> _b").select("token")
-    left = placed.join(open_tokens, "token", "left_semi")
+    left = with_common(placed.join(open_tokens, "token", "left_semi"), sets).where(
+        100 * F.col("common") >= percent * F.col("n")).checkpoint()
     x, y = left.alias("x"), left.alias("y")
-    needed = F.least("x.wanted", "y.wanted")
+    needed, most = F.least("x.wanted", "y.wanted"), F.least("x.common", "y.common")
     met = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.set_key") < F.col("y.set_key"))
                  & (F.col("x.component") != F.col("y.component"))
-                 & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+                 & (100 * most >= percent * (F.col("x.n") + F.col("y.n") - most))
                  & (F.greatest("x.level", "y.level") <= needed))
     more = met.groupBy(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).agg(
         F.count_distinct("x.token").alias("shared"), F.min(needed).alias("needed")).where("shared >= needed")
