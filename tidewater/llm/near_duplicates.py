@@ -31,6 +31,7 @@ from tidewater.operators.links import components
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 LONGEST = 4  # most shingles that a pair may have to share
+FEW = 16  # a shingle that so many sets hold at most is joined directly
 
 WIDESPREAD_SHARE = 0.01
 MOST_WIDESPREAD = 100_000
@@ -200,18 +201,65 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT) -
     return both.where(100 * shared >= percent * union).select("a", "b")
 
 
-def with_common(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Append ``common``: how many shingles of the set any other set in ``prefixes`` has too.
+def held_by_few(prefixes: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT) -> tuple[DataFrame, DataFrame]:
+    """Shingles that up to ``FEW`` of the sets in ``prefixes`` hold, and what is left for each set.
 
-    Two sets share no more than the smaller of their counts. Copies of one text that were each
-    edited in their own way meet in most prefixes, and this tells that they are too far apart.
+    The first table has set_key, shingle and holders. The second has set_key, n, ``common``
+    (shingles that another set holds too) and ``wide`` (those that more than ``FEW`` hold),
+    without the sets that have too few in common to be similar to any other.
     """
-    held = sets.join(prefixes.select("set_key").distinct(), "set_key", "left_semi")
-    lone = held.select("set_key", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
-        F.min("set_key").alias("set_key"), F.max("set_key").alias("_b")).where("set_key = _b").groupBy("set_key").agg(
-        F.count(F.lit(1)).alias("lone"))
-    return prefixes.join(lone, "set_key", "left").withColumn(
-        "common", F.col("n") - F.coalesce("lone", F.lit(0))).drop("lone")
+    known = prefixes.select("set_key", "n").distinct()
+    held = sets.join(known.select("set_key"), "set_key", "left_semi").select(
+        "set_key", F.explode("shingles").alias("shingle")).repartition("shingle")
+    holders = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") <= FEW)
+    few = held.join(holders, "shingle").checkpoint()
+    counts = few.groupBy("set_key").agg(
+        F.count(F.lit(1)).alias("few"), F.count_if(F.col("holders") == 1).alias("lone"))
+    return few, known.join(counts, "set_key", "left").select(
+        "set_key", "n", (F.col("n") - F.coalesce("lone", F.lit(0))).alias("common"),
+        (F.col("n") - F.coalesce("few", F.lit(0))).alias("wide")).where(
+        100 * F.col("common") >= percent * F.col("n")).checkpoint()
+
+
+def remaining_pairs(prefixes: DataFrame, few: DataFrame, known: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """All pairs (a, b) of different components that may still be similar.
+
+    ``few`` and ``known`` are those of :func:`held_by_few`, the latter with each set's
+    ``component``. Copies of one text that were each edited in their own way meet in most of
+    their prefixes, though few are similar. But two sets share at most the smaller of their
+    numbers of widely held shingles, and those held by few that both have. Pairs that the
+    first number alone allows come from the prefixes; for all others the second decides, and
+    joining those shingles gives no more than ``FEW`` rows for each.
+    """
+    def enough(shared: Column) -> Column:
+        return 100 * shared >= percent * (F.col("x.n") + F.col("y.n") - shared)
+
+    apart = (F.col("x.set_key") < F.col("y.set_key")) & (F.col("x.component") != F.col("y.component"))
+    wide, common = F.least("x.wide", "y.wide"), F.least("x.common", "y.common")
+
+    # A set whose widely held shingles are too few for any partner needs no prefix.
+    able = prefixes.select("set_key", "wanted", "token", "level").join(
+        known.where(100 * F.col("wide") >= percent * F.col("n")), "set_key")
+    x, y = able.alias("x"), able.alias("y")
+    needed = F.least("x.wanted", "y.wanted")
+    met = x.join(y, (F.col("x.token") == F.col("y.token")) & apart & enough(wide)
+                 & (F.greatest("x.level", "y.level") <= needed))
+    by_prefix = met.groupBy(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).agg(
+        F.count_distinct("x.token").alias("shared"), F.min(needed).alias("needed")).where("shared >= needed")
+
+    linking = few.where("holders > 1").select("set_key", "shingle").join(known, "set_key")
+    x, y = linking.alias("x"), linking.alias("y")
+    both = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & enough(common) & ~enough(wide))
+    by_few = both.groupBy(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).agg(
+        F.count(F.lit(1)).alias("shared"), F.min(wide).alias("wide"), F.min(F.col("x.n") + F.col("y.n")).alias("n")).where(
+        100 * (F.col("wide") + F.col("shared")) >= percent * (F.col("n") - F.col("wide") - F.col("shared")))
+    return by_prefix.select("a", "b").unionByName(by_few.select("a", "b"))
+
+
+def with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Append the component of each ``set_key``, which is the key itself without links."""
+    return rows.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+        "component", F.coalesce("component", "set_key"))
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -242,28 +290,27 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     links = similar(tried, sets, percent).checkpoint()
     groups = components(links)
 
-    # Pairs between groups, for shingles that still lie in more than one.
-    placed = prefixes.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key"))
+    # Shingles that still lie in more than one group.
+    placed = with_component(prefixes, groups)
     open_tokens = placed.groupBy("token").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where(
         "_a <> _b").select("token")
-    left = with_common(placed.join(open_tokens, "token", "left_semi"), sets).where(
-        100 * F.col("common") >= percent * F.col("n")).checkpoint()
-    x, y = left.alias("x"), left.alias("y")
-    needed, most = F.least("x.wanted", "y.wanted"), F.least("x.common", "y.common")
-    met = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.set_key") < F.col("y.set_key"))
-                 & (F.col("x.component") != F.col("y.component"))
-                 & (100 * most >= percent * (F.col("x.n") + F.col("y.n") - most))
-                 & (F.greatest("x.level", "y.level") <= needed))
-    more = met.groupBy(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).agg(
-        F.count_distinct("x.token").alias("shared"), F.min(needed).alias("needed")).where("shared >= needed")
-    more = more.select("a", "b").join(tried, ["a", "b"], "left_anti")
+    left = placed.join(open_tokens, "token", "left_semi").drop("component").checkpoint()
+    few, known = held_by_few(left, sets, percent)
+
+    # Whole sets tell better than prefixes which one the others were copied from.
+    better = left.drop("apart").join(known.select("set_key", (1 - F.col("wide") / F.col("n")).alias("apart")), "set_key")
+    again = with_component(with_component(likely_pairs(better).withColumnRenamed("a", "set_key"), groups).select(
+        F.col("set_key").alias("a"), F.col("b").alias("set_key"), F.col("component").alias("_a")), groups).where(
+        "_a <> component").select("a", F.col("set_key").alias("b")).join(tried, ["a", "b"], "left_anti").checkpoint()
+    links = links.unionByName(similar(again, sets, percent)).checkpoint()
+    groups = components(links)
+
+    more = remaining_pairs(left, few, with_component(known, groups), percent).join(
+        tried.unionByName(again), ["a", "b"], "left_anti")
     links = links.unionByName(similar(more, sets, percent)).checkpoint()
     groups = components(links)
 
-    members = described.where("set_key IS NOT NULL").select("doc_id", "set_key").join(
-        groups.withColumnRenamed("node", "set_key"), "set_key", "left")
-    members = members.withColumn("component", F.coalesce("component", "set_key"))
+    members = with_component(described.where("set_key IS NOT NULL").select("doc_id", "set_key"), groups)
     lowest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     by_set = members.groupBy("set_key", "component").agg(F.min("doc_id")).join(lowest, "component").select(
         "set_key", "component_id")
