@@ -262,6 +262,25 @@ def with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "set_key"))
 
 
+def joined_to_largest(rows: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give each ``component`` of the rows the name of the largest one that a link (a, b) leads to.
+
+    Only if that is larger than itself. Rows of one name stay connected, which is all that
+    leaving out pairs inside a component needs; it takes one step instead of many rounds.
+    """
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    ends = with_component(ends.withColumnRenamed("a", "set_key"), groups).select(
+        F.col("component").alias("_from"), F.col("b").alias("set_key"))
+    ends = with_component(ends, groups).join(sizes, "component", "left").select("_from", F.struct(
+        F.coalesce("size", F.lit(1)).alias("size"), "component").alias("_to"))
+    moved = ends.groupBy("_from").agg(F.max("_to").alias("_to")).join(
+        sizes.withColumnRenamed("component", "_from"), "_from", "left").where(
+        F.col("_to") > F.struct(F.coalesce("size", F.lit(1)).alias("size"), F.col("_from").alias("component"))).select(
+        F.col("_from").alias("component"), F.col("_to.component").alias("_to"))
+    return rows.join(moved, "component", "left").withColumn("component", F.coalesce("_to", "component")).drop("_to")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id of every row.
 
@@ -302,10 +321,10 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     again = with_component(with_component(likely_pairs(better).withColumnRenamed("a", "set_key"), groups).select(
         F.col("set_key").alias("a"), F.col("b").alias("set_key"), F.col("component").alias("_a")), groups).where(
         "_a <> component").select("a", F.col("set_key").alias("b")).join(tried, ["a", "b"], "left_anti").checkpoint()
-    links = links.unionByName(similar(again, sets, percent)).checkpoint()
-    groups = components(links)
+    found = similar(again, sets, percent).checkpoint()
+    links = links.unionByName(found)
 
-    more = remaining_pairs(left, few, with_component(known, groups), percent).join(
+    more = remaining_pairs(left, few, joined_to_largest(with_component(known, groups), found, groups), percent).join(
         tried.unionByName(again), ["a", "b"], "left_anti")
     links = links.unionByName(similar(more, sets, percent)).checkpoint()
     groups = components(links)
