@@ -99,12 +99,13 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     a NULL text counts as empty, and other columns of ``docs`` are left out.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(texts, {"text": F.col("text"), "hashes": sketch(F.col("text"))})
+    # Sketches do not compress, so they are made after the shuffle, from the texts.
+    rows = with_next(texts, {"text": F.col("text")})
     n, m = F.length("text"), F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - m),
                       F.substring("_next.text", F.lit(1), m))
     rows = rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"),
-                       F.col("_own.hashes").alias("own"), F.col("_next.hashes").alias("following"))
+                       sketch(F.col("text")).alias("own"), sketch(F.col("_next.text")).alias("following"))
     rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                        "own", "following", sketch(F.col("edited")).alias("changed"))
     return rows.select(
