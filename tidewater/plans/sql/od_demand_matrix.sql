@@ -1,6 +1,6 @@
 WITH t AS (
   SELECT * FROM (SELECT j.*, row_number() OVER (PARTITION BY j.reservation_id, j.detail_id
-                                                 ORDER BY j.schedule_id NULLS FIRST, j.reservation_date NULLS FIRST, j.reservation_day_of_week NULLS FIRST, j.ship_id NULLS FIRST, j.ship_name NULLS FIRST, j.departure_date NULLS FIRST, j.departure_day_of_week NULLS FIRST, j.arrival_date NULLS FIRST, j.arrival_day_of_week NULLS FIRST, j.dep_port_name NULLS FIRST, j.arr_port_name NULLS FIRST, j.lead_time NULLS FIRST, j.passenger_id NULLS FIRST, j.is_member_flg NULLS FIRST, j.reservation_name NULLS FIRST, j.passenger_type NULLS FIRST, j.room_class_id NULLS FIRST, j.room_class_name NULLS FIRST, j.applied_fare NULLS FIRST, j.updated_at NULLS FIRST) AS copy_no
+                                                 ORDER BY j.departure_date NULLS FIRST, j.dep_port_name NULLS FIRST, j.arr_port_name NULLS FIRST, j.is_member_flg NULLS FIRST, j.applied_fare NULLS FIRST) AS copy_no
                  FROM int_reservation_combined j) WHERE copy_no = 1
 )
 SELECT date_trunc('month', departure_date)::DATE AS departure_month, dep_port_name, arr_port_name,

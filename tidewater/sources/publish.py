@@ -62,29 +62,23 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def publish_table(df: DataFrame, root: str, name: str, build_id: str,
                   partition_by: list[str] | None = None,
-                  cluster_by: tuple[str, str] | None = None,
-                  files_per_folder: int | None = None) -> DataFrame:
+                  cluster_by: tuple[str, str] | None = None) -> DataFrame:
     """Replace table ``name`` under ``root`` with ``df``, atomically for readers.
 
     ``partition_by`` lays the table out in Hive-style folders (for example by
     departure month) so that readers filtering on them prune whole folders.
-    ``cluster_by`` = (folder column, spread column) first hashes the rows on
-    the folder value and a bucket of the spread column, so that each task
-    writes about one sorted file and each folder gets ``files_per_folder``
-    files (by default the shuffle partitions divided by 24, at least one),
-    instead of every task writing a small file into every folder. Hashing
-    needs no sampling pass, so the input is computed once.
+    ``cluster_by`` = (folder column, sort column) first brings the rows of a
+    folder together, instead of every task writing a small file into every
+    folder. Spark then splits large folders over several tasks and merges small
+    ones by their measured size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``).
     Returns the published table, read back from storage.
     """
     spark = df.sparkSession
     path = f"{root}/{name}/build={build_id}/attempt={uuid.uuid4().hex}"
     out = df
     if cluster_by:
-        folder, spread = cluster_by
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        per = files_per_folder or max(1, n // 24)
-        bucket = F.pmod(F.xxhash64(F.col(spread)), F.lit(per))
-        out = out.repartition(n, F.col(folder), bucket).sortWithinPartitions(folder, spread)
+        folder, order = cluster_by
+        out = out.hint("rebalance", folder).sortWithinPartitions(folder, order)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
