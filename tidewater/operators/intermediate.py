@@ -107,7 +107,7 @@ def int_reservation_combined(stg_reservations: DataFrame, stg_reservation_detail
         "reservation_day_of_week", "reservation_name")
     t = stg_reservation_details
     joined = (
-        t.join(sailing, t.schedule_id == F.col("sid"))
+        t.join(sailing.hint("merge"), t.schedule_id == F.col("sid"))
         .join(classes, t.room_class_id == F.col("cid"))
         .join(bookings, t.reservation_id == F.col("bid"))
     )
