@@ -130,6 +130,41 @@ def test_passages_are_found_and_cut(spark, odd):
     assert passages.repeated_passages(odd.where("false")).count() == 0
 
 
+def test_passages_whose_parts_are_known_from_other_documents(spark):
+    texts, whole = [], []
+    for k in range(40):
+        parts = [made_up(27, 1000 + 2 * k, 10**6), made_up(27, 1001 + 2 * k, 10**6)]
+        texts += [f"{made_up(30, 2000 + 4 * k + j, 10**6)} {part}" for j, part in enumerate(parts)]
+        whole.append(" ".join(parts))
+    n = len(texts)
+    texts += [f"{made_up(30, 3000 + 2 * k, 10**6)} {w} {made_up(30, 3001 + 2 * k, 10**6)}" for k, w in enumerate(whole)]
+    texts += [f"{made_up(20, 4000 + k, 10**6)} {w}" for k, w in enumerate(whole)]
+    covered = collections.defaultdict(set)
+    for r in passages.repeated_passages(documents(spark, texts)).collect():
+        covered[r.doc_id] |= set(range(r.begin, r.end))
+    assert covered == {n + 40 + k: set(range(20, 74)) for k in range(40)}
+
+
+def test_passages_with_changed_words(spark):
+    texts = [made_up(60, 5000 + k, 10**6) for k in range(60)]
+    for k in range(60):
+        words = texts[k].split()
+        for at in (6, 15, 24, 42, 50, 57):  # 17 equal words are left in the middle, enough for a seed or two
+            words[at] = "changed"
+        texts.append(" ".join(words))
+    found = {r.doc_id for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert len(found) >= 57
+
+
+def test_passages_of_one_word_over_and_over(spark):
+    texts = ["the " * 70 + made_up(30, 1, 10**6), made_up(30, 2, 10**6) + " the" * 300]
+    covered = set()
+    for r in passages.repeated_passages(documents(spark, texts)).collect():
+        assert (r.doc_id, r.first_id) == (1, 0)
+        covered |= set(range(r.begin, r.end))
+    assert covered == set(range(30, 330))
+
+
 def test_chains_follow_the_order_of_both_documents():
     import numpy as np
 

@@ -111,6 +111,22 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return out, np.arange(len(h)) <= last
 
 
+def window_hashes(words: Words, size: int) -> np.ndarray:
+    """Hash of ``size`` words from each word on, in a time that doesn't grow with ``size``.
+
+    Those of the last ``size - 1`` words of all are 0; others may reach into the next document.
+    """
+    h = words.hashes
+    out = np.zeros(len(h), dtype=np.uint64)
+    if len(h) >= size:
+        sums = np.zeros(len(h) + 1, dtype=np.uint64)
+        np.cumsum(h * np.cumprod(np.full(len(h), _STEP, dtype=np.uint64)), out=sums[1:])
+        back = np.cumprod(np.full(len(h), pow(int(_STEP), -1, 1 << 64), dtype=np.uint64))
+        n = len(h) - size + 1
+        out[:n] = _mix((sums[size:] - sums[:n]) * back[:n])
+    return out
+
+
 def sequence_hash(h: np.ndarray) -> np.uint64:
     """Hash of a whole sequence of word hashes."""
     powers = np.cumprod(np.full(len(h), _STEP, dtype=np.uint64))

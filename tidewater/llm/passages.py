@@ -6,6 +6,11 @@ copies of a passage thus give one pair each, not one for every two of them. The
 pair that keep their order in both documents are chained, with a cost for gaps, through a
 Fenwick tree. Each chain is then aligned word by word and extended at its ends, and counts if
 it covers enough words that are mostly the same.
+
+The parts of a passage may also occur in other, earlier documents, which its seeds then lead
+to. So where a text is made of repeated seeds but is not yet covered, all runs of the least
+length are looked up as a whole; this finds every passage that an earlier document has word
+for word.
 """
 
 from __future__ import annotations
@@ -14,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.hashing import SPACE, shingle_hashes, word_runs
+from tidewater.llm.hashing import SPACE, shingle_hashes, window_hashes, word_runs
 from tidewater.llm.text import scratch_table, table
 
 SEED = 8
@@ -26,12 +31,28 @@ PASSAGE_WORDS = 50
 SAME_SHARE = 0.8
 
 _GAP_COST = 0.1  # per word that a gap has in either document
-# The outermost seeds of an equal passage lie within NEIGHBOURS words of its ends. Some words
-# less are asked for, as an end seed may have changed.
-_LEAST_SPAN = PASSAGE_WORDS - 2 * NEIGHBOURS - 6
+_APART = 2 * NEIGHBOURS  # seeds of a text, and its ends, are less than this apart
 _REACH = 2 * (SEED + NEIGHBOURS)  # words beyond a chain that its alignment looks at
 
 
+def _thinned(keys: np.ndarray, docs: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """Which places to keep where one key recurs in a document within ``width`` words, over and over.
+
+    The first and the last of them stay, and one for each ``width`` words between.
+    """
+    order = np.lexsort((at, docs, keys))
+    keys, docs, at = keys[order], docs[order], at[order]
+    new = np.ones(len(at) + 1, bool)
+    new[1:-1] = (np.diff(keys) != 0) | (np.diff(docs) != 0) | (np.diff(at) >= width)
+    begin = np.flatnonzero(new[:-1])
+    step = (at - np.repeat(at[begin], np.diff(np.append(begin, len(at))))) // width
+    keep = new[:-1] | new[1:]
+    keep[1:] |= np.diff(step) != 0
+    out = np.zeros(len(at), bool)
+    out[order[keep]] = True
+    return out
+
+
 def seeds(docs: DataFrame) -> DataFrame:
     """The seeds of every text: seed, doc_id and the seed's first word."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,8 +66,11 @@ def seeds(docs: DataFrame) -> DataFrame:
                     windows = np.lib.stride_tricks.sliding_window_view(spans, NEIGHBOURS)
                     picked[np.arange(n) + windows.argmin(axis=1)] = True
                 picked &= whole
-                doc = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))[picked]
-                at = np.flatnonzero(picked) - words.bounds[doc]
+                doc = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+                picked = np.flatnonzero(picked)
+                picked = picked[_thinned(spans[picked], doc[picked], picked, NEIGHBOURS)]
+                doc = doc[picked]
+                at = picked - words.bounds[doc]
                 yield pa.record_batch({
                     "seed": spans[picked].astype(np.int64),
                     "doc_id": batch.column("doc_id").take(pa.array(doc + words.first)), "at": at.astype(np.int32)})
@@ -57,11 +81,14 @@ def seeds(docs: DataFrame) -> DataFrame:
 
 
 def matches(found: DataFrame) -> DataFrame:
-    """Documents that share seeds with an earlier one: doc_id, first_id and the seeds' places in both."""
+    """Documents with seeds that others have: doc_id, first_id and the seeds' places in both.
+
+    ``first_id`` is the first document with the seeds, which may be the document itself.
+    """
     spread = found.repartition("seed")
     first = spread.groupBy("seed").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("_last")).where("first.doc_id <> _last")
-    pairs = spread.join(first, "seed").where("doc_id <> first.doc_id")
+    pairs = spread.join(first, "seed")
     return pairs.groupBy("doc_id", F.col("first.doc_id").alias("first_id")).agg(
         F.sort_array(F.collect_list(F.struct("at", F.col("first.at").alias("first_at")))).alias("places"))
 
@@ -136,7 +163,7 @@ def chains(at: np.ndarray, first_at: np.ndarray) -> list[np.ndarray]:
 
 
 def chained(pairs: DataFrame) -> DataFrame:
-    """A row for each chain that may be part of a passage: doc_id, first_id, the words it spans in both, and its anchors."""
+    """A row for each chain: doc_id, first_id, the words it spans in both, and its anchors."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, anchors = [], []
@@ -147,9 +174,8 @@ def chained(pairs: DataFrame) -> DataFrame:
             for i in range(batch.num_rows):
                 own = slice(bounds[i], bounds[i + 1])
                 for chain in chains(at[own], first_at[own]):
-                    if chain[-1, 0] + chain[-1, 2] - chain[0, 0] >= _LEAST_SPAN:
-                        rows.append(i)
-                        anchors.append(chain)
+                    rows.append(i)
+                    anchors.append(chain)
             spans = np.array([(c[0, 0], c[-1, 0] + c[-1, 2], c[0, 1], c[-1, 1] + c[-1, 2]) for c in anchors],
                              dtype=np.int32).reshape(-1, 4).T
             ids = pa.array(rows, pa.int64())
@@ -176,7 +202,7 @@ def slices(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             for words in word_runs(batch.column("text"), SPACE):
                 rows, begin, end, hashes = [], [], [], []
                 for i in range(len(words.bounds) - 1):
-                    own = words.hashes[words.bounds[i]:words.bounds[i + 1]].astype(np.int64)
+                    own = words.hashes[words.bounds[i]:words.bounds[i + 1]].astype(np.int32)
                     for s in spans[words.first + i]:
                         rows.append(words.first + i)
                         begin.append(s["begin"])
@@ -185,11 +211,11 @@ def slices(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").take(pa.array(rows, pa.int64())),
                     "begin": pa.array(begin, pa.int32()), "end": pa.array(end, pa.int32()),
-                    "words": pa.array(hashes, pa.list_(pa.int64()))})
+                    "words": pa.array(hashes, pa.list_(pa.int32()))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     one = docs.select("doc_id", "text").join(asked, "doc_id")
-    return one.mapInArrow(cut, f"doc_id {kind}, begin int, end int, words array<long>").dropDuplicates(
+    return one.mapInArrow(cut, f"doc_id {kind}, begin int, end int, words array<int>").dropDuplicates(
         ["doc_id", "begin", "end"])
 
 
@@ -229,6 +255,73 @@ def align(anchors: np.ndarray, own: np.ndarray, own_from: int, first: np.ndarray
     return begin, end + grown, same + more
 
 
+def _inside(begin: np.ndarray, end: np.ndarray, least: int, n: int) -> np.ndarray:
+    """Which of ``n`` places begin a run of ``least`` words that lies in one of the spans."""
+    long = end - begin >= least
+    edges = np.bincount(begin[long], minlength=n + 1) - np.bincount(end[long] - least + 1, minlength=n + 1)
+    return np.cumsum(edges)[:n] > 0
+
+
+def equal_runs(docs: DataFrame, matched: DataFrame, known: DataFrame, least: int) -> DataFrame:
+    """Runs of at least ``least`` words that an earlier document has word for word, outside known passages.
+
+    ``matched`` is that of :func:`matches`. Only where seeds that others have follow each other
+    can a whole run be repeated. The columns are those of :func:`repeated_passages`.
+    """
+    places = matched.groupBy("doc_id").agg(F.flatten(F.collect_list("places.at")).alias("_places"))
+    spans = known.groupBy("doc_id").agg(
+        F.collect_list("begin").alias("_begins"), F.collect_list("end").alias("_ends"))
+    rows = docs.select("doc_id", "text").join(places, "doc_id").join(spans, "doc_id", "left")
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in word_runs(batch.column("text"), SPACE):
+                n, total = len(words.bounds) - 1, len(words.hashes)
+
+                def listed(name: str) -> tuple[np.ndarray, np.ndarray]:
+                    """The documents and values of a list column."""
+                    own = batch.column(name).slice(words.first, n)
+                    sizes = own.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                    return np.repeat(np.arange(n), sizes), own.flatten().to_numpy().astype(np.int64)
+
+                doc, at = listed("_places")
+                at = at + words.bounds[doc]
+                here = at < words.bounds[doc + 1]  # rows that share an ID may differ in length
+                order = np.lexsort((at[here], doc[here]))
+                doc, at = doc[here][order], at[here][order]
+                new = np.ones(len(at) + 1, bool)
+                new[1:-1] = (np.diff(doc) != 0) | (np.diff(at) > _APART)
+                begin, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+                repeated = _inside(np.maximum(at[begin] - _APART, words.bounds[doc[begin]]),
+                                   np.minimum(at[last] + SEED + _APART, words.bounds[doc[last] + 1]), least, total)
+                doc, begin = listed("_begins")
+                covered = _inside(begin + words.bounds[doc], np.minimum(
+                    listed("_ends")[1] + words.bounds[doc], words.bounds[doc + 1]), least, total)
+
+                at = np.flatnonzero(repeated)
+                hashes = window_hashes(words, least)[at]
+                doc = np.searchsorted(words.bounds, at, side="right") - 1
+                keep = _thinned(hashes, doc, at, least // 2)
+                at, hashes, doc = at[keep], hashes[keep], doc[keep]
+                yield pa.record_batch({
+                    "run": hashes.astype(np.int64),
+                    "doc_id": batch.column("doc_id").take(pa.array(doc + words.first)),
+                    "at": pa.array((at - words.bounds[doc]).astype(np.int32), mask=covered[at])})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    spread = rows.mapInArrow(find, f"run long, doc_id {kind}, at int").repartition("run")
+    first = spread.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("_last")).where(
+        "first_id <> _last")
+    found = spread.where("at IS NOT NULL").join(first, "run").where("doc_id <> first_id")
+
+    # Runs that overlap are one passage.
+    in_order = Window.partitionBy("doc_id", "first_id").orderBy("at")
+    begins = F.coalesce(F.col("at") - F.lag("at").over(in_order) >= least, F.lit(True))
+    passages = found.withColumn("_new", begins.cast("int")).withColumn("_passage", F.sum("_new").over(in_order)).groupBy(
+        "doc_id", "first_id", "_passage").agg(F.min("at").alias("begin"), (F.max("at") + least).alias("end"))
+    return passages.select("doc_id", "begin", "end", "first_id", (F.col("end") - F.col("begin")).alias("same"))
+
+
 def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS, share: float = SAME_SHARE) -> DataFrame:
     """Passages of at least ``least`` words that an earlier document has too.
 
@@ -239,8 +332,11 @@ def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS, share: float
     share a doc_id count as one document.
     """
     spark = docs.sparkSession
+    path = scratch_table(spark, "matches")
+    matches(seeds(docs)).write.parquet(path)
+    matched = spark.read.parquet(path)
     path = scratch_table(spark, "chains")
-    chained(matches(seeds(docs))).write.parquet(path)
+    chained(matched.where("doc_id <> first_id")).write.parquet(path)
     found = spark.read.parquet(path)
     own = found.select("doc_id", (F.col("begin") - _REACH).alias("begin"), (F.col("end") + _REACH).alias("end"))
     theirs = found.select(F.col("first_id").alias("doc_id"), (F.col("first_begin") - _REACH).alias("begin"),
@@ -272,7 +368,10 @@ def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS, share: float
     judged = both.select("doc_id", "begin", "first_id", "first_begin", "anchors", "own", "first").mapInArrow(
         judge, f"doc_id {kind}, begin int, end int, first_id {kind}, same int")
     length = F.col("end") - F.col("begin")
-    return judged.where((length >= least) & (F.col("same") >= share * length))
+    path = scratch_table(spark, "passages")
+    judged.where((length >= least) & (F.col("same") >= share * length)).write.parquet(path)
+    aligned = spark.read.parquet(path)
+    return aligned.unionByName(equal_runs(docs, matched, aligned, least))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
