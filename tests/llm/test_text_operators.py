@@ -110,6 +110,18 @@ def test_near_duplicates_link_along_a_chain(spark):
     assert [got[i] for i in range(len(got))] == components_by_hand(texts)
 
 
+def test_one_of_each_group_with_missing_and_repeated_ids(spark):
+    a, b, c, d, e = (made_up(100, 50 + i, 10**6) for i in range(5))
+    rows = [(None, a), (None, b), (None, b + " more"), (3, c), (3, c), (3, d), (5, d + " more"), (None, c), (7, e),
+            (8, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    out = near_duplicates.one_of_each_group(spark, docs, "")
+    assert out.columns == docs.columns
+    got = collections.Counter((r.doc_id, r.text) for r in out.collect())
+    first_b = next(t for t in (b, b + " more") if (None, t) in got)
+    assert got == collections.Counter([(None, a), (None, first_b), (3, c), (3, d), (7, e), (8, None), (None, "")])
+
+
 def test_near_duplicates_of_nothing(spark, odd):
     assert near_duplicates.near_duplicates(odd.where("false")).count() == 0
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.hashing import SPACE, _mix, shingle_sets, word_runs
-from tidewater.llm.text import scratch_table, table
+from tidewater.llm.text import scratch_table, table, text_key
 from tidewater.operators.links import components
 
 SHINGLE_WORDS = 5
@@ -343,7 +343,15 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without near duplicates of one with a smaller ID, with their own columns."""
-    grouped = near_duplicates(docs)
-    kept = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi")
+    """One document of each group of near duplicates, that with the smallest ID, with its own columns.
+
+    Rows without an ID are documents like all others and come last in a group. Of rows that
+    share both ID and text one stays; those that share only the ID are told apart.
+    """
+    no_id, text = F.col("doc_id").isNull(), text_key(F.col("text"))
+    # No field is NULL, so that every key equals itself in a join.
+    key = F.struct(no_id.alias("no_id"), F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType)).alias("id"),
+                   text["a"].alias("a"), text["b"].alias("b"))
+    grouped = near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    kept = grouped.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", key).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
