@@ -10,7 +10,7 @@ import duckdb
 
 RAW_TABLES = ("ships", "room_class_masters", "ship_room_classes", "ports", "routes", "sections",
               "schedules", "reservations", "reservation_details", "inventories", "passengers",
-              "holidays")
+              "holidays", "campaigns", "coupon_uses", "ticket_statuses", "inventory_snapshots")
 
 
 def duckdb_over(raw_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,15 +1,29 @@
-"""Builds: tests gate models, tables are replaced atomically and reruns change nothing."""
+"""Builds: tests gate models, tables are replaced as a whole, and reruns change nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 import pyarrow.parquet as pq
+import pytest
 
 from conftest import data_dir
-from tidewater.plans import refresh
-from tidewater.sources.publish import latest_commit, read_published
-from tidewater.sources.raw import SchemaMismatch, ingest_extract
+from tidewater.plans import jobs, kpis, refresh
+from tidewater.plans.warehouse import FerryWarehouse
+from tidewater.sources.publish import MonthlyTable, published_build
+from tidewater.sources.raw import Environment, SchemaMismatch, ingest_files
+
+
+@pytest.fixture()
+def place():
+    """Schemas that no other test uses."""
+    return Environment("prd", f"test_{uuid.uuid4().hex[:10]}")
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
 
 
 def _clean_copy(src: str, dst: str) -> str:
@@ -32,56 +46,108 @@ def _clean_copy(src: str, dst: str) -> str:
     return dst
 
 
-def test_failed_source_tests_skip_dependants(spark, scratch):
-    raw = data_dir("sf0.001")
+def test_failed_source_tests_skip_dependants(spark, place):
     status = {r["model"]: (r["status"], r["row_count"])
-              for r in refresh.warehouse_refresh(spark, raw, scratch).collect()}
+              for r in refresh.warehouse_refresh(spark, data_dir("sf0.001"), place).collect()}
     assert len(status) == 13
     # The raw port list repeats an ID and names a port without one.
     assert status["stg_ports"] == ("skipped", None)
-    assert status["int_vessel_schedules"][0] == "skipped"
-    assert status["int_reservation_combined"][0] == "skipped"
+    assert status["int_vessel_schedules"][0] == status["int_reservation_combined"][0] == "skipped"
     assert status["stg_ships"] == ("success", 3)
-    assert latest_commit(spark, scratch, "int_vessel_schedules") is None
+    assert published_build(spark, place.model("int_vessel_schedules")) is None
+    assert spark.table(place.model("stg_ships")).count() == 3
 
 
-def test_clean_build_rerun_and_restart_agree(spark, scratch):
+def test_restarts_equal_uninterrupted_builds(spark, scratch, place):
     raw = _clean_copy(data_dir("sf0.001"), os.path.join(scratch, "raw"))
-    wh_root = os.path.join(scratch, "wh")
-    first = sorted(tuple(r) for r in refresh.warehouse_refresh(spark, raw, wh_root).collect())
-    assert all(s == "success" for _, s, _ in first)
-    table = sorted(read_published(spark, wh_root, "int_reservation_combined").collect())
-    again = sorted(tuple(r) for r in refresh.warehouse_refresh(spark, raw, wh_root,
-                                                              resume=False).collect())
-    assert again == first
-    assert sorted(read_published(spark, wh_root, "int_reservation_combined").collect()) == table
+    table = place.model("int_reservation_combined")
+    first = _rows(refresh.warehouse_refresh(spark, raw, place))
+    assert all(status == "success" for _, status, _ in first)
+    contents = _rows(spark.table(table))
+    assert _rows(refresh.warehouse_refresh(spark, raw, place)) == first and _rows(spark.table(table)) == contents
+
     # An interrupted build published only the per-sailing table; the restart completes it.
-    partial_root = os.path.join(scratch, "wh2")
-    refresh.run_build(spark, raw, partial_root, ["stg_schedules", "stg_sections", "stg_ports",
-                                                 "stg_ships", "int_vessel_schedules"])
-    restarted = sorted(tuple(r) for r in refresh.warehouse_refresh(spark, raw, partial_root,
-                                                                  resume=True).collect())
-    assert restarted == first
-    assert sorted(read_published(spark, partial_root, "int_reservation_combined").collect()) == table
+    other = Environment("prd", place.base + "_b")
+    refresh.run_build(spark, raw, other, ["stg_schedules", "stg_sections", "stg_ports", "stg_ships", "int_vessel_schedules"])
+    plan = lambda: spark.table(other.model("int_vessel_schedules")).inputFiles()
+    kept = plan()
+    assert _rows(refresh.warehouse_refresh(spark, raw, other, resume=True)) == first
+    assert _rows(spark.table(other.model("int_reservation_combined"))) == contents and plan() == kept
+
+    # Then the tickets change, and a restart must not keep what was made from the old ones.
+    path = os.path.join(raw, "reservation_details.parquet")
+    fewer = pq.read_table(path).slice(0, 1000)
+    os.remove(path)
+    pq.write_table(fewer, path)
+    restarted = _rows(refresh.warehouse_refresh(spark, raw, other, resume=True))
+    assert restarted == _rows(refresh.warehouse_refresh(spark, raw, Environment("prd", place.base + "_c")))
+    assert dict((m, n) for m, _, n in restarted)["int_reservation_combined"] <= 1000
 
 
 def test_ingest_rejects_missing_column(spark, scratch):
-    raw = data_dir("sf0.001")
     broken = os.path.join(scratch, "ports.parquet")
-    pq.write_table(pq.read_table(os.path.join(raw, "ports.parquet")).drop(["port_name"]), broken)
-    try:
-        ingest_extract(spark, broken, "ports", os.path.join(scratch, "out"))
-        raise AssertionError("expected a schema error")
-    except SchemaMismatch as e:
-        assert "port_name" in str(e)
-    assert not os.path.exists(os.path.join(scratch, "out", "ports"))
-
-
-def test_merge_by_key_is_idempotent(spark):
-    target = spark.createDataFrame([("R1", "1", 10), ("R2", "1", 20)], "r string, d string, v long")
-    batch = spark.createDataFrame([("R2", "1", 25), ("R3", "1", 30)], "r string, d string, v long")
-    once = refresh.merge_by_key(target, batch, ["r", "d"])
-    twice = refresh.merge_by_key(once, batch, ["r", "d"])
-    assert sorted(once.collect()) == sorted(twice.collect())
-    assert sorted(tuple(x) for x in once.collect()) == [("R1", "1", 10), ("R2", "1", 25),
-                                                        ("R3", "1", 30)]
+    pq.write_table(pq.read_table(os.path.join(data_dir("sf0.001"), "ports.parquet")).drop(["port_name"]), broken)
+    with pytest.raises(SchemaMismatch, match="port_name"):
+        ingest_files(spark, "prd", "ports", broken)
+    assert not spark.catalog.tableExists("ships_raw.ports")
+
+
+def test_environments_stay_apart(spark, place):
+    as_of = dt.datetime(2026, 1, 15, 18, tzinfo=dt.timezone.utc)
+    got = refresh.environment_publish(spark, data_dir("odd"), Environment("stg", place.base), as_of).collect()
+    assert len(got) == 24 and {r.schema_name for r in got} == {"ships_raw_stg"} | {
+        f"{place.base}_{d}_stg" for d in ("seeds_master", "stg_ship_management", "stg_route_operations", "stg_sales",
+                                          "int_core", "int_sales", "int_inventory")}
+    wh = FerryWarehouse(spark, data_dir("odd"))
+    for r in got:
+        assert r.relation_type == ("view" if r.relation_name.startswith("stg_") else "table")
+        assert (r.updated_at is not None) == r.relation_name.startswith("int_")
+        published = spark.table(f"{r.schema_name}.{r.relation_name}")
+        own = (wh.model(r.relation_name) if "_" in r.relation_name and hasattr(FerryWarehouse, r.relation_name)
+               else None if r.relation_name == "fare_type" else wh.raw[r.relation_name])
+        assert published.count() == r.row_count == (8 if own is None else own.count()), r
+    stamps = spark.table(f"{place.base}_int_core_stg.int_vessel_schedules").selectExpr("unix_seconds(updated_at)")
+    assert {r[0] for r in stamps.distinct().collect()} == {int(as_of.timestamp())}
+    before = _rows(spark.table("ships_raw_stg.ports"))
+    # Loading development data leaves the staging environment as it is.
+    refresh.environment_publish(spark, data_dir("sf0.001"), Environment("dev_anna", place.base), as_of)
+    assert _rows(spark.table("ships_raw_stg.ports")) == before != _rows(spark.table("ships_raw_dev.ports"))
+    with pytest.raises(ValueError):
+        Environment("test", place.base).model("stg_ports")
+
+
+def test_reports_read_published_marts(spark, place):
+    raw = data_dir("sf0.001")
+    got = {r.relation_name: r for r in refresh.reporting_refresh(spark, raw, place).collect()}
+    assert len(got) == 10
+    fact = spark.table(place.model("fct_ticket_sales"))
+    assert got["fct_ticket_sales"].row_count == fact.count()
+    assert got["fct_ticket_sales"].departure_months == len({(d.year, d.month) for d, in fact.select("departure_date").collect()})
+    assert spark.table(place.model("kpi_arpu")).groupBy().sum("tickets").first()[0] == fact.count()
+    for report in refresh.REPORTS:
+        assert _rows(spark.table(place.model(report))) == _rows(getattr(jobs, report)(spark, raw))
+    # Once the marts are there, a report opens no raw table.
+    wh = FerryWarehouse(spark, raw, environment=place)
+    for model in ("fct_ticket_sales", "fct_voyage_performance", "dim_passengers"):
+        assert not any(f.startswith(f"file://{raw}") for f in wh.model(model).inputFiles())
+    july = kpis.in_months(wh.fct_ticket_sales, dt.date(2024, 7, 1), dt.date(2024, 7, 31))
+    assert "PartitionFilters: [isnotnull(departure_month" in july._jdf.queryExecution().toString()
+
+
+def test_merges_rewrite_only_the_months_they_touch(spark, place):
+    schema = "r string, d string, day date, v long"
+    day = lambda month: dt.date(2024, month, 5)
+    start = [("R1", "1", day(1), 10), ("R2", "1", day(2), 20), ("R3", "1", day(3), 30), (None, "1", None, 40)]
+    table = MonthlyTable(spark.createDataFrame(start, schema), place.model("merged"), "day")
+    untouched = {f for f in table.read().inputFiles() if "_month=2024-01" in f or "_month=none" in f}
+    assert len(untouched) == 2
+    batch = spark.createDataFrame([("R2", "1", day(3), 25), ("R4", "1", day(4), 50)], schema)
+    # R2 moves from February to March.
+    expected = _rows(spark.createDataFrame(
+        [start[0], start[2], start[3], ("R2", "1", day(3), 25), ("R4", "1", day(4), 50)], schema))
+    for _ in range(2):
+        assert table.merge(batch, ["r", "d"])[-2:] == ["2024-03", "2024-04"]
+        assert _rows(table.read()) == expected
+        assert untouched < set(table.read().where("v < 100").inputFiles())
+    assert table.merge(spark.createDataFrame([(None, "1", None, 41)], schema), ["r", "d"]) == ["none"]
+    assert table.read().where("r IS NULL").collect()[0].v == 41

@@ -24,6 +24,6 @@ def test_matches_reference(spark, folder, name, scratch):
         pytest.skip("arrival order decides between differing copies")
     raw = data_dir(folder)
     fn = getattr(jobs, name)
-    kwargs = {"output_dir": scratch} if "output_dir" in fn.__code__.co_varnames else {}
+    kwargs = {"output_dir": scratch} if name.startswith("stream_") else {}
     ok, msg = compare(fn(spark, raw, **kwargs), duckdb_over(raw), reference_sql.statement(name))
     assert ok, msg

@@ -35,7 +35,8 @@ _WIDE_SET = ", ".join(f"'{ch}'" for ch in _WIDE_SPACES)
 _ALL_SPACES = UNICODE_SPACES
 
 
-def _trim_sql(ref: str) -> str:
+def trim_key_sql(ref: str) -> str:
+    """:func:`trim_key` as SQL text."""
     t = f"trim({ref})"
     return (f"CASE WHEN substring({t}, 1, 1) IN ({_WIDE_SET}) "
             f"OR substring({t}, -1, 1) IN ({_WIDE_SET}) "
@@ -50,7 +51,7 @@ def trim_key(c: Column | str) -> Column:
     which is rare. Both orders give the same result.
     """
     if isinstance(c, str):
-        return F.expr(_trim_sql("`" + c.replace("`", "``") + "`"))
+        return F.expr(trim_key_sql("`" + c.replace("`", "``") + "`"))
     ascii_trimmed = F.trim(c)
     wide_end = (F.substring(ascii_trimmed, 1, 1).isin(*_WIDE_SPACES)
                 | F.substring(ascii_trimmed, -1, 1).isin(*_WIDE_SPACES))

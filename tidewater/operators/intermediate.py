@@ -74,32 +74,31 @@ def int_vessel_schedules(stg_schedules: DataFrame, stg_sections: DataFrame,
     )
 
 
+def ticket_sailings(stg_schedules: DataFrame, vessel_schedules: DataFrame) -> DataFrame:
+    """What tickets take from their sailing: the timetable's dates and route, and ship and port names.
+
+    Builds store this small table, so that Spark knows its size when it joins the tickets.
+    """
+    return stg_schedules.select(
+        F.col("schedule_id").alias("sid"), F.col("route_id").alias("s_route_id"),
+        "departure_date", "departure_day_of_week", "arrival_date", "arrival_day_of_week",
+    ).join(vessel_schedules.select(
+        F.col("schedule_id").alias("sid"), F.col("ship_id").alias("v_ship_id"),
+        "ship_name", "dep_port_name", "arr_port_name"), "sid")
+
+
 def int_reservation_combined(stg_reservations: DataFrame, stg_reservation_details: DataFrame,
-                             stg_schedules: DataFrame, vessel_schedules: DataFrame,
-                             stg_room_class_masters: DataFrame, as_of=None,
+                             sailings: DataFrame, stg_room_class_masters: DataFrame, as_of=None,
                              keep_route: bool = False) -> DataFrame:
     """One wide row per ticket and matching booking, sailing and cabin class.
 
-    With ``keep_route`` the staged timetable's ``route_id`` is appended.
+    ``sailings`` comes from :func:`ticket_sailings`. With ``keep_route`` the staged
+    timetable's ``route_id`` is appended.
 
-    Sailing attributes from the staged timetable and from the per-sailing
-    table are joined to each other first, at sailing grain, so the ticket
-    table meets them in one join on ``schedule_id``; that side is broadcast
-    when a row count proves it small, so the ticket table is never the
-    broadcast side. The booking join comes
-    last: it leaves the rows hash-partitioned by ``reservation_id``, which a
-    following de-duplication by ticket key reuses without another shuffle.
+    Tickets meet their sailing in one join, which is a broadcast if the sailings are small.
+    The booking join comes last: it leaves the rows hash-partitioned by ``reservation_id``,
+    which a following de-duplication by ticket key reuses without another shuffle.
     """
-    sailing = (
-        stg_schedules.select(
-            F.col("schedule_id").alias("sid"), F.col("route_id").alias("s_route_id"),
-            "departure_date", "departure_day_of_week", "arrival_date", "arrival_day_of_week")
-        .join(vessel_schedules.select(
-            F.col("schedule_id").alias("vid"), F.col("ship_id").alias("v_ship_id"),
-            "ship_name", "dep_port_name", "arr_port_name"),
-            F.col("sid") == F.col("vid"))
-        .drop("vid")
-    )
     classes = stg_room_class_masters.select(
         F.col("room_class_id").alias("cid"), "room_class_name")
     bookings = stg_reservations.select(
@@ -107,7 +106,7 @@ def int_reservation_combined(stg_reservations: DataFrame, stg_reservation_detail
         "reservation_day_of_week", "reservation_name")
     t = stg_reservation_details
     joined = (
-        t.join(sailing.hint("merge"), t.schedule_id == F.col("sid"))
+        t.join(sailings, t.schedule_id == F.col("sid"))
         .join(classes, t.room_class_id == F.col("cid"))
         .join(bookings, t.reservation_id == F.col("bid"))
     )

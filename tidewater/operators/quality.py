@@ -13,12 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import (
-    fare_to_int,
-    one_row_per_key,
-    passenger_type_code,
-    trim_key,
-)
+from tidewater.functions.columns import one_row_per_key, trim_key
+from tidewater.operators.staging import select_list
 
 # Raw columns each source declares mandatory (33 in all).
 NOT_NULL_COLUMNS: dict[str, list[str]] = {
@@ -47,10 +43,6 @@ UNIQUE_COLUMNS: dict[str, list[str]] = {
     "reservations": ["reservation_id"],
 }
 
-# List fares of the shipped fare list, in yen per room or per person.
-LIST_FARES = {"SY": 30000, "SW": 60000, "DX": 9000, "TR": 6500, "EC": 4500,
-              "FC": 11000, "SC": 3800, "TC": 2800}
-
 REPORT_COLUMNS = ["table_name", "column_name", "failures"]
 
 
@@ -152,18 +144,7 @@ def screen_tickets(details: DataFrame, reservations: DataFrame, schedules: DataF
     result carries the staged ticket columns plus ``reason``.
     """
     raw_cols = details.columns
-    staged = details.select(
-        *[F.col(c).alias(f"raw_{c}") for c in raw_cols],
-        trim_key("reservation_id").alias("reservation_id"),
-        trim_key("detail_id").alias("detail_id"),
-        trim_key("schedule_id").alias("schedule_id"),
-        trim_key("passenger_id").alias("passenger_id"),
-        F.col("passenger_type"),
-        passenger_type_code("passenger_type").alias("passenger_type_code"),
-        trim_key("ship_id").alias("ship_id"),
-        trim_key("room_class_id").alias("room_class_id"),
-        fare_to_int("applied_fare").alias("applied_fare"),
-    )
+    staged = details.selectExpr(*[f"{c} AS raw_{c}" for c in raw_cols], *select_list("stg_reservation_details"))
 
     def keys(df, col, flag):
         return df.select(trim_key(col).alias(col)).distinct().withColumn(flag, F.lit(True))
@@ -243,20 +224,18 @@ def ship_capacity_check(stg_ships: DataFrame, stg_ship_room_classes: DataFrame)
         F.coalesce("bad_layout_rows", F.lit(0)).cast("long").alias("bad_layout_rows"))
 
 
-def list_fare_lookup(room_class_id, fares: dict[str, int] = LIST_FARES):
-    """List fare of a class as a column, from a literal map (no join)."""
-    m = F.create_map(*[F.lit(x) for kv in fares.items() for x in kv])
-    return F.try_element_at(m, room_class_id).cast("long")
+def class_fares(fares: DataFrame, stg_room_class_masters: DataFrame) -> DataFrame:
+    """Fare of each cabin class in the fare list or in the class master; NULL where the list lacks it."""
+    listed = fares.select(trim_key("room_class_id").alias("room_class_id"), "fare", "is_unit_rate")
+    known = stg_room_class_masters.select("room_class_id").distinct().withColumn("known", F.lit(True))
+    return listed.join(known, "room_class_id", "full_outer").select(
+        "room_class_id", "fare", "is_unit_rate", F.coalesce("known", F.lit(False)).alias("in_class_master"))
 
 
-def fare_audit(stg_reservation_details: DataFrame,
-               fares: dict[str, int] = LIST_FARES) -> DataFrame:
-    """Charged fares against the list fare, per cabin class."""
-    t = stg_reservation_details.select(
-        "room_class_id", "applied_fare",
-        F.when(F.col("room_class_id").isNotNull(),
-               list_fare_lookup(F.coalesce(F.col("room_class_id"), F.lit("")), fares))
-        .alias("list_fare"))
+def fare_audit(stg_reservation_details: DataFrame, fares: DataFrame) -> DataFrame:
+    """Charged fares against the list fare, per cabin class; ``fares`` has one row for each class."""
+    t = stg_reservation_details.select("room_class_id", "applied_fare").join(
+        fares.select("room_class_id", F.col("fare").alias("list_fare")), "room_class_id", "left")
     fare, lst = F.col("applied_fare"), F.col("list_fare")
     return t.groupBy("room_class_id").agg(
         F.first("list_fare", ignorenulls=True).alias("list_fare"),

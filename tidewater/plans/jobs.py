@@ -1,26 +1,27 @@
 """Ready-to-run jobs: each takes a session and the folder of raw extracts.
 
-Every job reads the raw tables under ``raw_dir`` (one Parquet table per
-extract, named after it) and returns its result as a DataFrame. Jobs whose
-output is a published table write it below ``output_dir`` (by default a
-``tidewater-warehouse`` folder inside the cluster's shared checkpoint
-folder) and return the table as published.
+Every job reads the raw tables under ``raw_dir`` (one Parquet table per extract, named after
+it) and returns its result as a DataFrame. Reports read the joined tables and marts as
+published in ``environment``; whatever isn't published yet from the present raw files is
+published first. By default each raw folder has schemas of its own in the catalogue.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import is_identified, month_start, trim_key
+from tidewater.functions.columns import is_identified, one_row_per_key, trim_key
 from tidewater.operators import graph, intermediate, quality, staging
-from tidewater.plans import analyses, kpis, marts, models, refresh
-from tidewater.plans.warehouse import DEFAULT_BUILD_TIME, FerryWarehouse
+from tidewater.plans import analyses, decisions, kpis, marts, models, refresh
+from tidewater.plans.warehouse import FerryWarehouse
+from tidewater.schemas import MODEL_TABLES
 from tidewater.session import scratch_path
-from tidewater.sources.publish import publish_table
-from tidewater.sources.raw import RawTables, ingest_all, read_raw_table
+from tidewater.sources.publish import MonthlyTable, publish_table
+from tidewater.sources.raw import Environment, RawTables, fare_type, ingest_all, read_raw_table
 from tidewater.streaming import tickets as tickets_stream
 
 AS_OF_DATE = dt.date(2026, 1, 1)
@@ -29,29 +30,13 @@ AUTUMN = (dt.date(2024, 9, 1), dt.date(2024, 11, 30))
 FORECAST_CUT = dt.date(2025, 7, 1)
 
 
-def warehouse_root(spark: SparkSession, output_dir: str | None = None,
-                   raw_dir: str | None = None) -> str:
-    """Where published tables go: ``output_dir``, or a folder of the shared
-    folder named after the raw location, so that builds over different raw
-    tables never share (or resume from) each other's tables."""
-    if output_dir:
-        return output_dir
-    if raw_dir is None:
-        return scratch_path(spark, "tidewater-warehouse")
-    import hashlib
-    import re
-    tag = re.sub(r"[^A-Za-z0-9_.-]", "_", raw_dir.rstrip("/").split("/")[-1])
-    digest = hashlib.sha1(raw_dir.encode("utf-8")).hexdigest()[:10]
-    return scratch_path(spark, "tidewater-warehouse", f"{tag}-{digest}")
+def own_environment(raw_dir: str) -> Environment:
+    """Schemas for the models over one raw folder."""
+    return Environment("prd", f"ferry_{hashlib.sha1(raw_dir.rstrip('/').encode()).hexdigest()[:10]}")
 
 
-def build_id(as_of: dt.datetime) -> str:
-    """Build identifier derived from the build time."""
-    return as_of.strftime("%Y%m%dT%H%M%S")
-
-
-def _wh(spark, raw_dir) -> FerryWarehouse:
-    return FerryWarehouse(spark, raw_dir, as_of=DEFAULT_BUILD_TIME)
+def _wh(spark, raw_dir, environment=None) -> FerryWarehouse:
+    return FerryWarehouse(spark, raw_dir, environment=environment or own_environment(raw_dir))
 
 
 # Staging models.
@@ -106,88 +91,85 @@ def stg_timezone_adjust(spark: SparkSession, raw_dir: str) -> DataFrame:
                                        ["departure_time", "arrival_time"], "UTC", "Asia/Tokyo")
 
 
-# Joined tables, written in full on each build.
-def _published(spark, raw_dir, df, name, output_dir=None, **kw) -> DataFrame:
-    return publish_table(df, warehouse_root(spark, output_dir, raw_dir), name,
-                         build_id(DEFAULT_BUILD_TIME), **kw)
-
-
 # Builds.
-def warehouse_refresh(spark: SparkSession, raw_dir: str, output_dir: str | None = None
-                      ) -> DataFrame:
+def warehouse_refresh(spark: SparkSession, raw_dir: str, environment: Environment | None = None) -> DataFrame:
     """Nightly full build; one status row per model."""
-    return refresh.warehouse_refresh(spark, raw_dir, warehouse_root(spark, output_dir, raw_dir),
-                                     DEFAULT_BUILD_TIME, resume=False)
+    return refresh.warehouse_refresh(spark, raw_dir, environment or own_environment(raw_dir))
 
 
-def staging_refresh(spark: SparkSession, raw_dir: str, output_dir: str | None = None
-                    ) -> DataFrame:
+def staging_refresh(spark: SparkSession, raw_dir: str, environment: Environment | None = None) -> DataFrame:
     """Staging layer only; one status row per staging model."""
-    return refresh.staging_refresh(spark, raw_dir, warehouse_root(spark, output_dir, raw_dir),
-                                   DEFAULT_BUILD_TIME)
+    return refresh.staging_refresh(spark, raw_dir, environment or own_environment(raw_dir))
 
 
-def sales_domain_refresh(spark: SparkSession, raw_dir: str, output_dir: str | None = None
-                         ) -> DataFrame:
+def sales_domain_refresh(spark: SparkSession, raw_dir: str, environment: Environment | None = None) -> DataFrame:
     """Sales domain only, reading the last published per-sailing table."""
-    return refresh.sales_domain_refresh(spark, raw_dir,
-                                        warehouse_root(spark, output_dir, raw_dir),
-                                        DEFAULT_BUILD_TIME)
+    return refresh.sales_domain_refresh(spark, raw_dir, environment or own_environment(raw_dir))
+
+
+def refresh_restart(spark: SparkSession, raw_dir: str, environment: Environment | None = None) -> DataFrame:
+    """Rerun the full build, keeping what an interrupted run published from the same raw files."""
+    return refresh.warehouse_refresh(spark, raw_dir, environment or own_environment(raw_dir), resume=True)
 
 
-def refresh_restart(spark: SparkSession, raw_dir: str, output_dir: str | None = None
-                    ) -> DataFrame:
-    """Rerun the full build, keeping what an interrupted run of it already committed."""
-    return refresh.warehouse_refresh(spark, raw_dir, warehouse_root(spark, output_dir, raw_dir),
-                                     DEFAULT_BUILD_TIME, resume=True)
+def reporting_refresh(spark: SparkSession, raw_dir: str, environment: Environment | None = None) -> DataFrame:
+    """Publish the three marts once, then write all KPI reports from them."""
+    return refresh.reporting_refresh(spark, raw_dir, environment or own_environment(raw_dir))
 
 
-def raw_ingest(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the twelve extracts under ``raw_dir`` into the raw layer; rows written per table."""
-    target = warehouse_root(spark, output_dir, raw_dir) + "/raw"
-    return ingest_all(spark, raw_dir, target)
+def environment_publish(spark: SparkSession, raw_dir: str, environment: Environment = Environment("stg", "ferry"),
+                        as_of: dt.datetime = dt.datetime(2026, 1, 15, 18, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Load the extracts into an environment and publish every model there; one row per relation."""
+    return refresh.environment_publish(spark, raw_dir, environment, as_of)
 
 
-def raw_table_read(spark: SparkSession, env: str = "dev", table: str = "reservation_details",
-                   root: str | None = None) -> DataFrame:
-    """One raw table of an environment, from that environment's raw namespace."""
-    return read_raw_table(spark, env, table, root)
+def raw_ingest(spark: SparkSession, raw_dir: str, env: str = "dev") -> DataFrame:
+    """Load the twelve extracts into an environment's raw schema; rows written per table."""
+    return ingest_all(spark, env, raw_dir, MODEL_TABLES)
 
 
-def incremental_ticket_merge(spark: SparkSession, initial: DataFrame, batches,
-                             output_dir: str) -> DataFrame:
-    """Merge ticket batches into the ticket sales fact, one atomic publish per batch.
+def raw_table_read(spark: SparkSession, env: str = "dev", table: str = "reservation_details") -> DataFrame:
+    """One raw table of an environment, as last loaded."""
+    return read_raw_table(spark, env, table)
 
-    ``initial`` is the fact as first built and ``batches`` the incoming fact
-    rows, in arrival order. Each merged version is written and read back, so
-    the lineage stays one batch deep.
+
+def seed_fare_type(spark: SparkSession, raw_dir: str, environment: Environment | None = None) -> DataFrame:
+    """Publish the fare list, and show which cabin classes have a fare."""
+    environment = environment or own_environment(raw_dir)
+    fares = publish_table(fare_type(spark), environment.model("fare_type"))
+    return quality.class_fares(fares, _wh(spark, raw_dir).stg_room_class_masters)
+
+
+def incremental_ticket_merge(spark: SparkSession, initial: DataFrame, batches, relation: str) -> DataFrame:
+    """Merge ticket batches into the ticket sales fact, published as ``relation``.
+
+    ``initial`` is the fact as first built and ``batches`` the incoming fact rows, in arrival
+    order. A batch rewrites only the departure months whose tickets it adds, changes or moves.
     """
     keys = ["reservation_id", "detail_id"]
-    current = publish_table(refresh.one_row_per_key(initial, keys), output_dir,
-                            "fct_ticket_sales_incremental", "initial")
-    for i, batch in enumerate(batches):
-        merged = refresh.merge_by_key(current, batch, keys)
-        current = publish_table(merged, output_dir, "fct_ticket_sales_incremental",
-                                f"batch{i:05d}")
-    return current
+    fact = MonthlyTable(one_row_per_key(initial, keys), relation, "departure_date")
+    for batch in batches:
+        fact.merge(one_row_per_key(batch, keys), keys)
+    return fact.read()
 
 
-def int_vessel_schedules(spark: SparkSession, raw_dir: str, output_dir: str | None = None
-                         ) -> DataFrame:
-    return _published(spark, raw_dir, _wh(spark, raw_dir).int_vessel_schedules,
-                      "int_vessel_schedules", output_dir)
+# Joined tables and marts, written anew by each run.
+def _rebuilt(spark, raw_dir, name, columns, environment=None) -> DataFrame:
+    wh = _wh(spark, raw_dir, environment)
+    return wh.publish(name, wh.derive(name)).select(*columns)
+
+
+def int_vessel_schedules(spark: SparkSession, raw_dir: str, environment: Environment | None = None) -> DataFrame:
+    return _rebuilt(spark, raw_dir, "int_vessel_schedules", intermediate.VESSEL_SCHEDULE_COLUMNS, environment)
 
 
-def int_reservation_combined(spark: SparkSession, raw_dir: str, output_dir: str | None = None
-                             ) -> DataFrame:
-    return _published(spark, raw_dir, _wh(spark, raw_dir).int_reservation_combined,
-                      "int_reservation_combined", output_dir)
+def int_reservation_combined(spark: SparkSession, raw_dir: str, environment: Environment | None = None) -> DataFrame:
+    return _rebuilt(spark, raw_dir, "int_reservation_combined", intermediate.RESERVATION_COMBINED_COLUMNS, environment)
 
 
-def int_daily_inventory_metrics(spark: SparkSession, raw_dir: str,
-                                output_dir: str | None = None) -> DataFrame:
-    return _published(spark, raw_dir, _wh(spark, raw_dir).int_daily_inventory_metrics,
-                      "int_daily_inventory_metrics", output_dir)
+def int_daily_inventory_metrics(spark: SparkSession, raw_dir: str, environment: Environment | None = None
+                                ) -> DataFrame:
+    return _rebuilt(spark, raw_dir, "int_daily_inventory_metrics", ["*"], environment)
 
 
 def date_diff_units(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -208,7 +190,7 @@ def referential_integrity_report(spark: SparkSession, raw_dir: str) -> DataFrame
 
 
 def quarantine_invalid_tickets(spark: SparkSession, raw_dir: str,
-                               output_dir: str | None = None) -> DataFrame:
+                               environment: Environment | None = None) -> DataFrame:
     """Screen raw tickets; publish the clean and quarantined rows; return the quarantine.
 
     The screened rows are written once, as one table split into an
@@ -219,8 +201,8 @@ def quarantine_invalid_tickets(spark: SparkSession, raw_dir: str,
     screened = quality.screen_tickets(raw["reservation_details"], raw["reservations"],
                                       raw["schedules"], raw["room_class_masters"])
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    table = _published(spark, raw_dir, screened.withColumn("outcome", outcome), "ticket_screening",
-                       output_dir, partition_by=["outcome"])
+    table = publish_table(screened.withColumn("outcome", outcome),
+                          (environment or own_environment(raw_dir)).model("ticket_screening"), partition_by="outcome")
     return table.where(F.col("outcome") == "quarantine").select(
         "reservation_id", "detail_id", "reason")
 
@@ -240,32 +222,25 @@ def ship_capacity_check(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def fare_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.fare_audit(_wh(spark, raw_dir).stg_reservation_details)
+    """Charged fares against the published fare list."""
+    fares = publish_table(fare_type(spark), own_environment(raw_dir).model("fare_type"))
+    return quality.fare_audit(_wh(spark, raw_dir).stg_reservation_details, fares)
 
 
 # Marts.
-def fct_ticket_sales(spark: SparkSession, raw_dir: str, output_dir: str | None = None
-                     ) -> DataFrame:
-    """Ticket sales fact, published partitioned by departure month."""
-    fact = _wh(spark, raw_dir).fct_ticket_sales
-    table = _published(spark, raw_dir, fact.withColumn("departure_month", month_start("departure_date")),
-                       "fct_ticket_sales", output_dir, partition_by=["departure_month"],
-                       cluster_by=("departure_month", "schedule_id"))
-    return table.select(*marts.TICKET_SALES_COLUMNS)
+def fct_ticket_sales(spark: SparkSession, raw_dir: str, environment: Environment | None = None) -> DataFrame:
+    """Ticket sales fact, published in folders by departure month."""
+    return _rebuilt(spark, raw_dir, "fct_ticket_sales", marts.TICKET_SALES_COLUMNS, environment)
 
 
-def fct_voyage_performance(spark: SparkSession, raw_dir: str, output_dir: str | None = None
-                           ) -> DataFrame:
-    """Voyage fact, published partitioned by departure month."""
-    fact = _wh(spark, raw_dir).fct_voyage_performance
-    table = _published(spark, raw_dir, fact.withColumn("departure_month", month_start("departure_date")),
-                       "fct_voyage_performance", output_dir, partition_by=["departure_month"],
-                       cluster_by=("departure_month", "schedule_id"))
-    return table.select(*marts.VOYAGE_COLUMNS)
+def fct_voyage_performance(spark: SparkSession, raw_dir: str, environment: Environment | None = None) -> DataFrame:
+    """Voyage fact, published in folders by departure month."""
+    return _rebuilt(spark, raw_dir, "fct_voyage_performance", marts.VOYAGE_COLUMNS, environment)
 
 
-def dim_passengers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).dim_passengers
+def dim_passengers(spark: SparkSession, raw_dir: str, environment: Environment | None = None) -> DataFrame:
+    """Passenger dimension, published as a table."""
+    return _rebuilt(spark, raw_dir, "dim_passengers", ["*"], environment)
 
 
 def passenger_master_clean(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -369,6 +344,26 @@ def approx_fare_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analyses.approx_fare_quantiles(_wh(spark, raw_dir).fct_ticket_sales)
 
 
+# Decisions on ships, stock and campaigns.
+def voyage_attendance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return decisions.voyage_attendance(wh.fct_voyage_performance, wh.fct_ticket_sales, wh.raw["ticket_statuses"])
+
+
+def stock_sell_through(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return decisions.stock_sell_through(RawTables(spark, raw_dir)["inventory_snapshots"])
+
+
+def campaign_cost_effectiveness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return decisions.campaign_cost_effectiveness(wh.fct_ticket_sales, wh.raw["campaigns"], wh.raw["coupon_uses"])
+
+
+def ship_rightsizing(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return decisions.ship_rightsizing(wh.fct_voyage_performance, wh.stg_ships)
+
+
 # Streams over the ticket table.
 def _stream_args(spark, raw_dir, output_dir):
     """Stream source, output folder and base path for the ticket table under ``raw_dir``.
@@ -377,7 +372,7 @@ def _stream_args(spark, raw_dir, output_dir):
     table named ``reservation_details.parquet`` (a file or a folder), so it
     is watched through a one-name pattern relative to ``raw_dir``.
     """
-    root = warehouse_root(spark, output_dir, raw_dir) + "/streams"
+    root = output_dir or scratch_path(spark, "tidewater-streams", own_environment(raw_dir).base)
     return f"{raw_dir}/reservation_details.parque[t]", root, raw_dir
 
 
@@ -433,14 +428,11 @@ def co_travel_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # Models.
-def sailing_demand_forecast(spark: SparkSession, raw_dir: str, output_dir: str | None = None
-                            ) -> DataFrame:
+def sailing_demand_forecast(spark: SparkSession, raw_dir: str, environment: Environment | None = None) -> DataFrame:
     """Predicted bookings of sailings from the forecast cut on; published as a table."""
-    wh = _wh(spark, raw_dir)
-    pred = models.sailing_demand_forecast(wh.fct_voyage_performance, wh.stg_schedules,
-                                          FORECAST_CUT)
-    return _published(spark, raw_dir, pred, "sailing_demand_forecast",
-                      warehouse_root(spark, output_dir, raw_dir))
+    wh = _wh(spark, raw_dir, environment)
+    pred = models.sailing_demand_forecast(wh.fct_voyage_performance, wh.stg_schedules, FORECAST_CUT)
+    return publish_table(pred, wh.environment.model("sailing_demand_forecast"))
 
 
 def repeat_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:

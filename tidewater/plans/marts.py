@@ -32,6 +32,9 @@ VOYAGE_COLUMNS = [
     "booked_passengers", "load_factor_pct", "sell_through_speed",
 ]
 
+# Published facts have this column too, the first day of the month, and a folder for each value.
+MONTH = "departure_month"
+
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
 # Columns, in order, that decide which of several rows of a ticket key the

@@ -50,6 +50,10 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "rfm_segments": ("dim_passengers",),
     "overbooking_report": ("stg_reservation_details", "stg_schedules", "stg_ship_room_classes"),
     "pickup_forecast": ("fct_ticket_sales",),
+    "voyage_attendance": ("fct_ticket_sales", "fct_voyage_performance"),
+    "campaign_cost_effectiveness": ("fct_ticket_sales",),
+    "ship_rightsizing": ("fct_voyage_performance", "stg_ships"),
+    "seed_fare_type": ("stg_room_class_masters",),
     "stream_sailing_bookings": ("stg_reservation_details",),
     "stream_daily_revenue": ("stg_reservation_details", "stg_reservations"),
     "stream_sellout_times": ("stg_reservation_details", "stg_reservations", "stg_inventories"),

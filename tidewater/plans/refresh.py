@@ -1,17 +1,14 @@
-"""Warehouse builds: test the raw tables, then publish staging views and tables.
+"""Builds: test the raw tables, then publish views, tables, marts and reports by name.
 
 A build runs the declared not-null and uniqueness tests first, in one pass
 per raw table (the same pass counts its rows). A model is skipped when a
 test on its source fails, and a joined table when any model it reads was
 skipped; skipped tables keep their previous contents.
 
-Staging models are published as views. The joined tables are written in
-full through :func:`tidewater.sources.publish.publish_table`, which replaces
-a table atomically, so a build stopped partway leaves every table either
-as it was or complete. A build is identified by its build time: rerunning
-the same build reuses the tables that build already committed and writes
-the rest, so a restarted build ends with the same contents as an
-uninterrupted one.
+Staging models are published as views, the others as tables, each replaced as a whole (see
+:mod:`tidewater.sources.publish`). Every table records its build time and the raw files it was
+made from. A restarted build keeps what matches both and writes the rest, so it ends with
+the same contents as an uninterrupted one.
 """
 
 from __future__ import annotations
@@ -19,22 +16,27 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.columns import literal_rows, one_row_per_key
+from tidewater.functions.columns import literal_rows
 from tidewater.operators import quality
+from tidewater.operators.staging import select_list
+from tidewater.plans import kpis
+from tidewater.plans.marts import MONTH
 from tidewater.plans.warehouse import (
     DEFAULT_BUILD_TIME,
+    FACTS,
     JOINED_INPUTS,
     JOINED_MODELS,
     STAGING_MODELS,
     STAGING_SOURCE,
     FerryWarehouse,
 )
-from tidewater.sources.publish import latest_commit, publish_table, publish_view, read_published
-from tidewater.sources.raw import RawTables
+from tidewater.schemas import SOURCE_TABLES
+from tidewater.sources.publish import publish_table, publish_view, published_build
+from tidewater.sources.raw import Environment, RawTables, fare_type, ingest_all
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
@@ -44,10 +46,16 @@ STATUS_SCHEMA = T.StructType([
 
 SALES_STAGING = ("stg_reservations", "stg_reservation_details", "stg_inventories")
 
-
-def build_id(as_of: dt.datetime) -> str:
-    """Identifier of a build, derived from its build time."""
-    return as_of.strftime("%Y%m%dT%H%M%S")
+# The KPI reports and the mart that each is computed from.
+REPORTS = {
+    "kpi_load_factor": "fct_voyage_performance",
+    "kpi_lead_time": "fct_ticket_sales",
+    "kpi_arpu": "fct_ticket_sales",
+    "kpi_repeat_rate": "dim_passengers",
+    "kpi_demographic_share": "dim_passengers",
+    "kpi_member_ratio": "fct_ticket_sales",
+    "kpi_load_by_slot": "fct_voyage_performance",
+}
 
 
 def test_sources(raw: RawTables, tables) -> tuple[set[str], dict[str, int]]:
@@ -76,88 +84,115 @@ def test_sources(raw: RawTables, tables) -> tuple[set[str], dict[str, int]]:
     return failed, rows
 
 
-def _status_frame(spark: SparkSession, statuses: list[tuple]) -> DataFrame:
-    return literal_rows(spark, statuses, STATUS_SCHEMA)
-
-
-def _publish_joined(wh: FerryWarehouse, name: str, root: str, bid: str, resume: bool) -> int:
-    if resume:
-        commit = latest_commit(wh.spark, root, name)
-        if commit is not None and commit["build_id"] == bid:
-            return int(commit["rows"])
-    table = publish_table(wh.model(name), root, name, bid)
-    commit = latest_commit(wh.spark, root, name)
-    return int(commit["rows"]) if commit is not None else table.count()
-
-
-def run_build(spark: SparkSession, raw_dir: str, root: str, models: list[str],
-              as_of: dt.datetime = DEFAULT_BUILD_TIME, resume: bool = True,
+def run_build(spark: SparkSession, raw_dir: str, environment: Environment, models: list[str],
+              as_of: dt.datetime = DEFAULT_BUILD_TIME, resume: bool = False,
               overrides: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Test sources, then publish ``models`` in dependency order; one status row each."""
+    """Test sources, then publish ``models`` in dependency order; one status row each.
+
+    With ``resume``, tables that were published from the same raw files and build time stay.
+    """
     raw = RawTables(spark, raw_dir)
-    wh = FerryWarehouse(spark, raw, as_of=as_of, overrides=overrides)
-    sources = sorted({STAGING_SOURCE[m] for m in models if m in STAGING_SOURCE})
-    failed, rows = test_sources(raw, sources)
-    bid = build_id(as_of)
+    wh = FerryWarehouse(spark, raw, as_of=as_of, overrides=overrides, environment=environment)
+    failed, rows = test_sources(raw, sorted({STAGING_SOURCE[m] for m in models if m in STAGING_SOURCE}))
     skipped: set[str] = set()
     statuses = []
     for m in models:
-        if m in STAGING_SOURCE:
-            if STAGING_SOURCE[m] in failed:
-                skipped.add(m)
-                statuses.append((m, "skipped", None))
-            else:
-                publish_view(wh.model(m), m)
-                statuses.append((m, "success", rows[STAGING_SOURCE[m]]))
-    for m in models:
-        if m in JOINED_INPUTS:
-            if any(dep in skipped for dep in JOINED_INPUTS[m]):
-                skipped.add(m)
-                statuses.append((m, "skipped", None))
-            else:
-                n = _publish_joined(wh, m, root, bid, resume)
-                if m == "int_vessel_schedules":
-                    wh.overrides[m] = read_published(spark, root, m)
-                statuses.append((m, "success", n))
-    return _status_frame(spark, statuses)
-
-
-def warehouse_refresh(spark: SparkSession, raw_dir: str, root: str,
-                      as_of: dt.datetime = DEFAULT_BUILD_TIME, resume: bool = True) -> DataFrame:
+        source = STAGING_SOURCE.get(m)
+        if source in failed or any(dep in skipped for dep in JOINED_INPUTS.get(m, ())):
+            skipped.add(m)
+            statuses.append((m, "skipped", None))
+        elif source:
+            path = raw.template.format(root=raw.root, table=source)
+            publish_view(spark, environment.model(m), f"SELECT {', '.join(select_list(m))} FROM parquet.`{path}`")
+            statuses.append((m, "success", rows[source]))
+        else:
+            if m == "int_reservation_combined":
+                wh.overrides["ticket_sailings"] = wh.publish("ticket_sailings", wh.derive("ticket_sailings"))
+            if not (resume and published_build(spark, environment.model(m)) == wh.build):
+                wh.overrides[m] = wh.publish(m, wh.derive(m))
+            statuses.append((m, "success", spark.table(environment.model(m)).count()))
+    return literal_rows(spark, statuses, STATUS_SCHEMA)
+
+
+def warehouse_refresh(spark: SparkSession, raw_dir: str, environment: Environment,
+                      as_of: dt.datetime = DEFAULT_BUILD_TIME, resume: bool = False) -> DataFrame:
     """Full build: ten staging views and the three joined tables."""
-    return run_build(spark, raw_dir, root, [*STAGING_MODELS, *JOINED_MODELS], as_of, resume)
+    return run_build(spark, raw_dir, environment, [*STAGING_MODELS, *JOINED_MODELS], as_of, resume)
 
 
-def staging_refresh(spark: SparkSession, raw_dir: str, root: str,
+def staging_refresh(spark: SparkSession, raw_dir: str, environment: Environment,
                     as_of: dt.datetime = DEFAULT_BUILD_TIME) -> DataFrame:
     """Staging layer only: the ten views, after testing their sources."""
-    return run_build(spark, raw_dir, root, list(STAGING_MODELS), as_of)
+    return run_build(spark, raw_dir, environment, list(STAGING_MODELS), as_of)
 
 
-def sales_domain_refresh(spark: SparkSession, raw_dir: str, root: str,
+def sales_domain_refresh(spark: SparkSession, raw_dir: str, environment: Environment,
                          as_of: dt.datetime = DEFAULT_BUILD_TIME) -> DataFrame:
     """Sales domain: three staging views and the per-ticket table.
 
-    The per-sailing table is read as last published; when it has never been
-    published, it is derived from the same raw tables without publishing it.
+    The per-sailing table is read as last published; if it never was, it is published first.
     """
+    name = "int_vessel_schedules"
+    published = published_build(spark, environment.model(name)) is not None
+    return run_build(spark, raw_dir, environment, [*SALES_STAGING, "int_reservation_combined"], as_of,
+                     overrides={name: spark.table(environment.model(name))} if published else None)
+
+
+RELATION_SCHEMA = T.StructType([
+    T.StructField("schema_name", T.StringType()),
+    T.StructField("relation_name", T.StringType()),
+    T.StructField("relation_type", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("updated_at", T.TimestampType()),
+])
+
+
+def environment_publish(spark: SparkSession, raw_dir: str, environment: Environment, as_of: dt.datetime) -> DataFrame:
+    """Load the extracts into an environment, and publish all models from there.
+
+    Raw tables hold the extracts unchanged. Staging models become views over them, so they
+    follow the next load too; the joined tables and the fare list become tables. Nothing is
+    skipped, whatever the tests say. Returns one row for each relation.
+    """
+    ingest_all(spark, environment.env, raw_dir, SOURCE_TABLES)
+    relations = [(environment.raw(t), "table", None) for t in SOURCE_TABLES]
+    publish_table(fare_type(spark), environment.model("fare_type"))
+    relations.append((environment.model("fare_type"), "table", None))
     overrides = {}
-    if latest_commit(spark, root, "int_vessel_schedules") is not None:
-        overrides["int_vessel_schedules"] = read_published(spark, root, "int_vessel_schedules")
-    return run_build(spark, raw_dir, root, [*SALES_STAGING, "int_reservation_combined"],
-                     as_of, resume=False, overrides=overrides)
+    for m in STAGING_MODELS:
+        overrides[m] = publish_view(spark, environment.model(m), f"SELECT {', '.join(select_list(m))} "
+                                    f"FROM {environment.raw(STAGING_SOURCE[m])}")
+        relations.append((environment.model(m), "view", None))
+    wh = FerryWarehouse(spark, raw_dir, as_of=as_of, overrides=overrides, environment=environment)
+    for m in JOINED_MODELS:
+        wh.overrides[m] = wh.publish(m, wh.derive(m))
+        relations.append((environment.model(m), "table", as_of))
+    return literal_rows(spark, [(*name.split("."), kind, spark.table(name).count(), stamp)
+                                for name, kind, stamp in relations], RELATION_SCHEMA)
+
+
+MART_SCHEMA = T.StructType([
+    T.StructField("relation_name", T.StringType()),
+    T.StructField("relation_type", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("departure_months", T.LongType()),
+])
 
 
-def merge_by_key(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert ``batch`` into ``target`` by ``keys``: new keys are inserted and
-    existing keys replaced by the batch's row (one per key, chosen
-    deterministically). Merging the same batch twice changes nothing.
+def reporting_refresh(spark: SparkSession, raw_dir: str, environment: Environment,
+                      as_of: dt.datetime = DEFAULT_BUILD_TIME) -> DataFrame:
+    """Publish the three marts, then write all KPI reports from them; one row for each relation.
 
-    NULL keys equal each other. Spark broadcasts the batch's keys if they are small, so the
-    target is then filtered in place instead of shuffled.
+    Each mart is derived once, and no report reads a raw table, so marts and reports agree.
+    ``departure_months`` counts the months that a fact has folders for.
     """
-    incoming = one_row_per_key(batch, keys)
-    old, new = target.alias("old"), incoming.select(*keys).alias("new")
-    same = reduce(Column.__and__, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys])
-    kept = old.join(new, same, "left_anti")
-    return kept.unionByName(incoming.select(*target.columns))
+    wh = FerryWarehouse(spark, raw_dir, as_of=as_of, environment=environment)
+    relations = []
+    for m in (*FACTS, "dim_passengers"):
+        mart = wh.overrides[m] = wh.publish(m, wh.derive(m))
+        months = mart.agg(F.count_distinct(MONTH)).first()[0] if m in FACTS else None
+        relations.append((m, "mart", mart.count(), months))
+    for report, mart in REPORTS.items():
+        table = publish_table(getattr(kpis, report)(wh.model(mart)), environment.model(report), wh.build)
+        relations.append((report, "report", table.count(), None))
+    return literal_rows(spark, relations, MART_SCHEMA)

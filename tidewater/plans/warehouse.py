@@ -1,9 +1,10 @@
-"""The warehouse's model graph as lazily built DataFrames.
+"""The warehouse's model graph.
 
-``FerryWarehouse`` wires raw tables to staging models, the three joined
-tables and the marts. Each model is a DataFrame built once per instance; no
-work runs until an action, so a KPI that reads two columns of the ticket
-fact prunes every scan below it to the columns it needs.
+``FerryWarehouse`` wires raw tables to staging models, the three joined tables and the
+marts. Given an environment, it publishes the joined tables and marts there the first time
+they are asked for, and everything that reads them afterwards, in any session, gets the
+published rows. They are built anew once the raw files have changed. Without an
+environment, all models are lazy DataFrames over the raw tables.
 """
 
 from __future__ import annotations
@@ -13,9 +14,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.functions.columns import month_start
 from tidewater.operators import intermediate, staging
 from tidewater.plans import marts
-from tidewater.sources.raw import RawTables
+from tidewater.plans.marts import MONTH
+from tidewater.sources.publish import publish_table, published_build
+from tidewater.sources.raw import Environment, RawTables, source_state
 
 # Build time stamped on every row of the joined tables when none is given.
 DEFAULT_BUILD_TIME = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -40,16 +44,45 @@ JOINED_INPUTS = {
 }
 
 
+# Facts are stored in folders by departure month, sorted by sailing.
+FACTS = ("fct_ticket_sales", "fct_voyage_performance")
+
+
 class FerryWarehouse:
     """All models over one set of raw tables and one build time."""
 
     def __init__(self, spark: SparkSession, raw: RawTables | str,
                  as_of: dt.datetime = DEFAULT_BUILD_TIME,
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None, environment: Environment | None = None):
         self.spark = spark
         self.raw = raw if isinstance(raw, RawTables) else RawTables(spark, raw)
         self.as_of = as_of
         self.overrides = dict(overrides or {})
+        self.environment = environment
+
+    @cached_property
+    def build(self) -> str:
+        """What published tables are made from: the build time and the raw files as they are now."""
+        return f"{self.as_of.isoformat()} {source_state(self.spark, self.raw.root, template=self.raw.template)}"
+
+    def publish(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace a published model."""
+        relation = self.environment.model(name)
+        if name not in FACTS:
+            return publish_table(df, relation, self.build)
+        return publish_table(df.withColumn(MONTH, month_start("departure_date")), relation, self.build, MONTH,
+                             "schedule_id")
+
+    def _stored(self, name: str) -> DataFrame:
+        """A model as published from the present raw files, which it is now if it wasn't yet."""
+        if name in self.overrides:
+            return self.overrides[name]
+        if self.environment is None:
+            return self.derive(name)
+        relation = self.environment.model(name)
+        if published_build(self.spark, relation) == self.build:
+            return self.spark.table(relation)
+        return self.publish(name, self.derive(name))
 
     def model(self, name: str) -> DataFrame:
         """A model by name."""
@@ -111,48 +144,64 @@ class FerryWarehouse:
             self.stg_schedules, self.stg_sections, self.stg_ports, self.stg_ships,
             as_of=self.as_of, keep_keys=True)
 
-    @cached_property
-    def int_vessel_schedules(self) -> DataFrame:
-        return self._or("int_vessel_schedules", lambda: self.vessel_schedules_with_keys.select(
-            *intermediate.VESSEL_SCHEDULE_COLUMNS))
-
     @cached_property
     def reservation_combined_with_route(self) -> DataFrame:
         """The per-ticket table plus the sailing's route ID."""
         return intermediate.int_reservation_combined(
-            self.stg_reservations, self.stg_reservation_details, self.stg_schedules,
-            self.int_vessel_schedules, self.stg_room_class_masters,
-            as_of=self.as_of, keep_route=True)
+            self.stg_reservations, self.stg_reservation_details, self.ticket_sailings,
+            self.stg_room_class_masters, as_of=self.as_of, keep_route=True)
+
+    def derive(self, name: str) -> DataFrame:
+        """A joined table or mart made from the models it reads, whatever is published of itself."""
+        match name:
+            case "int_vessel_schedules":
+                return self.vessel_schedules_with_keys.select(*intermediate.VESSEL_SCHEDULE_COLUMNS)
+            case "ticket_sailings":
+                return intermediate.ticket_sailings(self.stg_schedules, self.int_vessel_schedules)
+            case "int_reservation_combined":
+                return self.reservation_combined_with_route.select(*intermediate.RESERVATION_COMBINED_COLUMNS)
+            case "int_daily_inventory_metrics":
+                return intermediate.int_daily_inventory_metrics(self.stg_inventories, as_of=self.as_of)
+            case "fct_ticket_sales":
+                return marts.fct_ticket_sales(self.reservation_combined_with_route, self.stg_routes)
+            case "fct_voyage_performance":
+                return marts.fct_voyage_performance(
+                    self.vessel_schedules_with_keys, self.fct_ticket_sales, self.stg_ships, self.stg_routes,
+                    self.raw["holidays"])
+            case "dim_passengers":
+                return marts.dim_passengers(self.fct_ticket_sales, self.raw["passengers"])
+        raise KeyError(name)
+
+    @cached_property
+    def int_vessel_schedules(self) -> DataFrame:
+        return self._stored("int_vessel_schedules")
+
+    @cached_property
+    def ticket_sailings(self) -> DataFrame:
+        """What the ticket tables take from each sailing."""
+        return self._stored("ticket_sailings")
 
     @cached_property
     def int_reservation_combined(self) -> DataFrame:
-        return self._or("int_reservation_combined", lambda: self.reservation_combined_with_route
-                        .select(*intermediate.RESERVATION_COMBINED_COLUMNS))
+        return self._stored("int_reservation_combined")
 
     @cached_property
     def int_daily_inventory_metrics(self) -> DataFrame:
-        return self._or("int_daily_inventory_metrics",
-                        lambda: intermediate.int_daily_inventory_metrics(
-                            self.stg_inventories, as_of=self.as_of))
+        return self._stored("int_daily_inventory_metrics")
 
     # Marts.
     @cached_property
     def fct_ticket_sales(self) -> DataFrame:
-        return self._or("fct_ticket_sales", lambda: marts.fct_ticket_sales(
-            self.reservation_combined_with_route, self.stg_routes))
+        return self._stored("fct_ticket_sales")
 
     @cached_property
     def fct_voyage_performance(self) -> DataFrame:
-        return self._or("fct_voyage_performance", lambda: marts.fct_voyage_performance(
-            self.vessel_schedules_with_keys, self.fct_ticket_sales, self.stg_ships,
-            self.stg_routes, self.raw["holidays"]))
+        return self._stored("fct_voyage_performance")
 
     @cached_property
-    def passenger_master_clean(self) -> DataFrame:
-        return self._or("passenger_master_clean",
-                        lambda: marts.passenger_master_clean(self.raw["passengers"]))
+    def dim_passengers(self) -> DataFrame:
+        return self._stored("dim_passengers")
 
     @cached_property
-    def dim_passengers(self) -> DataFrame:
-        return self._or("dim_passengers", lambda: marts.dim_passengers(
-            self.fct_ticket_sales, self.raw["passengers"]))
+    def passenger_master_clean(self) -> DataFrame:
+        return marts.passenger_master_clean(self.raw["passengers"])

@@ -51,6 +51,15 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "passengers": _schema(
         ("passenger_id", S), ("gender", S), ("residence", S), ("birth_date", D)),
     "holidays": _schema(("holiday_date", D), ("holiday_name", S)),
+    "campaigns": _schema(
+        ("campaign_id", S), ("campaign_name", S), ("route_id", S), ("start_date", D),
+        ("end_date", D), ("campaign_cost", L)),
+    "coupon_uses": _schema(("reservation_id", S), ("campaign_id", S), ("discount_amount", L)),
+    "ticket_statuses": _schema(
+        ("reservation_id", S), ("detail_id", S), ("status", S), ("status_time", NTZ)),
+    "inventory_snapshots": _schema(
+        ("snapshot_date", D), ("schedule_id", S), ("room_class_id", S), ("room_count", L),
+        ("remaining_room_cnt", L), ("num_of_people", L), ("remaining_num_of_people", L)),
 }
 
 # The ten operational tables the warehouse stages (the member master and the
@@ -60,6 +69,9 @@ SOURCE_TABLES = (
     "sections", "schedules", "reservations", "reservation_details", "inventories",
 )
 
+# All tables that the joined tables and marts are made from.
+MODEL_TABLES = (*SOURCE_TABLES, "passengers", "holidays")
+
 FARE_TYPE_SCHEMA = _schema(
     ("room_class_id", S), ("room_class_name", S), ("fare", L),
     ("is_unit_rate", B), ("description", S))

@@ -1,91 +1,114 @@
-"""Publishing results: views, and tables that are replaced atomically.
-
-Plain Parquet has no atomic overwrite: ``mode("overwrite")`` deletes the old
-files before the new ones exist, so a reader (or a crash) can meet a
-half-written table. Here every build writes into a fresh folder, and only
-once that write has committed is a one-line entry appended to the table's
-commit log. Readers open the folder of the newest entry, so they see either
-the previous contents or the complete new ones, never a mix. Rerunning a
-build writes another folder with the same contents and commits it.
-
-Old build folders are not removed by this module; keep or expire them with
-the storage's own retention rules.
+"""Publishing results in Spark's catalogue, where other sessions find them by name.
+
+A table is published as a view over the newest build. Each build is a table of its own in
+a schema beside, and ``CREATE OR REPLACE VIEW`` switches readers to it once it is complete.
+They see the old contents or the new ones, and a run that stops halfway changes nothing.
+Builds that no view needs any more are left to the warehouse's own clean-up.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
+from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidewater.functions.columns import literal_rows
+BUILDS = "_builds"
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("build_id", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("committed_at", T.StringType()),
-    T.StructField("rows", T.LongType()),
-])
 
+def _schema(spark: SparkSession, relation: str) -> None:
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {relation.rsplit('.', 1)[0]}")
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose ``df`` under ``name`` without storing it."""
-    df.createOrReplaceTempView(name)
-    return df
 
+def publish_view(spark: SparkSession, relation: str, select: str, build: str = "") -> DataFrame:
+    """Publish a query under ``schema.name`` without storing its rows."""
+    _schema(spark, relation)
+    spark.sql(f"CREATE OR REPLACE VIEW {relation} TBLPROPERTIES ('build' = '{build}') AS {select}")
+    return spark.table(relation)
 
-def _commit_log(root: str, name: str) -> str:
-    return f"{root}/{name}/_commits"
 
+def new_build(df: DataFrame, relation: str, partition_by: str | None = None, order_by: str | None = None) -> str:
+    """Store ``df`` as a new build of ``schema.name`` and return the build's name.
 
-def latest_commit(spark: SparkSession, root: str, name: str):
-    """The newest commit entry of a published table, or None if never published."""
-    try:
-        log = spark.read.schema(COMMIT_SCHEMA).json(_commit_log(root, name))
-    except AnalysisException:
-        return None
-    rows = log.orderBy(F.desc("committed_at"), F.desc("path")).limit(1).collect()
-    return rows[0] if rows else None
-
-
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the current contents of a published table."""
-    commit = latest_commit(spark, root, name)
-    if commit is None:
-        raise FileNotFoundError(f"table {name} has never been published under {root}")
-    return spark.read.parquet(commit["path"])
-
-
-def publish_table(df: DataFrame, root: str, name: str, build_id: str,
-                  partition_by: list[str] | None = None,
-                  cluster_by: tuple[str, str] | None = None) -> DataFrame:
-    """Replace table ``name`` under ``root`` with ``df``, atomically for readers.
-
-    ``partition_by`` lays the table out in Hive-style folders (for example by
-    departure month) so that readers filtering on them prune whole folders.
-    ``cluster_by`` = (folder column, sort column) first brings the rows of a
-    folder together, instead of every task writing a small file into every
-    folder. Spark then splits large folders over several tasks and merges small
-    ones by their measured size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``).
-    Returns the published table, read back from storage.
+    With ``partition_by`` each value of that column gets a folder. Its rows are brought
+    together first, and Spark splits or merges the parts by their size, so that files follow
+    the data. Inside a folder rows are sorted by ``order_by``.
     """
-    spark = df.sparkSession
-    path = f"{root}/{name}/build={build_id}/attempt={uuid.uuid4().hex}"
-    out = df
-    if cluster_by:
-        folder, order = cluster_by
-        out = out.hint("rebalance", folder).sortWithinPartitions(folder, order)
-    writer = out.write.mode("errorifexists")
+    schema, name = relation.rsplit(".", 1)
+    table = f"{schema}{BUILDS}.{name}_{uuid.uuid4().hex[:12]}"
+    _schema(df.sparkSession, table)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    # Counting a Parquet table reads only its footers.
-    rows = spark.read.parquet(path).count()
-    stamp = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-    entry = literal_rows(spark, [(build_id, path, stamp, rows)], COMMIT_SCHEMA)
-    entry.coalesce(1).write.mode("append").json(_commit_log(root, name))
-    return spark.read.parquet(path)
+        df = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *([order_by] if order_by else []))
+    writer = df.write.format("parquet")
+    (writer.partitionBy(partition_by) if partition_by else writer).saveAsTable(table)
+    return table
+
+
+def publish_table(df: DataFrame, relation: str, build: str = "", partition_by: str | None = None,
+                  order_by: str | None = None) -> DataFrame:
+    """Replace the contents of ``schema.name`` by ``df``; ``build`` says what it was made from."""
+    table = new_build(df, relation, partition_by, order_by)
+    return publish_view(df.sparkSession, relation, f"SELECT * FROM {table}", build)
+
+
+def published_build(spark: SparkSession, relation: str) -> str | None:
+    """What the current contents were made from; None if nothing is published there."""
+    if not spark.catalog.tableExists(relation):
+        return None
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {relation}").collect()}
+    return properties.get("build", "")
+
+
+class MonthlyTable:
+    """A published table that is brought up to date by the month.
+
+    Each update stores new folders for the months that it touches, and the view then reads
+    the newest folder of every month. All other months stay as they are.
+    """
+
+    def __init__(self, df: DataFrame, relation: str, month: str):
+        self.spark, self.relation, self.month = df.sparkSession, relation, month
+        self.columns = df.columns
+        self.newest: dict[str, int] = {}
+        self.updates = 0
+        schema, name = relation.rsplit(".", 1)
+        self.table = f"{schema}{BUILDS}.{name}_{uuid.uuid4().hex[:12]}"
+        _schema(self.spark, self.table)
+        self._write(df)
+        months = self.spark.table(self.table).select("_month").distinct().collect()
+        self._switch(r["_month"] for r in months)
+
+    def _write(self, df: DataFrame) -> None:
+        rows = df.selectExpr("*", f"coalesce(date_format({self.month}, 'yyyy-MM'), 'none') AS _month",
+                             f"{self.updates} AS _update").hint("rebalance", "_month")
+        rows.write.format("parquet").mode("append").partitionBy("_month", "_update").saveAsTable(self.table)
+
+    def _switch(self, months: Iterable[str]) -> None:
+        self.newest |= {m: self.updates for m in months}
+        current = ", ".join(f"'{m}', {n}" for m, n in sorted(self.newest.items())) or "'', 0"
+        # Both columns are folder names, so Spark opens the newest folders only.
+        publish_view(self.spark, self.relation, f"SELECT {', '.join(self.columns)}, _month FROM {self.table} "
+                     f"WHERE _update = try_element_at(map({current}), _month)")
+
+    def read(self) -> DataFrame:
+        """The current contents."""
+        return self.spark.table(self.relation).select(*self.columns)
+
+    def merge(self, batch: DataFrame, keys: list[str]) -> list[str]:
+        """Insert new keys and replace the rows of known ones; returns the months rewritten.
+
+        ``batch`` has one row for each key. NULL keys equal each other. A row that moves to
+        another month leaves its old one. Merging a batch again changes nothing.
+        """
+        batch = batch.select(*self.columns)
+        current = self.spark.table(self.relation)
+        same = [current[k].eqNullSafe(batch[k]) for k in keys]
+        left = current.join(batch, same, "left_semi").select("_month")
+        entered = batch.selectExpr(f"coalesce(date_format({self.month}, 'yyyy-MM'), 'none') AS _month")
+        months = sorted(r["_month"] for r in left.union(entered).distinct().collect())
+        if months:
+            kept = current.where(current["_month"].isin(months)).join(batch, same, "left_anti").select(*self.columns)
+            self.updates += 1
+            self._write(kept.unionByName(batch))
+            self._switch(months)
+        return months

@@ -7,12 +7,17 @@ the catalog, in the raw namespace of an environment.
 
 from __future__ import annotations
 
+import csv
+from dataclasses import dataclass
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.columns import literal_rows
-from tidewater.schemas import FARE_TYPE_SCHEMA, RAW_SCHEMAS
+from tidewater.schemas import FARE_TYPE_SCHEMA, MODEL_TABLES, RAW_SCHEMAS
+from tidewater.sources.publish import publish_table
 
 DEFAULT_TEMPLATE = "{root}/{table}.parquet"
 
@@ -36,7 +41,14 @@ MODEL_DOMAINS = {
     "int_vessel_schedules": "int_core",
     "int_reservation_combined": "int_sales",
     "int_daily_inventory_metrics": "int_inventory",
+    "ticket_sailings": "int_core",
+    "fct_ticket_sales": "marts",
+    "fct_voyage_performance": "marts",
+    "dim_passengers": "marts",
 }
+REPORTS_DOMAIN = "reports"
+
+FARE_LIST = Path(__file__).resolve().parent.parent / "data" / "fare_type.csv"
 
 
 class SchemaMismatch(ValueError):
@@ -65,6 +77,35 @@ def output_namespace(base: str, domain: str | None, env: str) -> str:
     return f"{base}_{domain.strip()}{suffix}"
 
 
+@dataclass(frozen=True)
+class Environment:
+    """Where an environment keeps its raw tables and its models in the catalogue.
+
+    ``base`` starts the names of all model schemas, so that separate warehouses can share
+    an environment.
+    """
+
+    env: str
+    base: str
+
+    def raw(self, table: str) -> str:
+        """Full name of a raw table."""
+        return f"{raw_namespace(self.env)}.{table}"
+
+    def model(self, name: str) -> str:
+        """Full name of a model, in the schema of its domain; other names are reports."""
+        return f"{output_namespace(self.base, MODEL_DOMAINS.get(name, REPORTS_DOMAIN), self.env)}.{name}"
+
+
+def source_state(spark: SparkSession, root: str, tables=MODEL_TABLES, template: str = DEFAULT_TEMPLATE) -> str:
+    """Identifies the files of the raw tables by name, size and time of change, without reading them."""
+    paths = [template.format(root=root, table=t) for t in tables]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    n, total = files.agg(F.count("path"), F.sum(digest)).first()
+    return f"{n}:{total}"
+
+
 def conform(df: DataFrame, table: str, strict: bool = False) -> DataFrame:
     """Select the declared columns of ``table`` in order, with declared types.
 
@@ -99,20 +140,9 @@ def read_raw(spark: SparkSession, root: str, table: str,
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
 
 
-def read_raw_table(spark: SparkSession, env: str, table: str,
-                   root: str | None = None) -> DataFrame:
-    """Read a raw table of an environment from its raw namespace.
-
-    Without ``root`` the table is looked up in the catalog as
-    ``<namespace>.<table>``; with ``root`` it is read from
-    ``<root>/<namespace>/<table>``.
-    """
-    ns = raw_namespace(env)
-    if root is None:
-        df = spark.table(f"{ns}.{table}")
-    else:
-        df = spark.read.parquet(f"{root}/{ns}/{table}")
-    return conform(df, table)
+def read_raw_table(spark: SparkSession, env: str, table: str) -> DataFrame:
+    """Read a raw table of an environment, as last loaded."""
+    return conform(spark.table(f"{raw_namespace(env)}.{table}"), table)
 
 
 class RawTables:
@@ -133,9 +163,14 @@ class RawTables:
         return self[table]
 
 
-def read_fare_type(spark: SparkSession, path: str) -> DataFrame:
-    """Load the fare list: a UTF-8 CSV with a header line."""
-    return read_csv(spark, path, FARE_TYPE_SCHEMA)
+def fare_type(spark: SparkSession, path: str | Path = FARE_LIST) -> DataFrame:
+    """The fare list: what each cabin class costs, for a whole room or for one person.
+
+    The list comes with the library as a UTF-8 file with a header, which executors need not see.
+    """
+    with open(path, encoding="utf-8", newline="") as lines:
+        rows = [tuple(None if r[f.name] == "" else r[f.name] for f in FARE_TYPE_SCHEMA) for r in csv.DictReader(lines)]
+    return literal_rows(spark, rows, FARE_TYPE_SCHEMA)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -154,61 +189,39 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
                           enforceSchema=False).select(*schema.fieldNames())
 
 
-def ingest_extract(spark: SparkSession, source_path: str, table: str, target_root: str,
-                   fmt: str = "parquet", load_id: str | None = None) -> int:
-    """Copy one operational extract into the raw layer with declared types.
+def ingest(df: DataFrame, env: str, table: str, strict: bool = True) -> DataFrame:
+    """Load one extract into an environment's raw schema, replacing the previous load.
 
-    A missing or mistyped column raises before anything is written. Rows are
-    copied as they are, repeats and padding included. The load is published
-    as table ``table`` under ``target_root``, atomically replacing the previous
-    load for readers (see :mod:`tidewater.sources.publish`); nothing is
-    deleted. Returns the number of rows written.
+    A missing column raises before anything is written, and so does a mistyped one if
+    ``strict``. Rows are kept as they are, repeats and padding included. Returns the raw table.
     """
-    from tidewater.sources.publish import latest_commit, publish_table
+    return publish_table(conform(df, table, strict), f"{raw_namespace(env)}.{table}")
 
-    schema = RAW_SCHEMAS[table]
-    if fmt == "parquet":
-        src = spark.read.parquet(source_path)
-    elif fmt == "csv":
-        src = read_csv(spark, source_path, schema)
-    else:
-        src = spark.read.format(fmt).load(source_path)
-    df = conform(src, table, strict=True)
-    publish_table(df, target_root, table, load_id or "load")
-    return int(latest_commit(spark, target_root, table)["rows"])
-
-
-def ingest_jdbc(spark: SparkSession, url: str, table: str, target_root: str,
-                properties: dict | None = None, partition_column: str | None = None,
-                lower_bound: int | None = None, upper_bound: int | None = None,
-                num_partitions: int | None = None) -> int:
-    """Copy one table from an operational database into the raw layer.
-
-    With a numeric ``partition_column`` and its bounds, Spark reads the table
-    in ``num_partitions`` parallel range queries.
+
+def ingest_files(spark: SparkSession, env: str, table: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Load an extract from files: Parquet, CSV with a header, or another format that Spark reads."""
+    source = read_csv(spark, path, RAW_SCHEMAS[table]) if fmt == "csv" else spark.read.format(fmt).load(path)
+    return ingest(source, env, table)
+
+
+def ingest_jdbc(spark: SparkSession, env: str, table: str, url: str, properties: dict | None = None,
+                partition_column: str | None = None, lower_bound: int | None = None, upper_bound: int | None = None,
+                num_partitions: int | None = None) -> DataFrame:
+    """Load one table of an operational database.
+
+    With a numeric ``partition_column`` and its bounds, Spark reads the table in
+    ``num_partitions`` parallel range queries.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
+    reader = spark.read.format("jdbc").options(url=url, dbtable=table, **(properties or {}))
     if partition_column is not None:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", lower_bound).option("upperBound", upper_bound)
-                  .option("numPartitions", num_partitions))
-    df = conform(reader.load(), table, strict=False)
-    from tidewater.sources.publish import latest_commit, publish_table
-    publish_table(df, target_root, table, "load")
-    return int(latest_commit(spark, target_root, table)["rows"])
-
-
-def ingest_all(spark: SparkSession, source_root: str, target_root: str,
-               tables=None, template: str = DEFAULT_TEMPLATE) -> DataFrame:
-    """Load every extract as a published table under ``target_root``; one row per table."""
-    tables = list(tables or RAW_SCHEMAS)
-    counts = []
-    for table in tables:
-        n = ingest_extract(spark, template.format(root=source_root, table=table), table,
-                           target_root)
-        counts.append((table, n))
-    schema = T.StructType([T.StructField("table_name", T.StringType()),
-                           T.StructField("row_count", T.LongType())])
-    return literal_rows(spark, counts, schema)
+        reader = reader.options(partitionColumn=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+                                numPartitions=num_partitions)
+    return ingest(reader.load(), env, table, strict=False)
+
+
+def ingest_all(spark: SparkSession, env: str, root: str, tables=None, template: str = DEFAULT_TEMPLATE) -> DataFrame:
+    """Load every extract under ``root``; returns the number of rows of each raw table."""
+    counts = [(t, ingest_files(spark, env, t, template.format(root=root, table=t)).count())
+              for t in tables or RAW_SCHEMAS]
+    return literal_rows(spark, counts, T.StructType([
+        T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]))
