@@ -18,6 +18,7 @@ left for the full join.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 LONGEST = 4  # most shingles that a pair may have to share
 FEW = 16  # a shingle that so many sets hold at most is joined directly
+PARTS = 32  # parts of the hash range in which widely held shingles are counted
 
 WIDESPREAD_SHARE = 0.01
 MOST_WIDESPREAD = 100_000
@@ -205,20 +207,22 @@ def held_by_few(prefixes: DataFrame, sets: DataFrame, percent: int = SIMILAR_PER
     """Shingles that up to ``FEW`` of the sets in ``prefixes`` hold, and what is left for each set.
 
     The first table has set_key, shingle and holders. The second has set_key, n, ``common``
-    (shingles that another set holds too) and ``wide`` (those that more than ``FEW`` hold),
-    without the sets that have too few in common to be similar to any other.
+    (shingles that another set holds too), ``wide`` (those that more than ``FEW`` hold) and
+    the number of these in each of ``PARTS`` parts of the hash range, without the sets that
+    have too few in common to be similar to any other.
     """
     known = prefixes.select("set_key", "n").distinct()
     held = sets.join(known.select("set_key"), "set_key", "left_semi").select(
         "set_key", F.explode("shingles").alias("shingle")).repartition("shingle")
     holders = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") <= FEW)
-    few = held.join(holders, "shingle").checkpoint()
-    counts = few.groupBy("set_key").agg(
-        F.count(F.lit(1)).alias("few"), F.count_if(F.col("holders") == 1).alias("lone"))
-    return few, known.join(counts, "set_key", "left").select(
-        "set_key", "n", (F.col("n") - F.coalesce("lone", F.lit(0))).alias("common"),
-        (F.col("n") - F.coalesce("few", F.lit(0))).alias("wide")).where(
-        100 * F.col("common") >= percent * F.col("n")).checkpoint()
+    held = held.join(holders, "shingle", "left").checkpoint()
+    wide = F.col("holders").isNull()
+    part = F.pmod("shingle", F.lit(PARTS))
+    counts = held.groupBy("set_key").agg(
+        F.count_if(F.col("holders") == 1).alias("lone"), F.count_if(wide).alias("wide"),
+        *[F.count_if(wide & (part == k)).cast("int").alias(f"wide{k}") for k in range(PARTS)])
+    return held.where(~wide), known.join(counts, "set_key").withColumn("common", F.col("n") - F.col("lone")).drop(
+        "lone").where(100 * F.col("common") >= percent * F.col("n")).checkpoint()
 
 
 def remaining_pairs(prefixes: DataFrame, few: DataFrame, known: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -226,16 +230,17 @@ def remaining_pairs(prefixes: DataFrame, few: DataFrame, known: DataFrame, perce
 
     ``few`` and ``known`` are those of :func:`held_by_few`, the latter with each set's
     ``component``. Copies of one text that were each edited in their own way meet in most of
-    their prefixes, though few are similar. But two sets share at most the smaller of their
-    numbers of widely held shingles, and those held by few that both have. Pairs that the
-    first number alone allows come from the prefixes; for all others the second decides, and
-    joining those shingles gives no more than ``FEW`` rows for each.
+    their prefixes, though few are similar. But in each part of the hash range two sets share
+    at most the smaller of their numbers of widely held shingles. Copies lack theirs in
+    different parts, so the sum of these is close to what they do share. Pairs that it allows
+    come from the prefixes. All others need shingles held by few as well, and joining those
+    gives no more than ``FEW`` rows for each.
     """
     def enough(shared: Column) -> Column:
         return 100 * shared >= percent * (F.col("x.n") + F.col("y.n") - shared)
 
     apart = (F.col("x.set_key") < F.col("y.set_key")) & (F.col("x.component") != F.col("y.component"))
-    wide, common = F.least("x.wide", "y.wide"), F.least("x.common", "y.common")
+    wide = reduce(Column.__add__, [F.least(f"x.wide{k}", f"y.wide{k}") for k in range(PARTS)])
 
     # A set whose widely held shingles are too few for any partner needs no prefix.
     able = prefixes.select("set_key", "wanted", "token", "level").join(
@@ -247,13 +252,14 @@ def remaining_pairs(prefixes: DataFrame, few: DataFrame, known: DataFrame, perce
     by_prefix = met.groupBy(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).agg(
         F.count_distinct("x.token").alias("shared"), F.min(needed).alias("needed")).where("shared >= needed")
 
-    linking = few.where("holders > 1").select("set_key", "shingle").join(known, "set_key")
+    linking = few.where("holders > 1").select("set_key", "shingle").join(
+        known.select("set_key", "n", "common", "component"), "set_key")
     x, y = linking.alias("x"), linking.alias("y")
-    both = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & enough(common) & ~enough(wide))
-    by_few = both.groupBy(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).agg(
-        F.count(F.lit(1)).alias("shared"), F.min(wide).alias("wide"), F.min(F.col("x.n") + F.col("y.n")).alias("n")).where(
-        100 * (F.col("wide") + F.col("shared")) >= percent * (F.col("n") - F.col("wide") - F.col("shared")))
-    return by_prefix.select("a", "b").unionByName(by_few.select("a", "b"))
+    both = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & enough(F.least("x.common", "y.common")))
+    both = both.groupBy(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+    by_few = both.join(known.alias("x"), F.col("a") == F.col("x.set_key")).join(
+        known.alias("y"), F.col("b") == F.col("y.set_key")).where(enough(wide + F.col("shared")))
+    return by_prefix.select("a", "b").unionByName(by_few.select("a", "b")).distinct()
 
 
 def with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
