@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.hashing import SPACE, _mix, shingle_sets, word_runs
-from tidewater.llm.text import scratch_table, table, text_key
+from tidewater.llm.text import release, scratch_table, table, text_key
 from tidewater.operators.links import components
 
 SHINGLE_WORDS = 5
@@ -295,13 +295,18 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     ``words`` words is a single shingle. Repeated rows stay, other columns are left out.
     """
     spark = docs.sparkSession
-    path = scratch_table(spark, "shingles")
-    prefix_candidates(docs, words, percent).write.parquet(path)
-    described = spark.read.parquet(path)
+    shingles = scratch_table(spark, "shingles")
+    prefix_candidates(docs, words, percent).write.parquet(shingles)
+    described = spark.read.parquet(shingles)
 
     path = scratch_table(spark, "prefixes")
     adaptive_prefixes(described, percent).write.parquet(path)
     prefixes = spark.read.parquet(path)
+    # Only the keys are needed from here on.
+    path = scratch_table(spark, "keys")
+    described.drop("tokens").write.parquet(path)
+    described = spark.read.parquet(path)
+    release(spark, shingles)
 
     # One document stands for each set that may have a partner.
     meeting = prefixes.select("set_key").distinct()
@@ -310,6 +315,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     shingles_of(docs.join(chosen.select("doc_id"), "doc_id", "left_semi"), words).join(
         meeting, "set_key", "left_semi").dropDuplicates(["set_key"]).write.parquet(path)
     sets = spark.read.parquet(path)
+    release(spark)
 
     tried = likely_pairs(prefixes).checkpoint()
     links = similar(tried, sets, percent).checkpoint()
@@ -333,6 +339,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     more = remaining_pairs(left, few, joined_to_largest(with_component(known, groups), found, groups), percent).join(
         tried.unionByName(again), ["a", "b"], "left_anti")
     links = links.unionByName(similar(more, sets, percent)).checkpoint()
+    release(spark, path)
     groups = components(links)
 
     members = with_component(described.where("set_key IS NOT NULL").select("doc_id", "set_key"), groups)

@@ -81,6 +81,18 @@ def scratch_table(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def release(spark: SparkSession, *paths: str) -> None:
+    """Delete scratch tables that nothing reads any more, and have Spark drop old shuffle files.
+
+    Spark keeps the files of a shuffle until its driver collects garbage, which may take long
+    enough for many steps to fill the disks.
+    """
+    for path in paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    spark._jvm.System.gc()
+
+
 def table(spark: SparkSession, tables_dir: str, name: str):
     """One Parquet table of a folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
