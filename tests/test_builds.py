@@ -84,6 +84,20 @@ def test_restarts_equal_uninterrupted_builds(spark, scratch, place):
     assert dict((m, n) for m, _, n in restarted)["int_reservation_combined"] <= 1000
 
 
+def test_rows_that_fail_their_tests_are_set_aside(spark, place):
+    raw = data_dir("odd")
+    got = {r.model: r for r in refresh.quarantined_refresh(spark, raw, place).collect()}
+    assert len(got) == 13
+    clean = FerryWarehouse(spark, raw)
+    for model, r in got.items():
+        if model.startswith("stg_"):
+            assert r.row_count + r.set_aside_rows == clean.model(model).count()
+    ids = spark.table(place.model("stg_reservations")).select("reservation_id")
+    assert ids.count() == ids.distinct().count() == got["stg_reservations"].row_count
+    reasons = spark.table(place.model("set_aside_rows")).groupBy("reason").sum("copies").collect()
+    assert {r[0] for r in reasons} == {"missing_value", "repeated_row", "repeated_id"}
+
+
 def test_ingest_rejects_missing_column(spark, scratch):
     broken = os.path.join(scratch, "ports.parquet")
     pq.write_table(pq.read_table(os.path.join(data_dir("sf0.001"), "ports.parquet")).drop(["port_name"]), broken)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import is_identified, trim_key
+from tidewater.functions.columns import is_identified, month_start, trim_key
 
 TICKET_KEY = ["reservation_id", "detail_id"]
 CLASS_KEY = ["schedule_id", "room_class_id"]
@@ -108,3 +108,40 @@ def ship_rightsizing(voyages: DataFrame, stg_ships: DataFrame) -> DataFrame:
         *slot, "sailings", "max_booked", "smallest_capacity", F.col("fits.ship_id").alias("suggested_ship_id"),
         capacity.alias("suggested_capacity"),
         F.coalesce(capacity < F.col("smallest_capacity"), F.lit(False)).alias("can_downsize"))
+
+
+def cabin_class_mix(tickets: DataFrame) -> DataFrame:
+    """Share of tickets and revenue of each cabin class, by route and departure month."""
+    month = ["route_name", "departure_month"]
+    sold = tickets.groupBy("route_name", month_start("departure_date").alias("departure_month"), "room_class_name").agg(
+        F.count(F.lit(1)).alias("tickets"), F.coalesce(F.sum("applied_fare"), F.lit(0)).cast("long").alias("revenue"))
+    share = lambda c: F.try_divide(F.col(c).cast("double"), F.sum(c).over(Window.partitionBy(*month)))
+    return sold.select("*", share("tickets").alias("ticket_share"), share("revenue").alias("revenue_share"))
+
+
+def ship_berth_utilization(stg_inventories: DataFrame, stg_schedules: DataFrame, first, last) -> DataFrame:
+    """Sold berths against cabin berths per ship and class, for departures from ``first`` to ``last``."""
+    sailings = stg_schedules.where(F.col("departure_date").between(F.lit(first), F.lit(last))).select(
+        "schedule_id", "ship_id").distinct()
+    stock = stg_inventories.distinct().where("remaining_num_of_people IS NOT NULL").join(sailings, "schedule_id")
+    used = stock.groupBy("ship_id", "room_class_id").agg(
+        F.count_distinct("schedule_id").alias("sailings"), F.sum("num_of_people").alias("berths"),
+        F.sum(F.col("num_of_people") - F.col("remaining_num_of_people")).alias("sold_berths"))
+    return used.withColumn("utilization", F.try_divide(F.col("sold_berths").cast("double"), "berths"))
+
+
+def no_show_candidates(stg_reservations: DataFrame, stg_reservation_details: DataFrame, stg_schedules: DataFrame
+                       ) -> DataFrame:
+    """Bookings made after all their sailings had left: data-entry errors or refunds.
+
+    A ticket without a known sailing rules its booking out. Tickets are reduced to one row
+    for each booking before they meet the booking dates.
+    """
+    left = stg_schedules.groupBy("schedule_id").agg(F.max("departure_date").alias("departed"))
+    held = stg_reservation_details.join(left, "schedule_id", "left").groupBy("reservation_id").agg(
+        F.max("departed").alias("last_departure_date"), F.count_distinct("detail_id").alias("tickets"),
+        F.coalesce(F.max(F.col("applied_fare") < 0), F.lit(False)).alias("has_refund"),
+        F.max(F.col("departed").isNull()).alias("unknown")).where("NOT unknown")
+    booked = stg_reservations.groupBy("reservation_id").agg(F.min("reservation_date").alias("booking_date"))
+    return booked.join(held, "reservation_id").where("last_departure_date < booking_date").select(
+        "reservation_id", "booking_date", "last_departure_date", "tickets", "has_refund")

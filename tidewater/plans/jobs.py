@@ -112,6 +112,11 @@ def refresh_restart(spark: SparkSession, raw_dir: str, environment: Environment
     return refresh.warehouse_refresh(spark, raw_dir, environment or own_environment(raw_dir), resume=True)
 
 
+def quarantined_refresh(spark: SparkSession, raw_dir: str, environment: Environment | None = None) -> DataFrame:
+    """Full build on dirty extracts: rows that fail the source tests are set aside first."""
+    return refresh.quarantined_refresh(spark, raw_dir, environment or own_environment(raw_dir))
+
+
 def reporting_refresh(spark: SparkSession, raw_dir: str, environment: Environment | None = None) -> DataFrame:
     """Publish the three marts once, then write all KPI reports from them."""
     return refresh.reporting_refresh(spark, raw_dir, environment or own_environment(raw_dir))
@@ -364,6 +369,21 @@ def ship_rightsizing(spark: SparkSession, raw_dir: str) -> DataFrame:
     return decisions.ship_rightsizing(wh.fct_voyage_performance, wh.stg_ships)
 
 
+def cabin_class_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return decisions.cabin_class_mix(_wh(spark, raw_dir).fct_ticket_sales)
+
+
+def ship_berth_utilization(spark: SparkSession, raw_dir: str, first: dt.date = dt.date(2024, 1, 1),
+                           last: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return decisions.ship_berth_utilization(wh.stg_inventories, wh.stg_schedules, first, last)
+
+
+def no_show_candidates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return decisions.no_show_candidates(wh.stg_reservations, wh.stg_reservation_details, wh.stg_schedules)
+
+
 # Streams over the ticket table.
 def _stream_args(spark, raw_dir, output_dir):
     """Stream source, output folder and base path for the ticket table under ``raw_dir``.

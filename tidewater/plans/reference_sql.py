@@ -53,6 +53,9 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "voyage_attendance": ("fct_ticket_sales", "fct_voyage_performance"),
     "campaign_cost_effectiveness": ("fct_ticket_sales",),
     "ship_rightsizing": ("fct_voyage_performance", "stg_ships"),
+    "cabin_class_mix": ("fct_ticket_sales",),
+    "ship_berth_utilization": ("stg_inventories", "stg_schedules"),
+    "no_show_candidates": ("stg_reservations", "stg_reservation_details", "stg_schedules"),
     "seed_fare_type": ("stg_room_class_masters",),
     "stream_sailing_bookings": ("stg_reservation_details",),
     "stream_daily_revenue": ("stg_reservation_details", "stg_reservations"),

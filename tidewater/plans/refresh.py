@@ -16,11 +16,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.columns import literal_rows
+from tidewater.functions.columns import literal_rows, trim_key
 from tidewater.operators import quality
 from tidewater.operators.staging import select_list
 from tidewater.plans import kpis
@@ -58,7 +58,7 @@ REPORTS = {
 }
 
 
-def test_sources(raw: RawTables, tables) -> tuple[set[str], dict[str, int]]:
+def test_sources(raw: RawTables | dict[str, DataFrame], tables) -> tuple[set[str], dict[str, int]]:
     """Run the declared tests on ``tables``; return the failing tables and row counts.
 
     Each table is scanned once for its not-null counts and its row count;
@@ -138,6 +138,63 @@ def sales_domain_refresh(spark: SparkSession, raw_dir: str, environment: Environ
                      overrides={name: spark.table(environment.model(name))} if published else None)
 
 
+def set_apart(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Split a raw table into rows that pass its declared tests, and the others with their reason.
+
+    Set aside are rows that lack a mandatory value, all but one of equal rows, and all but the
+    smallest of the rows that share a unique ID after trimming. Equal rows are counted before
+    anything else, and ``copies`` says how many of them a reason covers.
+    """
+    columns = df.columns
+    rows = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    incomplete = reduce(Column.__or__, [F.col(c).isNull() for c in quality.NOT_NULL_COLUMNS[table]])
+    place = F.lit(1)
+    for key in quality.UNIQUE_COLUMNS.get(table, []):
+        place = F.row_number().over(Window.partitionBy(incomplete, trim_key(key)).orderBy(*columns))
+    rows = rows.withColumns({"incomplete": incomplete, "place": place})
+    reasons = F.when(F.col("incomplete"), F.array(F.struct(F.lit("missing_value").alias("reason"), "copies"))).otherwise(
+        F.array(F.struct(F.lit("repeated_row").alias("reason"), (F.col("copies") - 1).alias("copies")),
+                F.struct(F.lit("repeated_id").alias("reason"), F.when(F.col("place") > 1, 1).otherwise(0).cast("long").alias("copies"))))
+    aside = rows.select(F.lit(table).alias("table_name"), F.to_json(F.struct(*columns)).alias("row"),
+                        F.inline(reasons)).where("copies > 0")
+    return rows.where("NOT incomplete AND place = 1").select(*columns), aside
+
+
+ASIDE_SCHEMA = T.StructType([
+    T.StructField("model", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("set_aside_rows", T.LongType()),
+])
+
+
+def quarantined_refresh(spark: SparkSession, raw_dir: str, environment: Environment,
+                        as_of: dt.datetime = DEFAULT_BUILD_TIME) -> DataFrame:
+    """Full build from the raw rows that pass the source tests; one row per model.
+
+    The other rows are published as ``set_aside_rows``, each with its table and reason, and the
+    raw tables stay as they are. Staging views read the rows that passed, and no model is skipped.
+    """
+    raw = RawTables(spark, raw_dir)
+    parts = {t: set_apart(raw[t], t) for t in SOURCE_TABLES}
+    aside = publish_table(reduce(DataFrame.unionByName, [rows for _, rows in parts.values()]),
+                          environment.model("set_aside_rows"))
+    passed = {t: publish_table(rows, environment.model(f"passed_{t}")) for t, (rows, _) in parts.items()}
+    failed, _ = test_sources(passed, SOURCE_TABLES)
+    if failed:
+        raise ValueError(f"rows that fail their tests are left in {', '.join(sorted(failed))}")
+    removed = {r[0]: r[1] for r in aside.groupBy("table_name").agg(F.sum("copies")).collect()}
+    overrides = {m: publish_view(spark, environment.model(m), f"SELECT {', '.join(select_list(m))} "
+                                 f"FROM {environment.model(f'passed_{STAGING_SOURCE[m]}')}") for m in STAGING_MODELS}
+    statuses = [(m, df.count(), removed.get(STAGING_SOURCE[m], 0)) for m, df in overrides.items()]
+    wh = FerryWarehouse(spark, raw, as_of=as_of, overrides=overrides, environment=environment, variant="quarantined")
+    for m in JOINED_INPUTS:
+        if m == "int_reservation_combined":
+            wh.overrides["ticket_sailings"] = wh.publish("ticket_sailings", wh.derive("ticket_sailings"))
+        wh.overrides[m] = wh.publish(m, wh.derive(m))
+        statuses.append((m, wh.overrides[m].count(), None))
+    return literal_rows(spark, statuses, ASIDE_SCHEMA)
+
+
 RELATION_SCHEMA = T.StructType([
     T.StructField("schema_name", T.StringType()),
     T.StructField("relation_name", T.StringType()),

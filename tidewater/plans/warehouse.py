@@ -53,17 +53,22 @@ class FerryWarehouse:
 
     def __init__(self, spark: SparkSession, raw: RawTables | str,
                  as_of: dt.datetime = DEFAULT_BUILD_TIME,
-                 overrides: dict[str, DataFrame] | None = None, environment: Environment | None = None):
+                 overrides: dict[str, DataFrame] | None = None, environment: Environment | None = None,
+                 variant: str = ""):
         self.spark = spark
         self.raw = raw if isinstance(raw, RawTables) else RawTables(spark, raw)
         self.as_of = as_of
         self.overrides = dict(overrides or {})
         self.environment = environment
+        self.variant = variant
 
     @cached_property
     def build(self) -> str:
-        """What published tables are made from: the build time and the raw files as they are now."""
-        return f"{self.as_of.isoformat()} {source_state(self.spark, self.raw.root, template=self.raw.template)}"
+        """What published tables are made from: the build time and the raw files as they are now.
+
+        A build that doesn't use the raw rows as they are names its ``variant`` too.
+        """
+        return f"{self.variant}{self.as_of.isoformat()} {source_state(self.spark, self.raw.root, template=self.raw.template)}"
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a published model."""

@@ -39,8 +39,8 @@ def build_session(master: str | None = None, app_name: str = "tidewater",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as set in ``spark.checkpoint.dir``: the same in every session.
 
-    When the session names none (a local run), a fresh folder is created and registered as
-    the checkpoint folder.
+    When the session names none, a local run gets a fresh folder, registered as the checkpoint
+    folder. On a cluster that would be another folder on each machine, so it raises.
     """
     sc = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)
@@ -49,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(named)
         return named.rstrip("/")
     if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
     # Spark adds a folder of its own for the session below the one that was set.
     return sc.getCheckpointDir().rstrip("/")
