@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.text import (
-    alphanumeric_word_count, alphanumeric_words, bind, hash_pair, runs_joined, table, text_key)
+    alphanumeric_word_count, alphanumeric_words, bind, bundled, hash_pair, runs_joined, table, text_key,
+    unbundled)
 
 WINDOW_WORDS = 13
 GRAM = 6
@@ -108,24 +109,25 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     """
     texts = docs.select(text_key(F.col("text")).alias("key"), alphanumeric_words(F.col("text")).alias("words"))
     items = benchmark.select("item_id", alphanumeric_words(F.col("text")).alias("words"))
-    hits = candidates(texts, items, window).select(F.col("key").alias("_key"), F.col("hits").alias("_hits"))
+    hits = candidates(texts, items, window)
 
     made = ["n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
-    rows = docs.drop(*made).withColumn("_key", text_key(F.col("text"))).join(hits, "_key", "left")
-    runs = F.when(F.col("_hits").isNotNull(), bind(
+    own = docs.drop(*made)
+    rows = bundled(own, "text").withColumn("key", text_key(F.col("text"))).join(hits, "key", "left")
+    runs = F.when(F.col("hits").isNotNull(), bind(
         alphanumeric_words(F.col("text")),
-        lambda w: F.filter(F.transform(F.col("_hits"), lambda h: _extended(w, h)), lambda r: r["whole"])))
-    rows = rows.withColumn("_runs", runs).withColumns({
-        "_places": F.array_distinct(F.flatten(F.transform("_runs", lambda r: F.sequence(r["first"], r["last"])))),
-        "_ids": F.array_sort(F.array_distinct(F.flatten(F.transform("_runs", lambda r: r["ids"]))))})
+        lambda w: F.filter(F.transform(F.col("hits"), lambda h: _extended(w, h)), lambda r: r["whole"])))
+    rows = rows.withColumn("runs", runs).withColumns({
+        "places": F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["first"], r["last"])))),
+        "ids": F.array_sort(F.array_distinct(F.flatten(F.transform("runs", lambda r: r["ids"]))))})
     size = lambda c: F.coalesce(F.size(c), F.lit(0)).cast("long")
     rows = rows.withColumns({
         "n_words": alphanumeric_word_count(F.col("text")).cast("long"),
-        "n_hit": F.when(F.col("_places").isNull(), 0).otherwise(size("_places")),
-        "n_items": F.when(F.col("_ids").isNull(), 0).otherwise(size("_ids")),
-        "items_sha256": F.sha2(F.coalesce(F.array_join("_ids", ","), F.lit("")), 256)})
-    return rows.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * share >= F.col("n_words"))
-                           ).drop("_key", "_hits", "_runs", "_places", "_ids")
+        "n_hit": F.when(F.col("places").isNull(), 0).otherwise(size("places")),
+        "n_items": F.when(F.col("ids").isNull(), 0).otherwise(size("ids")),
+        "items_sha256": F.sha2(F.coalesce(F.array_join("ids", ","), F.lit("")), 256)})
+    rows = rows.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * share >= F.col("n_words")))
+    return unbundled(rows, own, *made)
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,6 +137,10 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the benchmark doesn't contaminate, with their own columns."""
-    judged = contamination(docs, table(spark, tables_dir, "benchmark"))
-    return judged.where(~F.col("contaminated")).select(*docs.columns)
+    """Documents that the benchmark doesn't contaminate, with all their own columns.
+
+    A document without words is clean, and repeated rows stay. Nothing goes if the benchmark
+    is empty.
+    """
+    judged = contamination(bundled(docs, "text"), table(spark, tables_dir, "benchmark"))
+    return unbundled(judged.where(~F.col("contaminated")), docs)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.hashing import SPACE, _mix, shingle_sets, word_runs
-from tidewater.llm.text import release, scratch_table, table, text_key
+from tidewater.llm.text import bundled, release, scratch_table, table, text_key, unbundled
 from tidewater.operators.links import components
 
 SHINGLE_WORDS = 5
@@ -366,5 +366,6 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     key = F.struct(no_id.alias("no_id"), F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType)).alias("id"),
                    text["a"].alias("a"), text["b"].alias("b"))
     grouped = near_duplicates(docs.select(key.alias("doc_id"), "text"))
-    kept = grouped.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
-    return docs.withColumn("_row", key).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    kept = grouped.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    rows = bundled(docs, "doc_id", "text").withColumn("key", key)
+    return unbundled(rows.join(kept, "key", "left_semi").dropDuplicates(["key"]), docs)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.hashing import SPACE, shingle_hashes, window_hashes, word_runs
-from tidewater.llm.text import scratch_table, table
+from tidewater.llm.text import bundled, scratch_table, table, unbundled
 
 SEED = 8
 NEIGHBOURS = 12  # an equal run of SEED + NEIGHBOURS - 1 words always shares a seed
@@ -375,25 +375,28 @@ def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS, share: float
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """Documents without the given runs of words; what has no words left then is dropped."""
-    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
-    rows = docs.join(spans, "doc_id", "left").select(*docs.columns, "_spans")
-    names = docs.columns
+    """Documents without the given runs of words; what has no words left then is dropped.
+
+    All other rows stay as they are, also those without an ID, text or words.
+    """
+    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    own = bundled(docs, "doc_id", "text")
+    rows = own.join(spans, "doc_id", "left").select(*own.columns, "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            spans = batch.column("_spans").to_pylist()
+            spans = batch.column("spans").to_pylist()
             touched = np.array([i for i, s in enumerate(spans) if s], dtype=np.int64)
             kept = np.ones(batch.num_rows, bool)
             for words in word_runs(batch.column("text").take(pa.array(touched)), SPACE):
                 for k in range(len(words.bounds) - 1):
                     i, own = touched[words.first + k], slice(words.bounds[k], words.bounds[k + 1])
                     texts[i], kept[i] = _cut(texts[i], spans[i], words.starts[own], words.ends[own])
-            columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
-            yield pa.record_batch(columns, names=names).filter(pa.array(kept))
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "text": pa.array(texts, pa.string()),
+                                   "row": batch.column("row")}).filter(pa.array(kept))
 
-    return rows.mapInArrow(cut, docs.schema)
+    return unbundled(rows.mapInArrow(cut, own.schema), docs)
 
 
 def _cut(text: str, spans: list[dict], starts: np.ndarray, ends: np.ndarray) -> tuple[str, bool]:
@@ -417,7 +420,10 @@ def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier document has, with their own columns."""
+    """Documents without the passages that an earlier document has, with all their own columns.
+
+    ``n_chars`` is brought up to date. Odd rows are treated as in :func:`without_passages`.
+    """
     shorter = without_passages(docs, repeated_passages(docs))
     if "n_chars" in docs.columns:
         shorter = shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -2,8 +2,9 @@
 
 Two generative models of text are counted: one over documents labelled good, one over the
 whole corpus. Each gives a probability to every word and word pair, hashed into a fixed
-number of buckets. The log of their ratio, summed over a document, is its importance: how
-much likelier good writing produces it than the corpus at large. Adding Gumbel noise and
+number of buckets. Every document has the same say in them, so that one very long text does
+not speak for its language. The log of their ratio, summed over a document, is its importance:
+how much likelier good writing produces it than the corpus at large. Adding Gumbel noise and
 keeping the top k draws a sample without replacement in proportion to importance.
 """
 
@@ -17,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.hashing import NOT_PUNCTUATION, PUNCTUATION, Words, _mix, word_runs
-from tidewater.llm.text import scratch_table, table
+from tidewater.llm.text import bundled, scratch_table, table, unbundled
 
 BUCKETS = 1 << 13
-LEAST_COUNT = 500
 TARGET_ROWS = 20_000
+# Documents' worth of n-grams that each bucket is taken to hold more in both models. What few
+# labelled documents happen to lack counts as neutral then, not as bad.
+SMOOTHING = 2.0
 
+_DOCUMENT = 1 << 30  # what the n-grams of one document add up to; whole numbers give the same sum in any order
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,35 +53,39 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def ngram_counts(docs: DataFrame) -> np.ndarray:
-    """Occurrences in each bucket over all texts. Only these fixed-size counts leave the tasks."""
+def ngram_shares(docs: DataFrame) -> np.ndarray:
+    """Share of each bucket in a document's n-grams, summed over all documents.
+
+    Only these fixed-size sums leave the tasks.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for _, _, buckets, _ in _ngrams(batch.column("text")):
-                total += np.bincount(buckets, minlength=BUCKETS)
+            sizes = np.zeros(batch.num_rows, np.int64)
+            runs = []
+            for first, n, buckets, at in _ngrams(batch.column("text")):
+                sizes[first:first + n] += np.bincount(at, minlength=n)
+                runs.append((first, buckets.astype(np.uint16), at.astype(np.int32)))
+            each = _DOCUMENT // np.maximum(sizes, 1)
+            for first, buckets, at in runs:
+                total += np.bincount(buckets, each[first + at], minlength=BUCKETS).astype(np.int64)
         at = np.flatnonzero(total)
         yield pa.record_batch({"bucket": at, "n": total[at]})
 
     rows = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(
-        F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(BUCKETS, np.int64)
-    counts[rows["bucket"].to_numpy(np.int64)] = rows["n"]
-    return counts
+        F.sum(F.col("n").cast("decimal(20,0)")).alias("n")).toPandas()
+    shares = np.zeros(BUCKETS)
+    shares[rows["bucket"].to_numpy(np.int64)] = rows["n"].to_numpy(float) / _DOCUMENT
+    return shares
 
 
 def log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
-    """Log of each bucket's probability in the target over that in the raw text.
+    """Log of how often each bucket occurs in the target over how often it would in as much raw text.
 
-    Buckets are merged until the target has ``LEAST_COUNT`` n-grams for each on average.
-    With thinner ones, documents that happen to have a label would look better than others
-    like them, because their own words make up much of the target's counts.
+    Both are drawn together by ``SMOOTHING``, which matters the less the more is expected.
     """
-    size = BUCKETS
-    while size > 1 and target.sum() < LEAST_COUNT * size:
-        size //= 2
-    target, raw = (c.reshape(-1, size).sum(axis=0) + 0.5 for c in (target, raw))
-    return np.tile(np.log(target / target.sum()) - np.log(raw / raw.sum()), BUCKETS // size)
+    expected = raw * (target.sum() / raw.sum())
+    return np.log((target + SMOOTHING) / (expected + SMOOTHING))
 
 
 def importance(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
@@ -144,8 +152,8 @@ def resampled(docs: DataFrame, labels: DataFrame, target_rows: int = TARGET_ROWS
     """
     good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
     good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_rows)
-    target = ngram_counts(docs.join(F.broadcast(good), "doc_id", "left_semi"))  # bounded by target_rows
-    raw = ngram_counts(docs)
+    target = ngram_shares(docs.join(F.broadcast(good), "doc_id", "left_semi"))  # bounded by target_rows
+    raw = ngram_shares(docs)
     ratio = log_ratio(target, raw) if target.any() else np.zeros(BUCKETS)
 
     path = scratch_table(docs.sparkSession, "importance")
@@ -162,7 +170,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that the quality sample keeps, with their own columns."""
+    """The documents that the quality sample keeps, with all their own columns.
+
+    Missing IDs and texts, texts without words, repeated rows and empty tables are treated as
+    in :func:`resampled`.
+    """
     judged = resampled(docs, table(spark, tables_dir, "labels"))
-    kept = judged.where("kept").select(F.col("text_key").alias("_key")).distinct()
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(kept, "_key", "left_semi").drop("_key")
+    kept = judged.where("kept").select("text_key").distinct()
+    rows = bundled(docs, "doc_id", "text").withColumn("text_key", F.xxhash64("doc_id", "text"))
+    return unbundled(rows.join(kept, "text_key", "left_semi"), docs)

@@ -6,7 +6,7 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import shared_dir
@@ -76,6 +76,18 @@ def text_key(c: Column) -> Column:
     return F.struct(F.xxhash64(t).alias("a"), F.xxhash64(F.lit(7), t).alias("b"))
 
 
+def bundled(rows: DataFrame, *used: str) -> DataFrame:
+    """The columns in use and a struct ``row`` of all others, so that a job can add any name."""
+    return rows.select(*used, F.struct(F.lit(True).alias("_"), *[
+        rows[f"`{c}`"].alias(f"_{c}") for c in rows.columns if c not in used]).alias("row"))
+
+
+def unbundled(rows: DataFrame, like: DataFrame, *more: str) -> DataFrame:
+    """The columns of ``like`` in their order, out of rows that were bundled, then ``more``."""
+    return rows.select(*[F.col("row").getField(f"_{c}").alias(c) if f"_{c}" in rows.schema["row"].dataType.names
+                         else F.col(c) for c in like.columns], *more)
+
+
 def scratch_table(spark: SparkSession, name: str) -> str:
     """A fresh path for an intermediate table in the cluster's shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
