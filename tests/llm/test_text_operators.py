@@ -230,6 +230,54 @@ def test_main_text_of_pages(spark):
     assert all(n == len(t) for _, t, n in got)
 
 
+LONG = "The ferry left the harbour before dawn and crossed the strait in calm weather, " * 3
+PAGES = [
+    # Without an article element words and links decide.
+    (f"<body><div><a href=/c>Contact</a></div><p>{LONG}</p></body>", LONG),
+    (f"<body><ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul><h1>Title here</h1><p>{LONG}</p><p>The end.</p></body>",
+     f"Title here {LONG} The end."),
+    (f"<body><p>{LONG}</p><p>More pages</p><a href=/a>One</a><p><a href=/b>Two</a></p></body>", LONG),
+    # What stands outside the article is not part of it, a list of links inside it neither.
+    (f"<div>News ticker: rain</div><article><p>{LONG}</p><p>Of.</p></article>", f"{LONG} Of."),
+    (f"<article><ul><li><a href=#1>First part</a><li><a href=#2>Second part</a></ul><p>{LONG}</p></article>", LONG),
+    (f"<article><h1><a href=/x>A linked title</a></h1><p>{LONG}</p></article>", f"A linked title {LONG}"),
+    # Broken and unusual markup.
+    (f"<html><head><title>T</title><meta charset=utf-8><body><p>{LONG}</p>", LONG),
+    (f"<article><p title='it's'>{LONG}</p><p>It's over.</p></article>", f"{LONG} It's over."),
+    (f'<article><p title="never closed>{LONG}</p><p>Next.</p></article>', f"{LONG} Next."),
+    (f"<article><p>Press <button>OK<p>{LONG}</article>", "Press"),
+    # Names that only contain a word for furniture.
+    ('<article><p class="share-price">Up 3 %</p><div class="search-results-study">Found it</div></article>',
+     "Up 3 % Found it"),
+    (f'<article><p>{LONG}</p><div class="share-buttons">Tell friends</div><div id="comments-area">Nice!</div></article>',
+     LONG),
+    # A form around the whole page, and one inside it.
+    (f"<form><nav><a href=/>Home</a></nav><p>{LONG}</p></form>", LONG),
+    (f"<p>{LONG}</p><form>Your mail address <input></form>", LONG),
+    ("<nav><a href=/>Home</a></nav><footer>us</footer>", ""),
+]
+
+
+@pytest.mark.parametrize("page, text", PAGES)
+def test_main_text_of_made_up_pages(page, text):
+    assert html_text.main_text(page, html_text.trained_tree()) == " ".join(text.split())
+
+
+def test_tree_follows_words_and_links_at_any_length():
+    sizes = (1, 2, 7, 19, 40, 1000)
+    rows = [(*a, *b, *c) for a in [(0, 0)] + [(n, d) for n in sizes for d in (0, 1)] for b in [(n, d) for n in sizes for d in (0, 1)]
+            for c in [(0, 0)] + [(n, d) for n in sizes for d in (0, 1)]]
+    tree = html_text.trained_tree()
+    judge = lambda *place: html_text.is_main(tree, html_text.np.array([(*r, *place) for r in rows], dtype=float))
+    assert not judge(0, 1).any() and not judge(1, 1).any()
+    assert judge(1, 0).tolist() == [not (r[3] and (r[1] or r[5])) for r in rows]
+    assert all(main != bool(r[3]) for r, main in zip(rows, judge(0, 0)) if r[3] or r[2] >= 40 or not r[1] + r[5])
+
+
+def test_pages_of_nothing(spark):
+    assert html_text.extracted(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_url_rules(spark):
     urls = {
         "https://A.Example.org/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),

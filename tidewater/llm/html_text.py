@@ -1,9 +1,10 @@
 """Main text of web pages, by classifying flat text blocks.
 
 A page is cut into the blocks that a reader sees as lines or paragraphs. Each block is
-described by its own and its neighbours' word counts and link densities, and by whether the
-page's author put it in the article or in furniture such as a menu. A decision tree learned
-from a small table of labelled blocks says which blocks are main text.
+described by its own and its neighbours' word counts and link densities, by whether it lies in
+an article, and by whether its place rules it out, such as a menu. A decision tree learned from
+a small table of labelled blocks says which blocks are main text: words and links settle pages
+without an article, and lists of links inside one.
 """
 
 from __future__ import annotations
@@ -19,31 +20,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm.text import table
 
-# Elements whose content is never read.
-_SILENT = "script|style|noscript|template|textarea|select|button|svg|head|iframe|object|canvas|math"
+# Elements that hold no markup, and whose content is never read.
+_RAW = "script|style|noscript|textarea|title|iframe"
+# Quotes have a meaning only after an equals sign.
+_ATTRIBUTES = r"(?:[^>=]|=(?:\s*(?:\"[^\"]*\"|'[^']*'))?)*+"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(" + _SILENT + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
+    r"|<(" + _RAW + r")\b" + _ATTRIBUTES + r">.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*)(" + _ATTRIBUTES + r")(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)", re.I | re.S)
 _SPACE = re.compile(r"\s+")
-_HINT = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_HINT = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Elements that run inside a line; any other one starts a new block.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE = frozenset("nav header footer aside form menu dialog".split())
+_FURNITURE = frozenset("nav header footer aside menu dialog".split())
+_UNREAD = frozenset("template select button svg object canvas math".split())
 _ARTICLE = frozenset("article main".split())
-# Words in a class, id or role that mark furniture.
+# A class, id or role marks furniture if it has one of these words ...
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer form masthead menu modal nav navbar navigation newsletter notice notices popup promo "
     "promoted promotion related respond search share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar widget".split())
+    "toolbar widget widgets".split())
+# ... and no others but these, which only say what shape it has or where it is.
+_SHAPE_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container content group inner item items left links "
+    "list main outer overlay page panel post posts primary right secondary section site slot text top unit wrap "
+    "wrapper".split())
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# What the place of a block says about it.
+_OPEN, _IN_FORM, _IN_FURNITURE, _NEVER_READ = range(4)
+
 
 class Block(NamedTuple):
     """A line or paragraph of a page."""
@@ -52,16 +64,24 @@ class Block(NamedTuple):
     words: int
     link_density: float  # share of its words that are links
     in_article: bool
-    in_furniture: bool
+    place: int
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+def _place(name: str, attributes: str, in_article: bool) -> int:
+    """What an element says about the blocks inside it."""
+    if name in _UNREAD:
+        return _NEVER_READ
+    if name == "form":
+        return _IN_FORM  # some sites wrap the whole page in one
     if name in _FURNITURE:
-        return not (name == "header" and in_article)  # an article's own header holds its title
-    for value in _HINT.findall(attributes) if attributes else ():
-        if not _FURNITURE_WORDS.isdisjoint(w.lower() for w in _WORDS.findall(value)):
-            return name not in ("html", "body", *_ARTICLE)
-    return False
+        return _OPEN if name == "header" and in_article else _IN_FURNITURE  # an article's header holds its title
+    if attributes and name not in ("html", "body", *_ARTICLE):
+        for quoted, single, bare in _HINT.findall(attributes):
+            for label in (quoted or single or bare).split():
+                words = {w.lower() for w in _WORDS.findall(label)}
+                if words & _FURNITURE_WORDS and words <= _FURNITURE_WORDS | _SHAPE_WORDS:
+                    return _IN_FURNITURE
+    return _OPEN
 
 
 def blocks(page: str) -> list[Block]:
@@ -69,22 +89,22 @@ def blocks(page: str) -> list[Block]:
     out: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    open_elements: list[tuple[str, bool, bool]] = []  # name, in article, in furniture
-    article = furniture = False
-    links = 0
+    open_elements: list[tuple[str, bool, int]] = []  # name, in article and place around it
+    article, place = False, _OPEN
+    link_depth = None  # number of open elements around the current link
 
     def close() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
-        if text:
+        if text and place != _NEVER_READ:
             words = text.count(" ") + 1
             in_links = len(html.unescape("".join(linked)).split())
-            out.append(Block(text, words, min(1.0, in_links / words), article, furniture))
+            out.append(Block(text, words, min(1.0, in_links / words), article, place))
         parts.clear()
         linked.clear()
 
     def read(text: str) -> None:
         parts.append(text)
-        if links:
+        if link_depth is not None:
             linked.append(text)
 
     at = 0
@@ -99,26 +119,27 @@ def blocks(page: str) -> list[Block]:
             continue
         name = name.lower()
         if name == "a":
-            links = 0 if end else 1
+            link_depth = None if end else len(open_elements)
         inline = name in _INLINE
         if not inline:
             close()
         if end:
             depth = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name), None)
             if depth is not None:
-                changed = open_elements[depth][1:] != (article, furniture)
-                if changed:
+                if open_elements[depth][1:] != (article, place):
                     close()
-                article, furniture = open_elements[depth][1:]
+                article, place = open_elements[depth][1:]
                 del open_elements[depth:]
+                if link_depth is not None and link_depth > depth:
+                    link_depth = None  # the link was never closed
         elif name not in _VOID and not (attributes or "").endswith("/"):
-            inner = article or name in _ARTICLE, furniture or _is_furniture(name, attributes, article)
+            inner = article or name in _ARTICLE, max(place, _place(name, attributes, article))
             # Paragraphs and inline elements are often left open and hold no others of interest.
-            if inner != (article, furniture) or not (inline or name in ("p", "li", "td", "tr", "option")):
-                if inner != (article, furniture):
+            if inner != (article, place) or not (inline or name in ("p", "li", "td", "tr", "option")):
+                if inner != (article, place):
                     close()
-                open_elements.append((name, article, furniture))
-                article, furniture = inner
+                open_elements.append((name, article, place))
+                article, place = inner
     if at < len(page):
         read(page[at:])
     close()
@@ -127,64 +148,91 @@ def blocks(page: str) -> list[Block]:
 
 def features(page: list[Block]) -> np.ndarray:
     """A row for each block: words and link density of the one before, itself and the next,
-    whether it lies in an article and in furniture, and whether the page has an article."""
-    near = np.zeros((len(page) + 2, 2))
-    near[1:-1] = [(b.words, b.link_density) for b in page] if page else near[1:-1]
-    marks = np.array([(b.in_article, b.in_furniture) for b in page], dtype=float).reshape(-1, 2)
-    has_article = np.full((len(page), 1), float(any(b.in_article and not b.in_furniture for b in page)))
-    return np.hstack([near[:-2], near[1:-1], near[2:], marks, has_article])
+    whether it lies in an article, and whether its place rules it out.
+
+    Neighbours count only if they lie in the same part of the page. Furniture is ruled out. So is
+    what lies outside the article or in a form, if the page has text in a better place.
+    """
+    parts = [(b.in_article, b.place) for b in page]
+    rank = [2 * b.in_article + (b.place == _OPEN) if b.place < _IN_FURNITURE else -1 for b in page]
+    best = max(rank, default=0)
+    own = [(b.words, b.link_density) for b in page]
+    rows = []
+    for i, part in enumerate(parts):
+        before = own[i - 1] if i and parts[i - 1] == part else (0, 0.0)
+        after = own[i + 1] if i + 1 < len(page) and parts[i + 1] == part else (0, 0.0)
+        rows.append((*before, *own[i], *after, part[0], rank[i] < max(best, 0)))
+    return np.array(rows, dtype=float).reshape(-1, 8)
 
 
 # Labelled blocks, made up for training: words and link density of the block before, of the
-# block and of the next, in an article, in furniture, page has an article; main text or not.
+# block and of the next, in an article, ruled out by its place; main text or not.
 LABELLED_BLOCKS = """
-0 0.0   1 1.0   1 1.0  0 1 1  0
-1 1.0   1 1.0   1 1.0  0 1 1  0
-1 1.0   2 1.0  12 0.0  0 1 1  0
-2 1.0   9 0.0   8 0.0  0 1 1  0
-1 1.0  40 0.0   8 0.0  0 1 1  0
-60 0.0  7 0.0   0 0.0  0 1 1  0
-60 0.0 35 0.1   0 0.0  0 1 1  0
-45 0.0 30 0.0  50 0.0  1 1 1  0
-80 0.0 12 0.5  70 0.0  1 1 1  0
-30 0.0  6 0.0  90 0.0  1 0 1  1
-9 0.0   8 0.0  60 0.0  1 0 1  1
-8 0.0  60 0.0   1 0.0  1 0 1  1
-60 0.0  1 0.0  70 0.0  1 0 1  1
-70 0.0  2 1.0  70 0.0  1 0 1  1
-70 0.0 25 0.4   7 0.0  1 0 1  1
-90 0.0 80 0.0   7 0.0  1 0 1  1
-4 0.0   1 0.0   2 0.0  1 0 1  1
-1 0.0  90 0.0   9 0.0  1 0 1  1
-8 0.0   9 0.0   9 0.0  1 0 1  1
-12 0.0  3 0.0  12 0.0  1 0 1  1
-3 1.0  12 0.0   1 0.0  1 0 1  1
-0 0.0   1 0.0   0 0.0  1 0 1  1
-2 1.0   1 1.0   1 1.0  1 0 1  1
-40 0.0  1 0.0   8 0.0  1 0 1  1
-1 0.0   1 0.0   1 0.0  0 1 1  0
-90 0.0 90 0.0  90 0.0  0 1 1  0
-4 0.0   1 0.0   2 0.0  1 1 1  0
-1 0.0  90 0.0   9 0.0  1 1 1  0
-0 0.0   5 0.0  30 0.0  0 0 1  0
-2 1.0  25 0.0  40 0.0  0 0 1  0
-70 0.0 40 0.0   0 0.0  0 0 1  0
-7 0.0   3 0.7   0 0.0  0 0 1  0
-0 0.0   2 1.0   2 1.0  0 0 0  0
-2 1.0   3 1.0   2 1.0  0 0 0  0
-2 1.0   4 0.8  30 0.0  0 0 0  0
-40 0.0 14 0.9   3 1.0  0 0 0  0
-50 0.0  3 0.0   2 1.0  0 0 0  0
-2 1.0   4 0.0   3 1.0  0 0 0  0
-3 1.0   6 0.0  45 0.0  0 0 0  1
-6 0.0  45 0.0  60 0.0  0 0 0  1
-45 0.0  5 0.0  60 0.0  0 0 0  1
-45 0.0 60 0.1  20 0.0  0 0 0  1
-60 0.0 18 0.0   3 1.0  0 0 0  1
-0 0.0  30 0.0   0 0.0  0 0 0  1
-3 1.0  30 0.0   3 0.0  0 1 0  0
-3 1.0   8 0.0  30 0.0  0 1 0  0
-60 0.0 50 0.0   0 0.0  0 1 0  0
+  0 0.0    1 0.0    0 0.0  1 0  1
+  0 0.0    6 1.0   60 0.0  1 0  1
+  1 0.0  300 1.0    1 1.0  1 0  0
+  1 0.7    4 0.3    0 0.0  1 0  1
+  1 1.0    4 0.3    0 0.0  1 0  1
+  1 1.0   25 0.7   15 0.0  1 0  1
+  2 1.0    3 1.0   60 0.0  1 0  0
+  3 1.0    2 0.0    3 1.0  1 0  1
+  3 1.0   60 0.1    0 0.0  1 0  1
+  4 0.7    1 0.0    4 0.7  1 0  1
+  4 0.7   15 0.0    1 1.0  1 0  1
+  4 0.7   60 1.0   60 0.0  1 0  1
+  4 1.0    1 0.3   60 1.0  1 0  1
+  4 1.0    6 1.0    5 1.0  1 0  0
+  4 1.0   15 0.3    0 0.0  1 0  1
+  4 1.0   60 1.0    1 0.7  1 0  0
+  9 0.0    8 0.0   60 0.0  1 0  1
+ 15 0.0  300 1.0  300 0.0  1 0  1
+ 60 0.3    4 1.0  300 0.7  1 0  1
+ 60 0.7   15 1.0    4 1.0  1 0  0
+ 60 0.7   25 0.7    1 1.0  1 0  1
+ 60 0.7   60 1.0    1 0.0  1 0  1
+ 60 1.0    1 0.7   60 0.0  1 0  1
+ 60 1.0  300 1.0   15 1.0  1 0  0
+ 70 0.0   25 0.4    7 0.0  1 0  1
+300 0.3    4 0.7   15 0.3  1 0  1
+300 0.3   15 1.0    4 0.7  1 0  1
+300 1.0    1 0.0   60 0.7  1 0  1
+  0 0.0    2 0.0    2 1.0  0 0  0
+  0 0.0    5 0.0   60 0.0  0 0  1
+  0 0.0   30 0.0    0 0.0  0 0  1
+  1 0.0    1 0.3   15 0.7  0 0  1
+  1 1.0    1 0.0    0 0.0  0 0  0
+  1 1.0   25 1.0    4 0.0  0 0  0
+  2 1.0    4 0.0    3 1.0  0 0  0
+  3 1.0    6 0.0    4 0.0  0 0  1
+  3 1.0    6 0.0   45 0.0  0 0  1
+  3 1.0   30 0.0    0 0.0  0 0  1
+  4 0.0    4 0.0    1 0.7  0 0  1
+  4 1.0    4 0.0    1 0.7  0 0  1
+  4 1.0    4 0.3    0 0.0  0 0  0
+  4 1.0   15 0.3    1 1.0  0 0  0
+ 15 0.0   25 0.7   60 1.0  0 0  0
+ 15 0.7    1 0.3    0 0.0  0 0  1
+ 40 0.0    2 1.0   40 0.0  0 0  0
+ 40 0.0   14 0.9    3 1.0  0 0  0
+ 45 0.0    5 0.0   60 0.0  0 0  1
+ 60 0.0   15 0.0  300 1.0  0 0  0
+ 60 0.0   30 0.3    3 1.0  0 0  1
+ 60 0.3    4 0.7    1 1.0  0 0  0
+ 60 0.7  300 0.7  300 0.7  0 0  0
+ 60 1.0    4 1.0  300 0.7  0 0  0
+ 60 1.0  300 0.7    1 1.0  0 0  0
+300 0.0    4 0.0    0 0.0  0 0  1
+300 0.0    4 0.3  300 0.3  0 0  1
+300 0.0    4 1.0   60 0.3  0 0  0
+300 0.3   25 0.7    4 0.0  0 0  0
+300 1.0   15 0.0    0 0.0  0 0  0
+  0 0.0    1 1.0   15 0.3  1 1  0
+  0 0.0   40 0.0   50 0.0  1 1  0
+ 15 0.0   60 1.0  300 0.7  1 1  0
+  0 0.0    5 0.0    0 0.0  0 1  0
+ 60 0.0    7 0.0    0 0.0  0 1  0
+ 60 0.0   35 0.1   50 0.0  0 1  0
+ 90 0.0   90 0.0   90 0.0  0 1  0
 """
 
 
