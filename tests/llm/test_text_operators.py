@@ -303,3 +303,26 @@ def test_url_templates_learn_from_settled_urls(spark):
     out = url_rules.judged_urls(spark.createDataFrame(rows, "page_id long, url string"), rules)
     got = {(r.kind, r.verdict) for r in out.where("rule IS NULL").selectExpr("split(path, '/')[1] AS kind", "verdict").collect()}
     assert got == {("buy", "block"), ("news", "allow")}
+
+
+def test_url_templates_of_any_depth(spark):
+    # Both lie below /shop, and only the second segment tells them apart.
+    rules = (url_rules.Rule("block", "a.net", "/shop/item/1"), url_rules.Rule("allow", "a.net", "/shop/help/pay"))
+    urls = [f"http://a.net/shop/item/{d}{i}" for i in range(100) for d in (1, 2)]
+    urls += [f"http://a.net/shop/{kind}" for kind in ("help/pay", "help/send", "help/return") for _ in range(40)]
+    out = url_rules.judged_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules)
+    assert {r.verdict for r in out.where("path LIKE '/shop/item/2%'").collect()} == {"block"}
+    assert {r.verdict for r in out.where("path LIKE '/shop/help/%'").collect()} == {"allow"}
+
+    paths = [f"/{user}/x/{kind}/{i}" for i, user in enumerate(f"name{j}" for j in range(200)) for kind in ("cast", "text")]
+    rows = spark.createDataFrame([("h", p, None if i % 4 > 1 else ("block" if "cast" in p else "allow"))
+                                  for i, p in enumerate(paths)], "host string, path string, verdict string")
+    judged = url_rules.judged_templates(url_rules.with_template(rows)).collect()
+    assert {tuple(r.template): r.purity > 0.5 for r in judged} == {("*", "x", "cast", "*"): True, ("*", "x", "text", "*"): False}
+
+
+def test_urls_of_nothing_and_without_examples(spark):
+    pages = spark.createDataFrame([(1, "http://x.net/a/b"), (1, "http://x.net/a/b"), (None, None), (2, "http://x.net/" + "d/" * 3000)],
+                                  "page_id long, url string")
+    assert [r.verdict for r in url_rules.judged_urls(pages).collect()] == ["allow"] * 4
+    assert url_rules.judged_urls(pages.where("false")).count() == 0

@@ -1,10 +1,11 @@
 """URL filter from curated rules and a tree of path templates learned from them.
 
 Curated rules allow or block a host and a start of the path. They settle only the URLs that
-they fit. For the others, the URLs that the rules settled serve as labelled examples: paths
-are generalised to templates per host, similar branches are merged, and a template is
-blocked if the smoothed share of blocked examples under it is high. What has too few
-examples of its own leans on the template's other hosts, then on all URLs.
+they fit. For the others, the URLs that the rules settled serve as labelled examples. The paths
+of each host form a tree of segments. From the root down, segments that vary like article
+numbers become wildcards, which joins the branches below them. A branch that differs from what
+was known before it by no more than chance is merged with it; any other is judged by its own
+share of blocked examples, smoothed. A template is blocked if that share is high in the end.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import ascii_lower, table
+from tidewater.llm.text import ascii_lower, scratch_table, table
 
 
 class Rule(NamedTuple):
@@ -37,14 +38,17 @@ RULES = (
     Rule("block", "com", "/de/"),
 )
 
-# Segments of one place in a path that occur in more than this share of distinct forms
-# for their number are variable, like article numbers.
+# Segments below one branch are variable if there are more than this many, and more than this
+# share of the URLs that pass there.
+MANY_FORMS = 10
 VARIABLE_SHARE = 0.2
-# Examples that the wider group counts for in a template's purity.
+# Examples that earlier knowledge counts for in a branch's share.
 SMOOTHING = 20.0
 BLOCK_FROM = 0.5
 # Two branches are alike if their shares of blocked examples differ by fewer standard errors.
 ALIKE_ERRORS = 2.0
+# Levels of the tree; what a longer path has beyond them is its last segment.
+DEPTH = 8
 
 
 def host_of(url: Column) -> Column:
@@ -66,70 +70,73 @@ def rule_for(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) -> Col
     return found
 
 
-def templates(urls: DataFrame) -> DataFrame:
-    """Counts of each path template of a host: host, first, rest, n, labelled, blocked.
-
-    ``urls`` holds host, path and verdict (NULL if no rule fits). A template is the first
-    segment, kept unless it is variable on its host, and the shape of the rest with digits
-    as ``#``; deeper segments that are neither short words nor numbers become ``*``.
+def with_template(urls: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """Append ``template``, the segments of ``path`` with ``*`` for variable ones."""
+    spark = urls.sparkSession
+    rows = urls.withColumns({
+        "segments": F.when(F.col("path") == "", F.array().cast("array<string>")).otherwise(
+            F.split(F.regexp_replace("path", "^/", ""), "/", depth)),
+        "template": F.array().cast("array<string>")})
+    deepest = rows.agg(F.max(F.size("segments"))).first()[0] or 0
+    for level in range(deepest):
+        segment, goes_on = F.get("segments", F.lit(level)), F.size("segments") > level
+        forms = rows.where(goes_on).groupBy("host", "template", segment.alias("segment")).agg(F.count(F.lit(1)).alias("n"))
+        variable = forms.groupBy("host", "template").agg(F.count(F.lit(1)).alias("forms"), F.sum("n").alias("n")).where(
+            (F.col("forms") > MANY_FORMS) & (F.col("forms") > VARIABLE_SHARE * F.col("n")))
+        # Written, so that Spark knows how small the table is.
+        path = scratch_table(spark, "variable-segments")
+        variable.select("host", "template", F.lit("*").alias("wildcard")).write.parquet(path)
+        rows = rows.join(spark.read.parquet(path), ["host", "template"], "left").withColumn("template", F.when(
+            goes_on, F.concat("template", F.array(F.coalesce("wildcard", segment)))).otherwise(F.col("template"))).drop("wildcard")
+    return rows.drop("segments")
+
+
+def _nodes(host: Column) -> Column:
+    """The branches that lead to a template: (host, start), from the root down."""
+    return F.transform(F.sequence(F.lit(0), F.size("template")),
+                       lambda k: F.struct(host.alias("host"), F.slice("template", F.lit(1), k).alias("start")))
+
+
+def judged_templates(rows: DataFrame) -> DataFrame:
+    """host, template and the smoothed share of blocked examples, ``purity``.
+
+    ``rows`` holds host, template and verdict (NULL if no rule fits). What is known of a
+    template over all hosts comes first, then what is known of its own host.
     """
-    counts = urls.groupBy("host", first_segment("path").alias("first"), rest_shape("path").alias("rest")).agg(
-        F.count(F.lit(1)).alias("n"), F.count("verdict").alias("labelled"),
-        F.count(F.when(F.col("verdict") == "block", 1)).alias("blocked"))
-    width = counts.groupBy("host").agg(
-        F.approx_count_distinct("first").alias("_forms"), F.sum("n").alias("_urls"))
-    variable = (F.col("_forms") > 10) & (F.col("_forms") > VARIABLE_SHARE * F.col("_urls"))
-    return counts.join(width, "host").withColumn("branch", F.when(variable, "*").otherwise(F.col("first")))
-
-
-def first_segment(path: str) -> Column:
-    return F.regexp_extract(path, r"^/([^/]*)", 1)
-
-
-def rest_shape(path: str) -> Column:
-    """The path after its first segment: numbers as ``#``, long or mixed segments as ``*``."""
-    rest = F.regexp_extract(path, r"^/[^/]*(/.*)$", 1)
-    numbers = F.regexp_replace(rest, r"[0-9]+", "#")
-    return F.regexp_replace(numbers, r"/(?=[^/]*[^/a-z#.])[^/]*|/[^/]{16,}", "/*")
-
-
-def judged_templates(counted: DataFrame) -> DataFrame:
-    """host, first, rest and the smoothed share of blocked examples, ``purity``."""
-    share = lambda b, n: F.col(b) / F.greatest(F.col(n), F.lit(1))
-    everywhere = counted.groupBy().agg(F.sum("labelled").alias("all_n"), F.sum("blocked").alias("all_b"))
-    by_branch = counted.groupBy("branch").agg(F.sum("labelled").alias("branch_n"), F.sum("blocked").alias("branch_b"))
-    tree = counted.groupBy("host", "branch", "rest").agg(
-        F.sum("labelled").alias("leaf_n"), F.sum("blocked").alias("leaf_b"))
-    nodes = tree.groupBy("host", "branch").agg(F.sum("leaf_n").alias("node_n"), F.sum("leaf_b").alias("node_b"))
-    tree = tree.join(nodes, ["host", "branch"]).join(by_branch, "branch").crossJoin(F.broadcast(everywhere))
-
-    smooth = lambda b, n, prior: (F.col(b) + SMOOTHING * prior) / (F.col(n) + SMOOTHING)
-    overall = F.coalesce(share("all_b", "all_n"), F.lit(0.0))
-    branch = smooth("branch_b", "branch_n", overall)
-    node = smooth("node_b", "node_n", branch)
-    # A leaf that differs from its siblings by no more than chance is merged with them.
-    error = F.sqrt(node * (1 - node) / F.greatest(F.col("leaf_n"), F.lit(1)))
-    alike = F.abs(share("leaf_b", "leaf_n") - share("node_b", "node_n")) <= ALIKE_ERRORS * error
-    tree = tree.select("host", "branch", "rest", F.when(alike | (F.col("leaf_n") == 0), node).otherwise(
-        smooth("leaf_b", "leaf_n", node)).alias("purity"))
-    return counted.select("host", "first", "branch", "rest").join(tree, ["host", "branch", "rest"]).drop("branch")
+    leaves = rows.groupBy("host", "template").agg(
+        F.count("verdict").alias("n"), F.count(F.when(F.col("verdict") == "block", 1)).alias("blocked"))
+    everywhere = F.lit(None).cast("string")
+    steps = leaves.select("*", F.posexplode(F.concat(_nodes(everywhere), _nodes(F.col("host")))).alias("step", "node"))
+    counts = steps.where("n > 0").groupBy("node").agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked"))
+    found = steps.select("host", "template", "step", "node").join(
+        counts.withColumnRenamed("node", "known"), F.col("node").eqNullSafe(F.col("known")))
+    # At most two entries for each level.
+    chains = found.groupBy("host", "template").agg(F.array_sort(F.collect_list(F.struct("step", "n", "blocked"))).alias("chain"))
+
+    def refine(known: Column, node: Column) -> Column:
+        share = node["blocked"] / node["n"]
+        error = F.sqrt(known * (1 - known) / node["n"])
+        smoothed = (node["blocked"] + SMOOTHING * known) / (node["n"] + SMOOTHING)
+        return F.when(F.abs(share - known) <= ALIKE_ERRORS * error, known).otherwise(smoothed)
+
+    root = F.element_at("chain", 1)
+    return chains.select("host", "template", F.aggregate("chain", root["blocked"] / root["n"], refine).alias("purity"))
 
 
 def judged_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """page_id, host, path, rule and verdict of every URL.
 
     A NULL URL or one without ``://`` has an empty host and path and is judged like any
-    other. Repeated rows stay, other columns are left out.
+    other. Repeated rows stay, other columns are left out. Without any URL that a rule fits,
+    all are allowed.
     """
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    urls = urls.withColumn("_rule", rule_for(F.col("host"), F.col("path"), rules))
-    known = urls.select("host", "path", F.col("_rule.verdict").alias("verdict"))
-    purity = judged_templates(templates(known))
-    rows = urls.withColumns({"first": first_segment("path"), "rest": rest_shape("path")}).join(
-        purity, ["host", "first", "rest"], "left")
+    urls = with_template(urls.withColumn("found", rule_for(F.col("host"), F.col("path"), rules)))
+    purity = judged_templates(urls.select("host", "template", F.col("found.verdict").alias("verdict")))
     learned = F.when(F.col("purity") >= BLOCK_FROM, "block").otherwise("allow")
-    return rows.select("page_id", "host", "path", F.col("_rule.rule").alias("rule"),
-                       F.coalesce("_rule.verdict", learned).alias("verdict"), "purity")
+    return urls.join(purity, ["host", "template"], "left").select(
+        "page_id", "host", "path", F.col("found.rule").alias("rule"),
+        F.coalesce("found.verdict", learned).alias("verdict"), "purity")
 
 
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
