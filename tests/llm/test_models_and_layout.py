@@ -13,7 +13,7 @@ from tidewater.llm import packing, quality, sharding, toxicity
 from tidewater.llm.text import tokenizer_file
 
 ODD = [(1, None), (2, ""), (3, "short text"), (4, "word " * 3000), (5, "word " * 3000), (5, "word " * 3000),
-       (None, "no id"), (7, "<|endoftext|> é 漢字 \n\n  x")]
+       (None, "no id"), (7, "<|endoftext|> é 漢字 \n\n  x"), (8, "a <|endoftext|> b<|endoftext|>")]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,6 @@ def test_pieces_are_the_tokenizers_ids(spark, odd):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     got = packing.pack_documents(odd, tokenizer_file("byte_bpe_50k.tiktoken")).toPandas()
     expected = []
     for doc_id, text in ODD:
@@ -38,6 +37,7 @@ def test_pieces_are_the_tokenizers_ids(spark, odd):
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
     assert sorted(map(tuple, got.fillna({"doc_id": -1})[columns].astype(int).to_numpy().tolist())) == sorted(expected)
     check_sequences(got)
+    assert packing.pack_documents(odd.where("false"), tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
 
 
 def check_sequences(got, size=1024):

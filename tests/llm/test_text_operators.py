@@ -209,6 +209,17 @@ def test_fingerprints_of_edited_texts(spark, spacing):
     assert fingerprints.edited_fingerprints(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_likeness_is_near_the_exact_containment(spark):
+    texts = [made_up(2000, 100 + i, 10**6) for i in range(20)]
+    texts = [" ".join(t.split()[:2000 - 90 * i] + texts[(i + 1) % 20].split()[:90 * i]) for i, t in enumerate(texts)]
+    shingles = lambda t: {tuple(w) for w in zip(*(alphanumeric(t)[k:] for k in range(5)))}
+    exact = lambda a, b: len(shingles(a) & shingles(b)) / min(len(shingles(a)), len(shingles(b)))
+    got = {r.doc_id: r for r in fingerprints.edited_fingerprints(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        assert abs(got[i].near_edited - exact(text, edited(texts, i))) < 0.12
+        assert abs(got[i].near_next - exact(text, texts[(i + 1) % 20])) < 0.12
+
+
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body class="no-sidebar">
 <header><a href=/>Home</a></header><nav><ul><li><a href=a>One</a><li><a href=b>Two</a></ul></nav>
 <div class="cookie-notice">We use cookies.</div><main><article><header><h1>Fish &amp; chips</h1></header>

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.ranking import with_global_position
 from tidewater.llm.text import alphanumeric_words, bind, hash_pair, runs_joined, table
 
 SHINGLE_WORDS = 5
@@ -70,11 +71,11 @@ def with_next(docs: DataFrame, columns: dict[str, Column], block: int = 4096) ->
         "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LOWEST)),
         "_block": F.coalesce(F.floor(F.col("doc_id") / block), F.lit(_LOWEST))})
     firsts = rows.groupBy("_block").agg(F.min("_id").alias("_id"))
-    by_block = Window.orderBy("_block")
-    links = firsts.select(
-        F.col("_block").alias("_before"),
-        F.coalesce(F.lead("_id").over(by_block),
-                   F.first("_id").over(by_block)).alias("_id"))
+    # Sparse IDs make nearly a block for each row, so the blocks are numbered by a distributed sort.
+    numbered = with_global_position(firsts, [F.col("_block")], "_at")
+    following = F.pmod(F.col("_at") - 1, F.lit(max(numbered.count(), 1)))
+    links = numbered.select(F.col("_block").alias("_before"), "_at").join(
+        numbered.select("_id", following.alias("_at")), "_at").drop("_at")
     heads = (rows.join(links, "_id").groupBy("_before").agg(F.min("text").alias("text"))
              .select(F.col("_before").alias("_block"),
                      F.struct(*[c.alias(n) for n, c in columns.items()]).alias("_head")))

@@ -29,6 +29,7 @@ from tidewater.llm.text import scratch_table, table, tokenizer_file
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
+MARKER = "<|endoftext|>"  # the vocabulary's one special token, whose ID follows all others
 
 # How the vocabulary's byte-level pre-tokenizer splits a text.
 _SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -141,7 +142,8 @@ def _encoder(path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         _encoders[path] = tiktoken.Encoding(
-            os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+            os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks,
+            special_tokens={MARKER: len(ranks)})
     return _encoders[path]
 
 
@@ -156,16 +158,18 @@ def pieces_of(ids: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
 def tokenized_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row for each piece of each document: doc_id, piece, start, length, ids_crc32.
 
-    A document is its text's tokens and one end token; NULL counts as an empty text.
+    A document is its text's tokens and one end token; NULL counts as an empty text. The marker
+    ``<|endoftext|>`` in a text becomes its own token, as in the vocabulary's own tokenizer.
     """
     kept = docs.select("doc_id", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(vocabulary).encode_ordinary
+        encoder = _encoder(vocabulary)
         for batch in batches:
             rows, numbers = [], []
             for i, text in enumerate(batch.column("text")):
-                ids = np.array([*encode(text.as_py() or ""), END_OF_TEXT], dtype="<u4")
+                tokens = encoder.encode(text.as_py() or "", allowed_special="all")
+                ids = np.array([*tokens, END_OF_TEXT], dtype="<u4")
                 for k, (start, piece) in enumerate(pieces_of(ids, size)):
                     rows.append(i)
                     numbers.append((k, start, len(piece), zlib.crc32(piece.tobytes())))
@@ -181,11 +185,14 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKE
 def packed(pieces: DataFrame, size: int = SEQUENCE_TOKENS, groups: int = 64) -> DataFrame:
     """Append sequence_id and offset to pieces with a ``length``.
 
-    ``pieces`` is read twice and must give the same rows each time, as a written table does.
-    Pieces of one length are ranked in ``groups`` hash groups, so that a length which many
-    pieces share does not end up in one task.
+    ``pieces`` is read more than once and must give the same rows each time, as a written table
+    does. A piece that fills a sequence needs no place beside others; its sequence has a negative
+    ID. Other pieces of one length are ranked in ``groups`` hash groups, so that a length which
+    many pieces share does not end up in one task.
     """
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    full = pieces.where(F.col("length") == size).select(
+        *pieces.columns, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    grouped = pieces.where(F.col("length") < size).withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
     counts = grouped.groupBy("length", "_group").count()
     totals = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     places = _Places(plan_packing(totals, size))
@@ -202,7 +209,7 @@ def packed(pieces: DataFrame, size: int = SEQUENCE_TOKENS, groups: int = 64) ->
             yield rows.assign(sequence_id=sequence, offset=offset)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInPandas(place, f"{fields}, sequence_id long, offset long")
+    return ranked.mapInPandas(place, f"{fields}, sequence_id long, offset long").unionByName(full)
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -210,7 +217,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS
 
     Returns a row for each piece: doc_id, piece, start (tokens of the document before it),
     length, ids_crc32, sequence_id and offset. Only documents longer than a sequence are
-    cut. The pieces, a few numbers each, are written to the shared folder before they are
+    cut. Repeated rows are placed each on its own, and an empty table gives none. The pieces, a few numbers each, are written to the shared folder before they are
     counted, so texts are tokenized once.
     """
     path = scratch_table(docs.sparkSession, "pieces")
