@@ -19,7 +19,11 @@ from tidewater.llm.text import scratch_table, table, tokenizer_file
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents in sequences of the model's length."""
+    """Place the documents in sequences of the model's length.
+
+    A missing text counts as an empty one, repeated rows are placed each on its own, and columns
+    other than doc_id and text are left out.
+    """
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
