@@ -132,7 +132,10 @@ def judged_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     urls = with_template(urls.withColumn("found", rule_for(F.col("host"), F.col("path"), rules)))
-    purity = judged_templates(urls.select("host", "template", F.col("found.verdict").alias("verdict")))
+    # Written, so that Spark can broadcast it if it is small, or else split a template that many URLs share.
+    path = scratch_table(pages.sparkSession, "templates")
+    judged_templates(urls.select("host", "template", F.col("found.verdict").alias("verdict"))).write.parquet(path)
+    purity = pages.sparkSession.read.parquet(path)
     learned = F.when(F.col("purity") >= BLOCK_FROM, "block").otherwise("allow")
     return urls.join(purity, ["host", "template"], "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
