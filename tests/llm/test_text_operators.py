@@ -110,6 +110,17 @@ def test_near_duplicates_link_along_a_chain(spark):
     assert [got[i] for i in range(len(got))] == components_by_hand(texts)
 
 
+def test_near_duplicates_link_through_a_row_without_an_id(spark):
+    text = made_up(100, 70, 10**6).split()
+    start, end = [f"start{k}" for k in range(8)], [f"end{k}" for k in range(8)]
+    texts = [" ".join(w) for w in (text, text[:-8] + end, start + text[8:-8] + end)]
+    rows = [(5, texts[0]), (None, texts[1]), (7, texts[2]), (None, "a text of its own without any ID")]
+    assert [c for _, c in components_by_hand([t for _, t in rows])] == [0, 0, 0, 3]
+    assert components_by_hand([texts[0], texts[2]])[1][1] == 1  # not linked directly
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(5, 5), (None, 5), (7, 5), (None, None)}
+
+
 def test_one_of_each_group_with_missing_and_repeated_ids(spark):
     a, b, c, d, e = (made_up(100, 50 + i, 10**6) for i in range(5))
     rows = [(None, a), (None, b), (None, b + " more"), (3, c), (3, c), (3, d), (5, d + " more"), (None, c), (7, e),

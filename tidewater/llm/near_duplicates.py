@@ -292,7 +292,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 
     The component is the smallest doc_id that links reach from the document. A text
     without words, or NULL, has no shingle and is linked with nothing; one of fewer than
-    ``words`` words is a single shingle. Repeated rows stay, other columns are left out.
+    ``words`` words is a single shingle. A row without an ID links others too; alone it has no
+    component. Repeated rows stay, other columns are left out.
     """
     spark = docs.sparkSession
     shingles = scratch_table(spark, "shingles")
@@ -312,7 +313,10 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     meeting = prefixes.select("set_key").distinct()
     chosen = described.join(meeting, "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     path = scratch_table(spark, "sets")
-    shingles_of(docs.join(chosen.select("doc_id"), "doc_id", "left_semi"), words).join(
+    # A row without an ID cannot be looked up by it, but may link two others.
+    texts = docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select("text").unionByName(
+        docs.where("doc_id IS NULL").select("text").distinct())
+    shingles_of(texts, words).join(
         meeting, "set_key", "left_semi").dropDuplicates(["set_key"]).write.parquet(path)
     sets = spark.read.parquet(path)
     release(spark)
