@@ -48,6 +48,16 @@ def test_components_match_union_find_with_a_hot_key(spark):
     assert {r["node"]: (r["label"], r["size"]) for r in got.collect()} == want
 
 
+def test_components_of_a_long_chain_come_with_their_size(spark):
+    # Made-up graph: each key links two neighbours, and one node has no link.
+    nodes = [f"N{i:03d}" for i in range(201)]
+    edges = [(nodes[i + j], f"K{i}") for i in range(199) for j in (0, 1)] + [("unknown", "K0"), (nodes[200], None)]
+    got = graph.connected_components(spark.createDataFrame([(n,) for n in [*nodes, None]], "node string"),
+                                     spark.createDataFrame(edges, "node string, key string"))
+    want = {n: ("N000", 200) for n in nodes[:200]} | {"N200": ("N200", 1)}
+    assert {r["node"]: (r["label"], r["size"]) for r in got.collect()} == want
+
+
 def test_co_travel_groups_match_union_find(spark):
     raw = data_dir("sf0.001")
     t = FerryWarehouse(spark, raw).stg_reservation_details
