@@ -13,3 +13,7 @@ def _spreads(df) -> int:
 
 def test_repeated_rows_are_compared_after_the_shuffle(spark):
     assert _spreads(jobs.stg_deduplicate(spark, data_dir("sf0.001"))) == 1
+
+
+def test_bookings_are_brought_together_before_they_are_reduced(spark):
+    assert _spreads(jobs.no_show_candidates(spark, data_dir("sf0.001"))) == 2

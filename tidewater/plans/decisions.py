@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import is_identified, month_start, trim_key
+from tidewater.functions.columns import is_identified, month_start, spread, trim_key
 
 TICKET_KEY = ["reservation_id", "detail_id"]
 CLASS_KEY = ["schedule_id", "room_class_id"]
@@ -134,14 +134,17 @@ def no_show_candidates(stg_reservations: DataFrame, stg_reservation_details: Dat
                        ) -> DataFrame:
     """Bookings made after all their sailings had left: data-entry errors or refunds.
 
-    A ticket without a known sailing rules its booking out. Tickets are reduced to one row
-    for each booking before they meet the booking dates.
+    A ticket without a known sailing rules its booking out. Tickets are brought together by
+    booking and reduced to one row for each before they meet the booking dates.
     """
     left = stg_schedules.groupBy("schedule_id").agg(F.max("departure_date").alias("departed"))
-    held = stg_reservation_details.join(left, "schedule_id", "left").groupBy("reservation_id").agg(
+    tickets = stg_reservation_details.join(left, "schedule_id", "left").select(
+        "reservation_id", "detail_id", "applied_fare", "departed")
+    held = spread(tickets, "reservation_id").groupBy("reservation_id").agg(
         F.max("departed").alias("last_departure_date"), F.count_distinct("detail_id").alias("tickets"),
         F.coalesce(F.max(F.col("applied_fare") < 0), F.lit(False)).alias("has_refund"),
         F.max(F.col("departed").isNull()).alias("unknown")).where("NOT unknown")
-    booked = stg_reservations.groupBy("reservation_id").agg(F.min("reservation_date").alias("booking_date"))
+    bookings = stg_reservations.select("reservation_id", "reservation_date")
+    booked = spread(bookings, "reservation_id").groupBy("reservation_id").agg(F.min("reservation_date").alias("booking_date"))
     return booked.join(held, "reservation_id").where("last_departure_date < booking_date").select(
         "reservation_id", "booking_date", "last_departure_date", "tickets", "has_refund")
