@@ -17,3 +17,7 @@ def test_repeated_rows_are_compared_after_the_shuffle(spark):
 
 def test_bookings_are_brought_together_before_they_are_reduced(spark):
     assert _spreads(jobs.no_show_candidates(spark, data_dir("sf0.001"))) == 2
+
+
+def test_stock_is_compared_with_tickets_brought_together_by_class(spark):
+    assert _spreads(jobs.inventory_reconciliation(spark, data_dir("sf0.001"))) == 1

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import one_row_per_key, trim_key
+from tidewater.functions.columns import one_row_per_key, spread, trim_key
 from tidewater.operators.staging import select_list
 
 # Raw columns each source declares mandatory (33 in all).
@@ -170,14 +170,19 @@ def screen_tickets(details: DataFrame, reservations: DataFrame, schedules: DataF
 
 def inventory_reconciliation(stg_inventories: DataFrame,
                              stg_reservation_details: DataFrame) -> DataFrame:
-    """Berths sold according to stock against tickets held, per sailing and class."""
+    """Berths sold according to stock against tickets held, per sailing and class.
+
+    Each class of a sailing is brought together before its repeated tickets are dropped, which
+    takes one shuffle and little memory, as a class has few tickets.
+    """
     stock = (one_row_per_key(stg_inventories, ["schedule_id", "room_class_id"])
              .select("schedule_id", "room_class_id",
                      (F.col("num_of_people") - F.col("remaining_num_of_people"))
                      .alias("sold_num_of_people")))
-    tickets = (stg_reservation_details
-               .where(F.col("schedule_id").isNotNull() & F.col("room_class_id").isNotNull())
-               .select("schedule_id", "room_class_id", "reservation_id", "detail_id")
+    tickets = (spread(stg_reservation_details
+                      .where(F.col("schedule_id").isNotNull() & F.col("room_class_id").isNotNull())
+                      .select("schedule_id", "room_class_id", "reservation_id", "detail_id"),
+                      "schedule_id", "room_class_id")
                .dropDuplicates()
                .groupBy("schedule_id", "room_class_id")
                .agg(F.count_if(F.col("reservation_id").isNotNull()
