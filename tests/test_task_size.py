@@ -21,3 +21,7 @@ def test_bookings_are_brought_together_before_they_are_reduced(spark):
 
 def test_stock_is_compared_with_tickets_brought_together_by_class(spark):
     assert _spreads(jobs.inventory_reconciliation(spark, data_dir("sf0.001"))) == 1
+
+
+def test_overbooking_counts_tickets_brought_together_by_class(spark):
+    assert _spreads(jobs.overbooking_report(spark, data_dir("sf0.001"))) == 1
