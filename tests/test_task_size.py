@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from conftest import data_dir
 from tidewater.plans import jobs
+from tidewater.plans.warehouse import FerryWarehouse
 
 
 def _spreads(df) -> int:
@@ -25,3 +26,8 @@ def test_stock_is_compared_with_tickets_brought_together_by_class(spark):
 
 def test_overbooking_counts_tickets_brought_together_by_class(spark):
     assert _spreads(jobs.overbooking_report(spark, data_dir("sf0.001"))) == 1
+
+
+def test_tickets_meet_bookings_without_sorting_wide_rows(spark):
+    plan = FerryWarehouse(spark, data_dir("sf0.001")).reservation_combined_with_route._jdf.queryExecution()
+    assert "ShuffledHashJoin [reservation_id" in plan.executedPlan().toString()
