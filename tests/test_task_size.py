@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from conftest import data_dir
+from tidewater.operators import quality
 from tidewater.plans import jobs
 from tidewater.plans.warehouse import FerryWarehouse
+from tidewater.sources.raw import RawTables
 
 
 def _spreads(df) -> int:
@@ -31,3 +33,12 @@ def test_overbooking_counts_tickets_brought_together_by_class(spark):
 def test_tickets_meet_bookings_without_sorting_wide_rows(spark):
     plan = FerryWarehouse(spark, data_dir("sf0.001")).reservation_combined_with_route._jdf.queryExecution()
     assert "ShuffledHashJoin [reservation_id" in plan.executedPlan().toString()
+
+
+def test_repeated_tickets_are_found_where_bookings_were_joined(spark):
+    raw = RawTables(spark, data_dir("sf0.001"))
+    screened = quality.screen_tickets(raw["reservation_details"], raw["reservations"], raw["schedules"],
+                                      raw["room_class_masters"])
+    shuffles = [line for line in screened._jdf.queryExecution().executedPlan().toString().splitlines()
+                if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("applied_fare" in line for line in shuffles)
