@@ -42,3 +42,9 @@ def test_repeated_tickets_are_found_where_bookings_were_joined(spark):
     shuffles = [line for line in screened._jdf.queryExecution().executedPlan().toString().splitlines()
                 if "Exchange hashpartitioning" in line]
     assert shuffles and not any("applied_fare" in line for line in shuffles)
+
+
+def test_orphans_are_looked_up_without_counting_tickets_by_booking_or_passenger(spark):
+    report = jobs.referential_integrity_report(spark, data_dir("sf0.001"))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("LeftAnti, BuildRight") == 2

@@ -102,34 +102,42 @@ RELATIONS = [
 ]
 
 
+# Parents with about as many keys as their children have rows. All others have few keys.
+MANY_KEYS = {"reservations", "passengers"}
+
+
 def orphan_report(relation: str, child: DataFrame, child_keys: list[str],
-                  parent: DataFrame, parent_keys: list[str]) -> DataFrame:
+                  parent: DataFrame, parent_keys: list[str], many_keys: bool = False) -> DataFrame:
     """Child rows, rows with a NULL or blank key, and rows whose key has no parent.
 
     The child is reduced to one row per trimmed key with its row count before
     it meets the parent's distinct keys, so the join is key-to-key and a hot
-    key costs one row.
+    key costs one row. With ``many_keys`` that would hold most rows in memory to
+    combine few of them, so rows are looked up in a hash table of the parent's keys instead.
     """
     names = [f"k{i}" for i in range(len(child_keys))]
     keyed = child.select([trim_key(c).alias(n) for c, n in zip(child_keys, names)])
-    per_key = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
-    parents = (parent.select([trim_key(c).alias(n) for c, n in zip(parent_keys, names)])
-               .distinct().withColumn("found", F.lit(True)))
+    parents = parent.select([trim_key(c).alias(n) for c, n in zip(parent_keys, names)])
     blank = reduce(lambda a, b: a | b, [F.col(n).isNull() | (F.col(n) == "") for n in names])
-    matched = per_key.join(parents, names, "left")
-    return matched.agg(
-        F.sum("n").alias("child_rows"),
-        F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("null_keys"),
-        F.sum(F.when(~blank & F.col("found").isNull(), F.col("n")).otherwise(0)).alias("orphan_rows"),
-    ).select(F.lit(relation).alias("relation"),
-             *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-               for c in ("child_rows", "null_keys", "orphan_rows")])
+    if many_keys:
+        orphans = keyed.where(~blank).join(parents.hint("shuffle_hash"), names, "left_anti")
+        counts = keyed.agg(F.count(F.lit(1)).alias("child_rows"), F.count_if(blank).alias("null_keys")).crossJoin(
+            orphans.agg(F.count(F.lit(1)).alias("orphan_rows")))
+    else:
+        per_key = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
+        counts = per_key.join(parents.distinct().withColumn("found", F.lit(True)), names, "left").agg(
+            F.sum("n").alias("child_rows"),
+            F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("null_keys"),
+            F.sum(F.when(~blank & F.col("found").isNull(), F.col("n")).otherwise(0)).alias("orphan_rows"))
+    return counts.select(F.lit(relation).alias("relation"),
+                         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                           for c in ("child_rows", "null_keys", "orphan_rows")])
 
 
 def referential_integrity_report(raw) -> DataFrame:
     """Orphan counts for every relation between the raw tables."""
     return reduce(DataFrame.unionByName, [
-        orphan_report(name, raw[ct], ck, raw[pt], pk) for name, ct, ck, pt, pk in RELATIONS])
+        orphan_report(name, raw[ct], ck, raw[pt], pk, pt in MANY_KEYS) for name, ct, ck, pt, pk in RELATIONS])
 
 
 REQUIRED_TICKET_KEYS = ["reservation_id", "detail_id", "schedule_id", "ship_id", "room_class_id"]
