@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from conftest import data_dir
 from tidewater.operators import quality
 from tidewater.plans import jobs
 from tidewater.plans.warehouse import FerryWarehouse
-from tidewater.sources.raw import RawTables
+from tidewater.schemas import RAW_SCHEMAS, SOURCE_TABLES
 
 
 def _spreads(df) -> int:
@@ -35,16 +37,38 @@ def test_tickets_meet_bookings_without_sorting_wide_rows(spark):
     assert "ShuffledHashJoin [reservation_id" in plan.executedPlan().toString()
 
 
+def _keys(spark, name, *values):
+    return spark.createDataFrame([(v,) for v in values], f"{name} string")
+
+
 def test_repeated_tickets_are_found_where_bookings_were_joined(spark):
-    raw = RawTables(spark, data_dir("sf0.001"))
-    screened = quality.screen_tickets(raw["reservation_details"], raw["reservations"], raw["schedules"],
-                                      raw["room_class_masters"])
+    fare = Decimal("100.000")
+    good = ("B1", "1", "S1", None, "ADULT", "H1", "C1", fare)
+    rows = [good, good, ("B1 ", "1", "S1", None, "ADULT", "H1", "C1", fare), (None, *good[1:]), ("B9", *good[1:]),
+            ("B1", "2", "S9", *good[3:]), ("B1", "3", "S1", None, "ADULT", "H1", "C9", fare)]
+    columns = ["reservation_id", "detail_id", "schedule_id", "passenger_id", "passenger_type", "ship_id", "room_class_id",
+               "applied_fare"]
+    details = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns[:-1]) + ", applied_fare decimal(18,3)")
+    screened = quality.screen_tickets(details, _keys(spark, "reservation_id", "B1", " B1"), _keys(spark, "schedule_id", "S1"),
+                                      _keys(spark, "room_class_id", "C1"))
     shuffles = [line for line in screened._jdf.queryExecution().executedPlan().toString().splitlines()
                 if "Exchange hashpartitioning" in line]
     assert shuffles and not any("applied_fare" in line for line in shuffles)
-
-
-def test_orphans_are_looked_up_without_counting_tickets_by_booking_or_passenger(spark):
-    report = jobs.referential_integrity_report(spark, data_dir("sf0.001"))
-    plan = report._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("LeftAnti, BuildRight") == 2
+    assert sorted((r.reservation_id or "", r.detail_id, r.reason or "") for r in screened.collect()) == [
+        ("", "1", "missing_required"), ("B1", "1", ""), ("B1", "1", ""), ("B1", "1", "duplicate"),
+        ("B1", "2", "unknown_sailing"), ("B1", "3", "unknown_class"), ("B9", "1", "unknown_booking")]
+
+
+def test_orphans_are_looked_up_without_counting_rows_by_key(spark):
+    tables = {t: spark.createDataFrame([], RAW_SCHEMAS[t]) for t in SOURCE_TABLES + ("passengers",)}
+    tickets = [("B1", "P1"), ("B1 ", "P1"), ("B2", None), (None, " "), ("B3", "P9"), ("B3", "P9")]
+    tables["reservation_details"] = spark.createDataFrame(tickets, "reservation_id string, passenger_id string").selectExpr(
+        *[c if c in ("reservation_id", "passenger_id") else f"CAST(NULL AS STRING) AS {c}"
+          for c in RAW_SCHEMAS["reservation_details"].fieldNames()])
+    tables["reservations"] = _keys(spark, "reservation_id", "B1", "B1", "B2", None)
+    tables["passengers"] = _keys(spark, "passenger_id", "P1 ", "")
+    report = quality.referential_integrity_report(tables)
+    assert report._jdf.queryExecution().executedPlan().toString().count("LeftAnti, BuildRight") == 2
+    found = {r[0]: tuple(r[1:]) for r in report.collect()}
+    assert (found["ticket_booking"], found["ticket_passenger"]) == ((6, 1, 2), (6, 2, 2))
+    assert (found["ticket_sailing"], found["sailing_ship"]) == ((6, 6, 0), (0, 0, 0))
