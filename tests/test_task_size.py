@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from conftest import data_dir
 from tidewater.operators import quality
-from tidewater.plans import jobs
+from tidewater.plans import jobs, marts
 from tidewater.plans.warehouse import FerryWarehouse
 from tidewater.schemas import RAW_SCHEMAS, SOURCE_TABLES
 
@@ -72,3 +73,32 @@ def test_orphans_are_looked_up_without_counting_rows_by_key(spark):
     found = {r[0]: tuple(r[1:]) for r in report.collect()}
     assert (found["ticket_booking"], found["ticket_passenger"]) == ((6, 1, 2), (6, 2, 2))
     assert (found["ticket_sailing"], found["sailing_ship"]) == ((6, 6, 0), (0, 0, 0))
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_months_are_gathered_before_weekdays_are_added(spark):
+    wh = FerryWarehouse(spark, data_dir("sf0.001"))
+    fact = marts.fct_ticket_sales(wh.reservation_combined_with_route, wh.stg_routes, by_month=True)
+    above, below = fact._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions", 1)
+    assert "EEEE" in above and "is_member_flg" in above
+    assert "EEEE" not in below.split("Aggregate")[0] and "is_member_flg" not in below
+
+
+def test_passengers_are_measured_where_their_trips_were_brought_together(spark):
+    day = lambda d: dt.date(2024, 5, d)
+    rows = [("P1", "S1", "North", day(1), 10), ("P1", "S1", "North", day(1), 20), ("P1", "S1", "East", day(2), None),
+            ("P1", "S2", "East", day(3), 5), ("P1", None, None, day(9), 1), ("P1", None, None, day(9), 1),
+            ("P1", None, None, day(9), 1), ("P2", "S1", None, day(1), None), ("", "S1", "North", day(1), 7)]
+    tickets = spark.createDataFrame(
+        rows, "passenger_id string, schedule_id string, route_name string, departure_date date, applied_fare long")
+    members = spark.createDataFrame([(" P1", "F", "Kobe", day(1))],
+                                    "passenger_id string, gender string, residence string, birth_date date")
+    passengers = marts.dim_passengers(tickets, members)
+    # One exchange reduces the trips, one brings them together, and one is for the members.
+    assert _plan(passengers).count("Exchange hashpartitioning(passenger_id") == 3
+    got = {r.passenger_id: (r.boardings, r.first_boarding_date, r.latest_boarding_date, r.usual_route, r.total_fare,
+                            r.residence) for r in passengers.collect()}
+    assert got == {"P1": (2, day(1), day(9), "East", 38, "Kobe"), "P2": (1, day(1), day(1), None, None, None)}
