@@ -8,6 +8,7 @@ from decimal import Decimal
 from conftest import data_dir
 from tidewater.operators import quality
 from tidewater.plans import jobs, marts
+from tidewater.plans.refresh import set_apart
 from tidewater.plans.warehouse import FerryWarehouse
 from tidewater.schemas import RAW_SCHEMAS, SOURCE_TABLES
 
@@ -102,3 +103,12 @@ def test_passengers_are_measured_where_their_trips_were_brought_together(spark):
     got = {r.passenger_id: (r.boardings, r.first_boarding_date, r.latest_boarding_date, r.usual_route, r.total_fare,
                             r.residence) for r in passengers.collect()}
     assert got == {"P1": (2, day(1), day(9), "East", 38, "Kobe"), "P2": (1, day(1), day(1), None, None, None)}
+
+
+def test_rows_are_compared_once_before_they_are_set_apart(spark):
+    ports = spark.createDataFrame([("A", "x"), ("A", "x"), ("A ", "y"), (None, "z")], "port_id string, port_name string")
+    passed, aside = set_apart(ports, "ports")
+    assert "Exchange" not in _plan(passed) + _plan(aside)
+    assert passed.collect() == [("A", "x")]
+    assert sorted((r.reason, r.copies) for r in aside.collect()) == [
+        ("missing_value", 1), ("repeated_id", 1), ("repeated_row", 1)]
