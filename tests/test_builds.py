@@ -165,3 +165,15 @@ def test_merges_rewrite_only_the_months_they_touch(spark, place):
         assert untouched < set(table.read().where("v < 100").inputFiles())
     assert table.merge(spark.createDataFrame([(None, "1", None, 41)], schema), ["r", "d"]) == ["none"]
     assert table.read().where("r IS NULL").collect()[0].v == 41
+
+
+def test_merging_a_batch_writes_its_rows_only(spark, place):
+    schema = "r string, d string, day date, v long"
+    day = dt.date(2024, 3, 5)
+    start = [("R1", "1", day, 10), ("R1", "1", day, 9), ("R2", "1", day, 20), ("R3", None, day, 30)]
+    table = MonthlyTable(spark.createDataFrame(start, schema), place.model("appended"), "day", ["r", "d"])
+    assert _rows(table.read()) == _rows(spark.createDataFrame(start[1:], schema))
+    table.merge(spark.createDataFrame([("R3", None, day, 35), ("R3", None, day, 36)], schema), ["r", "d"])
+    assert sorted(r.v for r in table.read().collect()) == [9, 20, 35]
+    # March already has rows, and they are not stored again.
+    assert spark.table(table.table).count() == len(start) + 2
