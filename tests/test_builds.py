@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import data_dir
-from tidewater.plans import jobs, kpis, refresh
+from tidewater.plans import analyses, jobs, kpis, refresh
 from tidewater.plans.warehouse import FerryWarehouse
 from tidewater.sources.publish import MonthlyTable, published_build
 from tidewater.sources.raw import Environment, SchemaMismatch, ingest_files
@@ -177,3 +177,15 @@ def test_merging_a_batch_writes_its_rows_only(spark, place):
     assert sorted(r.v for r in table.read().collect()) == [9, 20, 35]
     # March already has rows, and they are not stored again.
     assert spark.table(table.table).count() == len(start) + 2
+
+
+def test_a_reader_of_few_columns_does_not_store_the_joined_table(spark, place):
+    name = "int_reservation_combined"
+    wh = FerryWarehouse(spark, data_dir("sf0.001"), environment=place)
+    derived = analyses.port_daily_traffic(wh.current(name))
+    assert published_build(spark, place.model(name)) is None
+    assert "reservation_name" not in derived._jdf.queryExecution().executedPlan().toString()
+    expected = _rows(derived)
+    wh.publish(name, wh.derive(name))
+    assert any(name in f for f in wh.current(name).inputFiles())
+    assert _rows(analyses.port_daily_traffic(wh.current(name))) == expected
